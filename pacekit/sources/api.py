@@ -1,6 +1,7 @@
 """Calling the activity API for many accounts: planned requests -> landed responses.
 
-Requests are spread over ``partitions`` tasks by account, so the number of
+Requests are hashed over ``partitions`` tasks (by request, so one busy account
+is spread out too); the number of
 concurrent callers (and API connections) never exceeds ``partitions``; each
 task paces its own calls. A transport is a picklable callable that receives
 one request as a dict (every column of the request row) and returns
@@ -96,7 +97,7 @@ def fetch_responses(requests: DataFrame, transport, partitions: int = 8,
     ``calls_per_second`` paces each task (0: no pacing); with ``partitions``
     tasks the whole job stays under ``partitions * calls_per_second``.
     """
-    spread = requests.repartition(partitions, "account_id")
+    spread = requests.repartition(partitions, "request_id")
     landed = spread.mapInPandas(
         _fetch_partition(transport, max_attempts, calls_per_second, backoff_seconds),
         API_RESPONSES)
