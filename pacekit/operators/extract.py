@@ -19,6 +19,7 @@ from pacekit.functions.json import (
     object_keys, variant_array_size, variant_fields,
 )
 from pacekit.schemas import ACTIVITY_COLUMNS
+from pacekit.sources.tables import spread_for_cpu
 
 # Keys an activity record must carry, in the order the flat row uses them.
 ACTIVITY_KEYS = [
@@ -65,9 +66,9 @@ def response_errors(responses: DataFrame) -> DataFrame:
     """One row per distinct unusable response, with its kind and message."""
     msg = variant_fields("body", ["message"])["message"]
     errors = (
-        responses
-        .select("response_id", "request_id", "run_id", "account_id", "endpoint", "page",
-                "attempt", "status", "body")
+        spread_for_cpu(responses
+                       .select("response_id", "request_id", "run_id", "account_id", "endpoint",
+                               "page", "attempt", "status", "body"))
         .withColumn("error_kind", error_kind(responses))
         .filter(F.col("error_kind").isNotNull())
         .withColumn(
@@ -82,13 +83,15 @@ def response_errors(responses: DataFrame) -> DataFrame:
 
 def activity_pages(responses: DataFrame) -> DataFrame:
     """Successful activities pages, with their elements as JSON text (not de-duplicated)."""
-    return (
+    bodies = spread_for_cpu(
         responses
         .filter((F.col("endpoint") == "activities") & (F.col("status") == 200))
         .select("response_id", "request_id", "run_id", "account_id", "page", "fetched_at",
-                array_elements("body").alias("elements"))
-        .filter(F.col("elements").isNotNull())
-    )
+                "body"))
+    return (bodies
+            .select("response_id", "request_id", "run_id", "account_id", "page", "fetched_at",
+                    array_elements("body").alias("elements"))
+            .filter(F.col("elements").isNotNull()))
 
 
 def page_records(pages: DataFrame) -> DataFrame:
@@ -106,10 +109,10 @@ def scan_activity_pages(responses: DataFrame) -> DataFrame:
     Arrow-batched helper that cuts the source text at element boundaries.
     """
     candidates = (
-        responses
-        .filter((F.col("endpoint") == "activities") & (F.col("status") == 200))
-        .select("response_id", "run_id", "account_id", "page", "body")
-        .dropDuplicates(["response_id"])
+        spread_for_cpu(responses
+                       .filter((F.col("endpoint") == "activities") & (F.col("status") == 200))
+                       .select("response_id", "run_id", "account_id", "page", "body")
+                       .dropDuplicates(["response_id"]))
         .withColumn("elements", array_elements("body"))
         .filter(F.col("elements").isNotNull())
     )
@@ -134,23 +137,61 @@ def _typed_ok(t: Column, allowed) -> Column:
     return t.isin(*allowed)
 
 
+def _record_facts(e: Column) -> Column:
+    """Parse one record (JSON text) once: object test and the required fields."""
+    return F.struct(e.alias("record"), object_keys(e).isNotNull().alias("_obj"),
+                    variant_fields(e, ACTIVITY_KEYS).alias("_f"))
+
+
+def _record_types(x: Column) -> Column:
+    """JSON types of the parsed fields, computed once per record."""
+    f = x["_f"]
+    fields = [x["record"].alias("record"), x["_obj"].alias("_obj"), f.alias("_f")]
+    fields += [json_type(f[k]).alias(f"_t_{k}") for k in ACTIVITY_KEYS]
+    athlete_id = F.try_variant_get(f["athlete"], "$.id", "variant")
+    fields.append(athlete_id.isNull().alias("_athlete_id_absent"))
+    fields.append(json_type(athlete_id).alias("_t_athlete_id"))
+    for k in LATLNG_KEYS:
+        fields.append(variant_array_size(f[k]).alias(f"_n_{k}"))
+        fields.append(json_type(F.try_variant_get(f[k], "$[0]", "variant")).alias(f"_t0_{k}"))
+        fields.append(json_type(F.try_variant_get(f[k], "$[1]", "variant")).alias(f"_t1_{k}"))
+    return F.struct(*fields)
+
+
+def parse_page_records(pages: DataFrame) -> DataFrame:
+    """One row per element of every page, parsed and typed exactly once.
+
+    Parsing happens inside the array that feeds the explode, so later
+    projections read the results as plain columns and never re-parse.
+    """
+    keep = [c for c in pages.columns if c != "elements"]
+    facts = F.transform(F.transform("elements", _record_facts), _record_types)
+    exploded = pages.select(*keep, F.posexplode(facts).alias("position", "_r"))
+    return exploded.select(*keep, F.col("position").cast("int").alias("position"), "_r.*")
+
+
 def check_activity_records(records: DataFrame) -> DataFrame:
     """Add ``problems`` (array of codes, empty when valid) and the typed values.
 
     Codes: 'not_object'; 'missing:K'; 'null:K' for a null athlete, coordinate
     array or name part; 'type:K' for a value of the wrong JSON type; 'short:K'
     for a coordinate array with fewer than two elements.
-    """
-    f = variant_fields("record", ACTIVITY_KEYS)
-    parsed = records.withColumn("_obj", object_keys("record").isNotNull()).withColumn("_f", f)
-    v = {k: F.col("_f")[k] for k in ACTIVITY_KEYS}
-    t = {k: json_type(v[k]) for k in ACTIVITY_KEYS}
-    athlete_id = F.try_variant_get(v["athlete"], "$.id", "variant")
-    athlete_id_t = json_type(athlete_id)
 
+    ``records`` holds a ``record`` column of JSON text (one per row), or is the
+    output of ``parse_page_records``.
+    """
+    if "_f" not in records.columns:
+        keep = [c for c in records.columns if c != "record"]
+        records = records.select(*keep, _record_types(_record_facts(F.col("record"))).alias("_r"))
+        records = records.select(*keep, "_r.*")
+    keep = [c for c in records.columns if c != "record" and not c.startswith("_")]
+    staged = records
+    f = F.col("_f")
+
+    t = {k: F.col(f"_t_{k}") for k in ACTIVITY_KEYS}
     checks = []
     for k in ACTIVITY_KEYS:
-        checks.append(F.when(v[k].isNull(), F.lit(f"missing:{k}")))
+        checks.append(F.when(t[k].isNull(), F.lit(f"missing:{k}")))
     for k in INTEGER_KEYS:
         checks.append(F.when(~_typed_ok(t[k], ["integer", "null"]), F.lit(f"type:{k}")))
     for k in NUMBER_KEYS:
@@ -158,29 +199,24 @@ def check_activity_records(records: DataFrame) -> DataFrame:
                              F.lit(f"type:{k}")))
     for k in STRING_KEYS:
         checks.append(F.when(~_typed_ok(t[k], ["string", "null"]), F.lit(f"type:{k}")))
+    athlete_obj = t["athlete"] == "object"
     checks.append(F.when(t["athlete"] == "null", F.lit("null:athlete")))
     checks.append(F.when(~_typed_ok(t["athlete"], ["object", "null"]), F.lit("type:athlete")))
-    checks.append(F.when((t["athlete"] == "object") & athlete_id.isNull(),
-                         F.lit("missing:athlete.id")))
-    checks.append(F.when((t["athlete"] == "object")
-                         & ~_typed_ok(athlete_id_t, ["integer", "null"]),
+    checks.append(F.when(athlete_obj & F.col("_athlete_id_absent"), F.lit("missing:athlete.id")))
+    checks.append(F.when(athlete_obj & ~F.col("_athlete_id_absent")
+                         & ~_typed_ok(F.col("_t_athlete_id"), ["integer", "null"]),
                          F.lit("type:athlete.id")))
     coords = {}
     for k in LATLNG_KEYS:
-        size = variant_array_size(v[k])
-        first = json_type(F.try_variant_get(v[k], "$[0]", "variant"))
-        second = json_type(F.try_variant_get(v[k], "$[1]", "variant"))
+        size, first, second = F.col(f"_n_{k}"), F.col(f"_t0_{k}"), F.col(f"_t1_{k}")
+        numbers = first.isin("integer", "number") & second.isin("integer", "number")
         checks.append(F.when(t[k] == "null", F.lit(f"null:{k}")))
         checks.append(F.when(~_typed_ok(t[k], ["array", "null"]), F.lit(f"type:{k}")))
         checks.append(F.when((t[k] == "array") & (size < 2), F.lit(f"short:{k}")))
-        checks.append(F.when((t[k] == "array") & (size >= 2)
-                             & ~(first.isin("integer", "number")
-                                 & second.isin("integer", "number")),
-                             F.lit(f"type:{k}")))
-        ok = (t[k] == "array") & (size >= 2) & first.isin("integer", "number") \
-            & second.isin("integer", "number")
-        coords[k] = (F.when(ok, F.try_variant_get(v[k], "$[0]", "double")),
-                     F.when(ok, F.try_variant_get(v[k], "$[1]", "double")))
+        checks.append(F.when((t[k] == "array") & (size >= 2) & ~numbers, F.lit(f"type:{k}")))
+        ok = (t[k] == "array") & (size >= 2) & numbers
+        coords[k] = (F.when(ok, F.try_variant_get(f[k], "$[0]", "double")),
+                     F.when(ok, F.try_variant_get(f[k], "$[1]", "double")))
 
     problems = F.when(
         ~F.col("_obj"), F.array(F.lit("not_object"))
@@ -188,13 +224,13 @@ def check_activity_records(records: DataFrame) -> DataFrame:
 
     def typed(k, allowed, target):
         return F.when(F.col("_obj") & _typed_ok(t[k], allowed),
-                      F.try_variant_get(v[k], "$", target))
+                      F.try_variant_get(f[k], "$", target))
 
     values = [
         typed("id", ["integer"], "bigint").alias("activity_id"),
         typed("name", ["string"], "string").alias("activity_name"),
-        F.when(F.col("_obj") & (t["athlete"] == "object") & (athlete_id_t == "integer"),
-               F.try_variant_get(v["athlete"], "$.id", "bigint")).alias("athlete_id"),
+        F.when(F.col("_obj") & athlete_obj & (F.col("_t_athlete_id") == "integer"),
+               F.try_variant_get(f["athlete"], "$.id", "bigint")).alias("athlete_id"),
         typed("type", ["string"], "string").alias("activity_type"),
         typed("start_date_local", ["string"], "string").alias("activity_timestamp"),
         typed("distance", ["integer", "number"], "double").alias("activity_distance"),
@@ -209,23 +245,37 @@ def check_activity_records(records: DataFrame) -> DataFrame:
         F.when(F.col("_obj"), coords["end_latlng"][1]).alias("activity_end_longitude"),
     ]
     record_id = F.when(F.col("_obj") & (t["id"] == "integer"),
-                       F.try_variant_get(v["id"], "$", "bigint")).alias("record_id")
-    keep = [c for c in records.columns if c != "record"]
-    return parsed.select(*keep, *values, record_id, problems.alias("problems"))
+                       F.try_variant_get(f["id"], "$", "bigint")).alias("record_id")
+    return staged.select(*keep, *values, record_id, problems.alias("problems"))
+
+
+def checked_records(responses: DataFrame) -> DataFrame:
+    """Every record of every page, checked and typed; re-landed pages repeat."""
+    return check_activity_records(parse_page_records(activity_pages(responses)))
 
 
 def activity_rows(responses: DataFrame) -> DataFrame:
     """Every record of every distinct page, checked and typed (one row per record)."""
-    checked = check_activity_records(page_records(activity_pages(responses)))
-    return checked.dropDuplicates(["response_id", "position"])
+    return _distinct_records(checked_records(responses))
+
+
+def _distinct_records(rows: DataFrame) -> DataFrame:
+    # Copies of a re-landed page are identical, so any row per (response_id,
+    # position) will do; the problems travel as one string to keep the
+    # aggregation hash-based.
+    packed = rows.withColumn("problems", F.array_join("problems", "|"))
+    return (packed.dropDuplicates(["response_id", "position"])
+            .withColumn("problems", F.when(F.col("problems") == "", F.array().cast("array<string>"))
+                        .otherwise(F.split("problems", "[|]"))))
 
 
 def flatten_activities(responses: DataFrame) -> DataFrame:
     """Valid activity records as flat 15-column rows, with page provenance."""
-    rows = activity_rows(responses)
+    rows = checked_records(responses)
     return (rows.filter(F.size("problems") == 0)
             .select(*ACTIVITY_COLUMNS, "response_id",
-                    F.col("position").cast("int").alias("position"), "fetched_at"))
+                    F.col("position").cast("int").alias("position"), "fetched_at")
+            .dropDuplicates(["response_id", "position"]))
 
 
 # ---------------------------------------------------------------- athletes
@@ -234,9 +284,10 @@ def athlete_profiles(responses: DataFrame) -> DataFrame:
     """Distinct successful profile responses, typed, with ``problems`` per profile."""
     keys = sorted(set(PROFILE_KEYS + PROFILE_STRING_KEYS + ["premium", "weight"]))
     base = (
-        responses
-        .filter((F.col("endpoint") == "athlete") & (F.col("status") == 200))
-        .select("response_id", "request_id", "run_id", "account_id", "fetched_at", "body")
+        spread_for_cpu(responses
+                       .filter((F.col("endpoint") == "athlete") & (F.col("status") == 200))
+                       .select("response_id", "request_id", "run_id", "account_id",
+                               "fetched_at", "body"))
         .filter(F.coalesce(is_json_object("body"), F.lit(False)))
         .withColumn("_f", variant_fields("body", keys))
     )
@@ -278,16 +329,46 @@ def flatten_athletes(responses: DataFrame) -> DataFrame:
 
 def record_problems(responses: DataFrame) -> DataFrame:
     """One row per invalid activity record or profile and problem: the quarantine."""
-    acts = (activity_rows(responses)
+    return record_quarantine(activity_rows(responses)).unionByName(
+        profile_quarantine(athlete_profiles(responses)))
+
+
+def record_quarantine(rows: DataFrame) -> DataFrame:
+    """Problem rows of checked activity records (output of ``activity_rows``)."""
+    return (rows.filter(F.size("problems") > 0)
             .select("response_id", F.lit("activities").alias("endpoint"),
                     F.col("position").cast("int").alias("position"), "record_id",
                     F.explode("problems").alias("problem")))
-    profiles = (athlete_profiles(responses)
-                .select("response_id", F.lit("athlete").alias("endpoint"),
-                        F.lit(None).cast("int").alias("position"),
-                        F.col("athlete_id").alias("record_id"),
-                        F.explode("problems").alias("problem")))
-    return acts.unionByName(profiles)
+
+
+def profile_quarantine(profiles: DataFrame) -> DataFrame:
+    """Problem rows of typed profiles (output of ``athlete_profiles``)."""
+    return (profiles.filter(F.size("problems") > 0)
+            .select("response_id", F.lit("athlete").alias("endpoint"),
+                    F.lit(None).cast("int").alias("position"),
+                    F.col("athlete_id").alias("record_id"),
+                    F.explode("problems").alias("problem")))
+
+
+def flat_from_rows(rows: DataFrame, keep_invalid: bool = False) -> DataFrame:
+    kept = rows if keep_invalid else rows.filter(F.size("problems") == 0)
+    return kept.select(*ACTIVITY_COLUMNS, "response_id",
+                       F.col("position").cast("int").alias("position"), "fetched_at",
+                       "account_id")
+
+
+def athletes_from_profiles(profiles: DataFrame, keep_invalid: bool = False) -> DataFrame:
+    kept = profiles if keep_invalid else profiles.filter(F.size("problems") == 0)
+    return kept.select("athlete_id",
+                       F.concat(F.col("firstname"), F.lit(" "), F.col("lastname"))
+                       .alias("athlete_full_name"),
+                       "response_id", "account_id", "fetched_at")
+
+
+def check_policy(on_invalid: str) -> str:
+    if on_invalid not in ON_INVALID:
+        raise ValueError(f"on_invalid must be one of {ON_INVALID}")
+    return on_invalid
 
 
 def validated_activities(responses: DataFrame, on_invalid: str = "fail"):
@@ -297,40 +378,22 @@ def validated_activities(responses: DataFrame, on_invalid: str = "fail"):
     and the problem rows; 'keep' also returns invalid records, with the values
     that could not be read set to NULL.
     """
-    if on_invalid not in ON_INVALID:
-        raise ValueError(f"on_invalid must be one of {ON_INVALID}")
+    check_policy(on_invalid)
     rows = activity_rows(responses)
-    quarantine = (rows.filter(F.size("problems") > 0)
-                  .select("response_id", F.lit("activities").alias("endpoint"),
-                          F.col("position").cast("int").alias("position"), "record_id",
-                          F.explode("problems").alias("problem")))
+    quarantine = record_quarantine(rows)
     if on_invalid == "fail" and not quarantine.isEmpty():
         raise InvalidRecords("activity records failed validation")
-    kept = rows if on_invalid == "keep" else rows.filter(F.size("problems") == 0)
-    flat = kept.select(*ACTIVITY_COLUMNS, "response_id",
-                       F.col("position").cast("int").alias("position"), "fetched_at",
-                       "account_id")
-    return flat, quarantine
+    return flat_from_rows(rows, on_invalid == "keep"), quarantine
 
 
 def validated_athletes(responses: DataFrame, on_invalid: str = "fail"):
     """Flat athletes under a validation policy; returns (rows, quarantine)."""
-    if on_invalid not in ON_INVALID:
-        raise ValueError(f"on_invalid must be one of {ON_INVALID}")
+    check_policy(on_invalid)
     profiles = athlete_profiles(responses)
-    quarantine = (profiles.filter(F.size("problems") > 0)
-                  .select("response_id", F.lit("athlete").alias("endpoint"),
-                          F.lit(None).cast("int").alias("position"),
-                          F.col("athlete_id").alias("record_id"),
-                          F.explode("problems").alias("problem")))
+    quarantine = profile_quarantine(profiles)
     if on_invalid == "fail" and not quarantine.isEmpty():
         raise InvalidRecords("athlete profiles failed validation")
-    kept = profiles if on_invalid == "keep" else profiles.filter(F.size("problems") == 0)
-    flat = kept.select("athlete_id",
-                       F.concat(F.col("firstname"), F.lit(" "), F.col("lastname"))
-                       .alias("athlete_full_name"),
-                       "response_id", "account_id", "fetched_at")
-    return flat, quarantine
+    return athletes_from_profiles(profiles, on_invalid == "keep"), quarantine
 
 
 def union_all(frames):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pacekit.functions.json import array_elements
 from pacekit.operators import extract
+from pacekit.sources.tables import spread_for_cpu
 
 DAY_SECONDS = 86400
 
@@ -31,12 +32,20 @@ def epoch_seconds(ts: Column) -> Column:
     return _floor_div(_micros(epoch, ts), 1_000_000)
 
 
+def response_status(responses: DataFrame) -> DataFrame:
+    """One narrow row per distinct response: ids, status and timing (no body)."""
+    return (responses
+            .select("response_id", "request_id", "run_id", "account_id", "endpoint", "page",
+                    "attempt", "status", "fetched_at", "landed_at", "elapsed_ms")
+            .dropDuplicates(["response_id"]))
+
+
 def response_summary(responses: DataFrame) -> DataFrame:
     """One narrow row per distinct response: ids, status, timing and page facts."""
     elements = array_elements("body")
     is_page = ((F.col("endpoint") == "activities") & (F.col("status") == 200)
                & elements.isNotNull())
-    return (responses
+    return (spread_for_cpu(responses)
             .select("response_id", "request_id", "run_id", "account_id", "endpoint", "page",
                     "attempt", "status", "fetched_at", "landed_at", "elapsed_ms",
                     extract.error_kind(responses).alias("error_kind"),
@@ -46,7 +55,7 @@ def response_summary(responses: DataFrame) -> DataFrame:
 
 
 def request_outcomes(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    s = response_summary(responses)
+    s = response_status(responses)
     per = (s.groupBy("request_id")
            .agg(F.count(F.lit(1)).alias("attempts"),
                 F.max(F.struct("attempt", "response_id", "status")).alias("last"),
@@ -62,7 +71,7 @@ def request_outcomes(requests: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def account_fetch_health(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    s = response_summary(responses)
+    s = response_status(responses)
     st = F.col("status")
     per = (s.groupBy("account_id")
            .agg(F.count(F.lit(1)).alias("responses"),
@@ -82,7 +91,7 @@ def account_fetch_health(requests: DataFrame, responses: DataFrame) -> DataFrame
 
 
 def rate_limit_by_hour(responses: DataFrame) -> DataFrame:
-    s = response_summary(responses)
+    s = response_status(responses)
     return (s.groupBy(F.date_trunc("hour", "fetched_at").cast("timestamp_ntz").alias("hour"))
             .agg(F.count(F.lit(1)).alias("responses"),
                  F.count(F.when(F.col("status") == 429, 1)).alias("rate_limited"))
@@ -90,7 +99,7 @@ def rate_limit_by_hour(responses: DataFrame) -> DataFrame:
 
 
 def late_landing_report(responses: DataFrame, late_seconds: int = 3600) -> DataFrame:
-    s = response_summary(responses)
+    s = response_status(responses)
     delay = _micros(F.col("fetched_at"), F.col("landed_at"))
     return (s.filter(delay > F.lit(late_seconds * 1_000_000))
             .select("response_id", "account_id", "endpoint", "fetched_at", "landed_at",
@@ -127,7 +136,7 @@ def resume_stopped_fetch(requests: DataFrame, responses: DataFrame) -> DataFrame
 
     A request is settled by a 200 or 401 answer, or after 3 attempts.
     """
-    s = response_summary(responses)
+    s = response_status(responses)
     per = (s.groupBy("request_id")
            .agg(F.count(F.lit(1)).alias("attempts"),
                 F.max(F.col("status").isin(200, 401)).alias("final"),

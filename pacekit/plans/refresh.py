@@ -44,43 +44,57 @@ def refresh(responses: DataFrame, folder: str, on_invalid: str = "fail",
     With ``account_id`` only that account's slice of each table is replaced.
     Returns (table_name, row_count) of the rows published (the slice's rows
     for a single account).
+
+    The bodies are parsed once: checked records, typed profiles and errors are
+    kept (memory, then local disk) for the validation counts, the profile pass
+    and the parallel writes that follow.
     """
     spark = responses.sparkSession
+    extract.check_policy(on_invalid)
     if account_id is not None:
         responses = responses.filter(F.col("account_id") == F.lit(account_id))
-    errors = extract.response_errors(responses)
-    activities, act_quarantine = extract.validated_activities(responses, on_invalid)
-    athletes, ath_quarantine = extract.validated_athletes(responses, on_invalid)
+    records = _stage(extract.activity_rows(responses))
+    profiles = _stage(extract.athlete_profiles(responses))
+    errors = _stage(extract.response_errors(responses))
+    try:
+        return _publish(spark, folder, records, profiles, errors, on_invalid, allow_partial,
+                        account_id)
+    finally:
+        for df in (records, profiles, errors):
+            df.unpersist()
+
+
+def _publish(spark, folder, records, profiles, errors, on_invalid, allow_partial, account_id):
+    act_quarantine = extract.record_quarantine(records)
+    ath_quarantine = extract.profile_quarantine(profiles)
+    if on_invalid == "fail":
+        if not act_quarantine.isEmpty():
+            raise extract.InvalidRecords("activity records failed validation; nothing published")
+        if not ath_quarantine.isEmpty():
+            raise extract.InvalidRecords("athlete profiles failed validation; nothing published")
     failed = errors.count()
     if failed and not allow_partial:
         raise PartialFetch(f"{failed} responses failed; nothing published")
 
+    keep = on_invalid == "keep"
     slice_key = None if account_id is None else str(account_id)
     side = "" if account_id is None else f"_{account_id}"
-    errors_target = Target.under(folder, f"response_errors{side}")
-    quarantine_target = Target.under(folder, f"quarantine{side}")
-    tables.replace_table(errors, errors_target, allow_empty=True)
-    tables.replace_table(act_quarantine.unionByName(ath_quarantine), quarantine_target,
-                         allow_empty=True)
+    tables.replace_table(errors, Target.under(folder, f"response_errors{side}"), allow_empty=True)
+    tables.replace_table(act_quarantine.unionByName(ath_quarantine),
+                         Target.under(folder, f"quarantine{side}"), allow_empty=True)
 
     results = []
-    act_target = Target.under(folder, "activities", SLICE_COLUMN)
-    ath_target = Target.under(folder, "athletes", SLICE_COLUMN)
-    act_rows = _stage(activities.select(*ACTIVITY_COLUMNS,
-                                        F.col("account_id").alias(SLICE_COLUMN)))
-    try:
-        published = tables.typed_load(act_rows, act_target, allow_empty=account_id is not None,
-                                      slice_key=slice_key)
-        results.append(("activities", published.count()))
-    finally:
-        act_rows.unpersist()
-    ath_rows = _stage(athletes.select(*ATHLETE_COLUMNS, F.col("account_id").alias(SLICE_COLUMN)))
-    try:
-        published = tables.typed_load(ath_rows, ath_target, allow_empty=account_id is not None,
-                                      slice_key=slice_key)
-        results.append(("athletes", published.count()))
-    finally:
-        ath_rows.unpersist()
+    allow_empty = account_id is not None
+    activities = (extract.flat_from_rows(records, keep)
+                  .select(*ACTIVITY_COLUMNS, F.col("account_id").alias(SLICE_COLUMN)))
+    published = tables.typed_load(activities, Target.under(folder, "activities", SLICE_COLUMN),
+                                  allow_empty=allow_empty, slice_key=slice_key)
+    results.append(("activities", published.count()))
+    athletes = (extract.athletes_from_profiles(profiles, keep)
+                .select(*ATHLETE_COLUMNS, F.col("account_id").alias(SLICE_COLUMN)))
+    published = tables.typed_load(athletes, Target.under(folder, "athletes", SLICE_COLUMN),
+                                  allow_empty=allow_empty, slice_key=slice_key)
+    results.append(("athletes", published.count()))
     for name, n in results:
         log.info("%s: %d rows published", name, n)
     return spark.createDataFrame(results, "table_name string, row_count bigint")

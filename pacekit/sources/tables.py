@@ -57,3 +57,16 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     only the columns the caller needs.
     """
     return responses.dropDuplicates(["response_id"])
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy work, when the scan is too coarse.
+
+    A large table already arrives in many splits and is left alone; a small
+    one (fewer splits than cores, e.g. one Parquet row group) is shuffled
+    round-robin so that parsing uses every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
