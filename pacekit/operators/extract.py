@@ -182,8 +182,8 @@ def check_activity_records(records: DataFrame) -> DataFrame:
     """
     if "_f" not in records.columns:
         keep = [c for c in records.columns if c != "record"]
-        records = records.select(*keep, _record_types(_record_facts(F.col("record"))).alias("_r"))
-        records = records.select(*keep, "_r.*")
+        one = F.transform(F.transform(F.array(F.col("record")), _record_facts), _record_types)
+        records = records.select(*keep, F.inline(one))
     keep = [c for c in records.columns if c != "record" and not c.startswith("_")]
     staged = records
     f = F.col("_f")

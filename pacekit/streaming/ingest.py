@@ -45,7 +45,7 @@ def start_activity_ingest(stream: DataFrame, sink: str, quarantine: str,
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = extract.check_activity_records(
-            extract.page_records(extract.activity_pages(batch)))
+            extract.parse_page_records(extract.activity_pages(batch)))
         rows.persist()
         try:
             (rows.filter(F.size("problems") == 0)
