@@ -7,9 +7,11 @@ in every run never gathers all its copies in one task before reduction.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pacekit.functions.dates import EPOCH
+from pacekit.operators.sequence import changed_columns, changes_from_previous
 from pacekit.schemas import ACTIVITY_COLUMNS
 
 VALUE_COLUMNS = [c for c in ACTIVITY_COLUMNS if c != "activity_id"]
@@ -55,23 +57,21 @@ def duplicate_activity_report(flat: DataFrame) -> DataFrame:
             .filter(F.col("copies") >= 2))
 
 
-def _changed(cols: list[str], prev_prefix: str = "_prev_") -> Column:
-    names = [F.when(~F.col(c).eqNullSafe(F.col(prev_prefix + c)), F.lit(c)) for c in cols]
-    return F.array_sort(F.filter(F.array(*names), lambda x: x.isNotNull()))
-
-
 def activity_change_log(flat: DataFrame) -> DataFrame:
-    """One row per fetched row whose values differ from the activity's previous row."""
-    w = Window.partitionBy("activity_id").orderBy("fetched_at", "response_id", "position")
-    rows = flat.filter(F.col("activity_id").isNotNull())
-    prev = [F.lag(c).over(w).alias("_prev_" + c) for c in VALUE_COLUMNS]
-    first = F.row_number().over(w) == 1
-    with_prev = rows.select("activity_id", "response_id", "position", "fetched_at",
-                            *VALUE_COLUMNS, *prev, first.alias("_first"))
-    return (with_prev.filter(~F.col("_first"))
+    """One row per fetched row whose values differ from the activity's previous row.
+
+    Rows are ordered per activity by fetched_at, response_id and position; the
+    comparison with the previous row is range-partitioned, so an activity with
+    very many copies is spread over several tasks.
+    """
+    rows = (flat.filter(F.col("activity_id").isNotNull())
+            .select("activity_id", "response_id", "position", "fetched_at", *VALUE_COLUMNS))
+    compared = changes_from_previous(rows, "activity_id",
+                                     ["fetched_at", "response_id", "position"], VALUE_COLUMNS)
+    return (compared.filter(F.col("_has_prev"))
             .select("activity_id", "response_id", "position",
                     F.col("fetched_at").alias("version_at"),
-                    _changed(VALUE_COLUMNS).alias("changed_columns"))
+                    changed_columns(VALUE_COLUMNS).alias("changed_columns"))
             .filter(F.size("changed_columns") > 0))
 
 
@@ -129,19 +129,27 @@ def upsert_activities(store: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def profile_history(flat_athletes: DataFrame) -> DataFrame:
-    """Validity intervals of athlete names: consecutive equal names form one version."""
-    w = Window.partitionBy("athlete_id").orderBy("fetched_at", "response_id")
-    prev = F.lag("athlete_full_name").over(w)
-    starts = F.when(F.row_number().over(w) == 1, True).otherwise(
-        ~F.col("athlete_full_name").eqNullSafe(prev))
-    marked = flat_athletes.select("athlete_id", "athlete_full_name", "fetched_at",
-                                  "response_id", starts.alias("_start"))
-    versions = (marked.filter("_start")
-                .select("athlete_id", "athlete_full_name", F.col("fetched_at").alias("valid_from"),
-                        "response_id"))
-    w2 = Window.partitionBy("athlete_id").orderBy("valid_from", "response_id")
-    return versions.select("athlete_id", "athlete_full_name", "valid_from",
-                           F.lead("valid_from").over(w2).alias("valid_to"))
+    """Validity intervals of athlete names: consecutive equal names form one version.
+
+    Both steps (finding where a name changes, and closing each version at the
+    next one's start) compare rows with their neighbours through the
+    range-partitioned comparison, so no athlete's history sorts in one task.
+    """
+    obs = flat_athletes.select("athlete_id", "athlete_full_name", "fetched_at", "response_id")
+    marked = changes_from_previous(obs, "athlete_id", ["fetched_at", "response_id"],
+                                   ["athlete_full_name"])
+    starts = (marked.filter(~F.col("_has_prev") | F.col("_chg_athlete_full_name"))
+              .select("athlete_id", "athlete_full_name",
+                      F.col("fetched_at").alias("valid_from"), "response_id"))
+    # Walking the versions backwards, a version's predecessor is the next version.
+    backwards = starts.select(
+        "*", (-F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"),
+                                F.col("valid_from"))).alias("_t"),
+        (-F.col("response_id")).alias("_r"))
+    closed = changes_from_previous(backwards, "athlete_id", ["_t", "_r"], [],
+                                   previous=["valid_from"])
+    return closed.select("athlete_id", "athlete_full_name", "valid_from",
+                         F.col("_prev_valid_from").alias("valid_to"))
 
 
 def merge_profile_history(history: DataFrame, new_profiles: DataFrame) -> DataFrame:
