@@ -98,6 +98,29 @@ def json_type(v) -> Column:
     )
 
 
+def type_name_sql(schema: str) -> str:
+    """SQL text mapping a ``schema_of_variant`` result to a JSON type name.
+
+    ``schema`` is SQL text of the schema string; NULL (an absent value) stays
+    NULL. Integer literals too long for BIGINT arrive as DECIMAL(p,0) with
+    p > 18; shorter scale-0 decimals come from literals such as 5.0.
+    """
+    s = schema
+    return (f"CASE WHEN {s} IS NULL THEN NULL "
+            f"WHEN {s} = 'VOID' THEN 'null' "
+            f"WHEN {s} = 'STRING' THEN 'string' "
+            f"WHEN {s} = 'BOOLEAN' THEN 'boolean' "
+            f"WHEN startswith({s}, 'OBJECT') THEN 'object' "
+            f"WHEN startswith({s}, 'ARRAY') THEN 'array' "
+            f"WHEN {s} IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT') THEN 'integer' "
+            f"WHEN {s} RLIKE '^DECIMAL[(](19|[2-9][0-9]),0[)]$' THEN 'integer' "
+            f"ELSE 'number' END")
+
+
+def strict_options_sql() -> str:
+    return "map(" + ", ".join(f"'{k}', '{v}'" for k, v in STRICT_JSON.items()) + ")"
+
+
 def is_number_type(t: Column) -> Column:
     return t.isin("integer", "number")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pacekit.functions.json import (
     array_elements, exact_array_elements, is_json_object, json_type, looks_like,
-    object_keys, variant_array_size, variant_fields,
+    object_keys, strict_options_sql, type_name_sql, variant_fields,
 )
 from pacekit.schemas import ACTIVITY_COLUMNS
 from pacekit.sources.tables import spread_for_cpu
@@ -101,6 +101,23 @@ def page_records(pages: DataFrame) -> DataFrame:
         F.posexplode("elements").alias("position", "record"))
 
 
+def page_record_ids(responses: DataFrame) -> DataFrame:
+    """(run_id, account_id, response_id, record_id) for page elements with an integer id.
+
+    A light parse: only the ``id`` field of each element is read.
+    """
+    def id_field(e):
+        return F.struct(variant_fields(e, ["id"])["id"].alias("v"))
+
+    def integer_id(x):
+        return F.when(json_type(x["v"]) == "integer", F.try_variant_get(x["v"], "$", "bigint"))
+
+    ids = F.transform(F.transform("elements", id_field), integer_id)
+    return (activity_pages(responses)
+            .select("run_id", "account_id", "response_id", F.explode(ids).alias("record_id"))
+            .filter(F.col("record_id").isNotNull()))
+
+
 def scan_activity_pages(responses: DataFrame) -> DataFrame:
     """Split every distinct successful activities page into its elements' exact text.
 
@@ -137,25 +154,38 @@ def _typed_ok(t: Column, allowed) -> Column:
     return t.isin(*allowed)
 
 
-def _record_facts(e: Column) -> Column:
-    """Parse one record (JSON text) once: object test and the required fields."""
-    return F.struct(e.alias("record"), object_keys(e).isNotNull().alias("_obj"),
-                    variant_fields(e, ACTIVITY_KEYS).alias("_f"))
-
+def record_parse_sql(array_sql: str) -> str:
+    """SQL text that parses and types every JSON record of an array, once each.
 
-def _record_types(x: Column) -> Column:
-    """JSON types of the parsed fields, computed once per record."""
-    f = x["_f"]
-    fields = [x["record"].alias("record"), x["_obj"].alias("_obj"), f.alias("_f")]
-    fields += [json_type(f[k]).alias(f"_t_{k}") for k in ACTIVITY_KEYS]
-    athlete_id = F.try_variant_get(f["athlete"], "$.id", "variant")
-    fields.append(athlete_id.isNull().alias("_athlete_id_absent"))
-    fields.append(json_type(athlete_id).alias("_t_athlete_id"))
+    Three nested ``transform`` levels: parse the required fields as variants,
+    take each field's variant schema, then name its JSON type. Each level reads
+    the previous level's values, so no parse or schema is evaluated twice.
+    The text is built here and handed to Spark in one expression.
+    """
+    fields = ", ".join(f"`{k}`: VARIANT" for k in ACTIVITY_KEYS)
+    opts = strict_options_sql()
+    level1 = (f"transform({array_sql}, e -> named_struct("
+              f"'record', e, "
+              f"'_obj', (CASE WHEN startswith(trim(e), '{{') AND endswith(trim(e), '}}') "
+              f"THEN json_object_keys(e) END) IS NOT NULL, "
+              f"'_f', from_json(e, 'struct<{fields}>', {opts})))")
+    parts = ["'record', x.record", "'_obj', x._obj", "'_f', x._f"]
+    parts += [f"'_s_{k}', schema_of_variant(x._f.`{k}`)" for k in ACTIVITY_KEYS]
+    parts.append("'_s_athlete_id', schema_of_variant(try_variant_get(x._f.`athlete`, '$.id'))")
+    for k in LATLNG_KEYS:
+        parts.append(f"'_n_{k}', size(try_variant_get(x._f.`{k}`, '$', 'array<variant>'))")
+        parts.append(f"'_s0_{k}', schema_of_variant(try_variant_get(x._f.`{k}`, '$[0]'))")
+        parts.append(f"'_s1_{k}', schema_of_variant(try_variant_get(x._f.`{k}`, '$[1]'))")
+    level2 = f"transform({level1}, x -> named_struct({', '.join(parts)}))"
+    out = ["'record', y.record", "'_obj', y._obj", "'_f', y._f"]
+    out += [f"'_t_{k}', {type_name_sql(f'y._s_{k}')}" for k in ACTIVITY_KEYS]
+    out.append("'_athlete_id_absent', y._s_athlete_id IS NULL")
+    out.append(f"'_t_athlete_id', {type_name_sql('y._s_athlete_id')}")
     for k in LATLNG_KEYS:
-        fields.append(variant_array_size(f[k]).alias(f"_n_{k}"))
-        fields.append(json_type(F.try_variant_get(f[k], "$[0]", "variant")).alias(f"_t0_{k}"))
-        fields.append(json_type(F.try_variant_get(f[k], "$[1]", "variant")).alias(f"_t1_{k}"))
-    return F.struct(*fields)
+        out.append(f"'_n_{k}', y._n_{k}")
+        out.append(f"'_t0_{k}', {type_name_sql(f'y._s0_{k}')}")
+        out.append(f"'_t1_{k}', {type_name_sql(f'y._s1_{k}')}")
+    return f"transform({level2}, y -> named_struct({', '.join(out)}))"
 
 
 def parse_page_records(pages: DataFrame) -> DataFrame:
@@ -165,7 +195,7 @@ def parse_page_records(pages: DataFrame) -> DataFrame:
     projections read the results as plain columns and never re-parse.
     """
     keep = [c for c in pages.columns if c != "elements"]
-    facts = F.transform(F.transform("elements", _record_facts), _record_types)
+    facts = F.expr(record_parse_sql("elements"))
     exploded = pages.select(*keep, F.posexplode(facts).alias("position", "_r"))
     return exploded.select(*keep, F.col("position").cast("int").alias("position"), "_r.*")
 
@@ -182,8 +212,7 @@ def check_activity_records(records: DataFrame) -> DataFrame:
     """
     if "_f" not in records.columns:
         keep = [c for c in records.columns if c != "record"]
-        one = F.transform(F.transform(F.array(F.col("record")), _record_facts), _record_types)
-        records = records.select(*keep, F.inline(one))
+        records = records.select(*keep, F.inline(F.expr(record_parse_sql("array(record)"))))
     keep = [c for c in records.columns if c != "record" and not c.startswith("_")]
     staged = records
     f = F.col("_f")

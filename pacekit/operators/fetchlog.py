@@ -255,8 +255,7 @@ def complete_full_history_fetches(requests: DataFrame, responses: DataFrame) ->
 def deleted_activity_candidates(store: DataFrame, requests: DataFrame, responses: DataFrame,
                                 accounts: DataFrame) -> DataFrame:
     fetches = complete_full_history_fetches(requests, responses)
-    returned = (extract.activity_rows(responses)
-                .filter(F.col("record_id").isNotNull())
+    returned = (extract.page_record_ids(responses)
                 .select("run_id", "account_id", F.col("record_id").alias("activity_id"))
                 .distinct())
     rows = store.distinct().select("activity_id", "athlete_id", "loaded_at")

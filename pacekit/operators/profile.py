@@ -28,10 +28,6 @@ def _present(c: Column, dtype) -> Column:
     return c
 
 
-def _digits(c: Column) -> Column:
-    return F.length(F.regexp_replace(c.cast("string"), "-", ""))
-
-
 def text_form(c: Column, dtype) -> Column:
     """Text written for a value with no SQL type of its own (timestamps, nested, binary)."""
     if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
@@ -43,56 +39,79 @@ def text_form(c: Column, dtype) -> Column:
     return c.cast("string")
 
 
-def _profile_aggs(df: DataFrame):
-    aggs = [F.count(F.lit(1)).alias("rows")]
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _present_sql(q: str, dtype) -> str:
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return f"nanvl({q}, CAST(NULL AS {dtype.simpleString()}))"
+    return q
+
+
+def _text_sql(q: str, dtype) -> str:
+    if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType, T.VariantType)):
+        return f"to_json({q})"
+    if isinstance(dtype, T.BinaryType):
+        return f"hex({q})"
+    return f"CAST({q} AS STRING)"
+
+
+def _profile_aggs(df: DataFrame) -> list[str]:
+    """Aggregate expressions (SQL text) for one pass over every column."""
+    aggs = ["count(1) AS rows"]
     for i, field in enumerate(df.schema.fields):
-        c, dt = F.col(f"`{field.name}`"), field.dataType
-        v = _present(c, dt)
-        aggs.append(F.count(v).alias(f"n{i}"))
+        q, dt = _q(field.name), field.dataType
+        v = _present_sql(q, dt)
+        aggs.append(f"count({v}) AS n{i}")
         if isinstance(dt, INTEGRAL + FRACTIONAL):
-            aggs.append(F.count(F.when(~v.isin(0, 1), 1)).alias(f"o{i}"))
+            aggs.append(f"count(CASE WHEN {v} NOT IN (0, 1) THEN 1 END) AS o{i}")
         if isinstance(dt, INTEGRAL):
-            aggs.append(F.max(c).alias(f"hi{i}"))
-            aggs.append(F.min(c).alias(f"lo{i}"))
+            aggs.append(f"max({q}) AS hi{i}")
+            aggs.append(f"min({q}) AS lo{i}")
         if isinstance(dt, (T.StringType, T.CharType, T.VarcharType)):
-            aggs.append(F.max(F.length(c)).alias(f"len{i}"))
+            aggs.append(f"max(length({q})) AS len{i}")
         if not isinstance(dt, INTEGRAL + FRACTIONAL + (T.StringType, T.BooleanType)):
-            aggs.append(F.max(F.length(text_form(c, dt))).alias(f"txt{i}"))
+            aggs.append(f"max(length({_text_sql(q, dt)})) AS txt{i}")
     return aggs
 
 
+def _digits_sql(c: str) -> str:
+    return f"length(replace(CAST({c} AS STRING), '-', ''))"
+
+
 def profile_columns(df: DataFrame) -> DataFrame:
-    """One row per column: ordinal, name, Spark type and the profile measures."""
-    one = df.agg(*_profile_aggs(df))
+    """One row per column: ordinal, name, Spark type and the profile measures.
+
+    All measures come from a single aggregation over the table.
+    """
+    one = df.selectExpr(*_profile_aggs(df))
     rows = []
     for i, field in enumerate(df.schema.fields):
         dt = field.dataType
-        n = F.col(f"n{i}")
+        n = f"n{i}"
         if isinstance(dt, T.BooleanType):
-            boolean = n > 0
+            boolean = f"{n} > 0"
         elif isinstance(dt, INTEGRAL + FRACTIONAL):
-            boolean = (n > 0) & (F.col(f"o{i}") == 0)
+            boolean = f"{n} > 0 AND o{i} = 0"
         else:
-            boolean = F.lit(False)
-        digits = (F.greatest(_digits(F.col(f"hi{i}")), _digits(F.col(f"lo{i}")))
-                  if isinstance(dt, INTEGRAL) else F.lit(None))
-        length = (F.col(f"len{i}") if isinstance(dt, (T.StringType, T.CharType, T.VarcharType))
-                  else F.lit(None))
-        text = (F.col(f"txt{i}")
-                if not isinstance(dt, INTEGRAL + FRACTIONAL + (T.StringType, T.BooleanType))
-                else F.lit(None))
-        rows.append(F.struct(
-            F.lit(i + 1).cast("int").alias("ordinal"),
-            F.lit(field.name).alias("column_name"),
-            F.lit(dt.simpleString()).alias("spark_type"),
-            n.cast("bigint").alias("non_null"),
-            boolean.alias("boolean_domain"),
-            F.when(n > 0, digits).cast("int").alias("max_digits"),
-            F.when(n > 0, length).cast("int").alias("max_length"),
-            F.when(n > 0, text).cast("int").alias("max_text"),
-            F.col("rows").cast("bigint").alias("row_count"),
-        ))
-    return one.select(F.inline(F.array(*rows)))
+            boolean = "false"
+        digits = (f"greatest({_digits_sql(f'hi{i}')}, {_digits_sql(f'lo{i}')})"
+                  if isinstance(dt, INTEGRAL) else "NULL")
+        length = f"len{i}" if isinstance(dt, (T.StringType, T.CharType, T.VarcharType)) else "NULL"
+        text = (f"txt{i}" if not isinstance(dt, INTEGRAL + FRACTIONAL + (T.StringType,
+                                                                          T.BooleanType))
+                else "NULL")
+        name = field.name.replace("\\", "\\\\").replace("'", "\\'")
+        rows.append(
+            f"named_struct('ordinal', CAST({i + 1} AS INT), 'column_name', '{name}', "
+            f"'spark_type', '{dt.simpleString()}', 'non_null', CAST({n} AS BIGINT), "
+            f"'boolean_domain', {boolean}, "
+            f"'max_digits', CAST(CASE WHEN {n} > 0 THEN {digits} END AS INT), "
+            f"'max_length', CAST(CASE WHEN {n} > 0 THEN {length} END AS INT), "
+            f"'max_text', CAST(CASE WHEN {n} > 0 THEN {text} END AS INT), "
+            f"'row_count', CAST(rows AS BIGINT))")
+    return one.selectExpr(f"inline(array({', '.join(rows)}))")
 
 
 def _kind(dtype) -> str:

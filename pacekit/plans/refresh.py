@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pacekit.operators import extract
 from pacekit.schemas import ACTIVITY_COLUMNS, ATHLETE_COLUMNS
-from pacekit.sinks import tables
+from pacekit.sinks import tables, versioned
 from pacekit.sinks.tables import Target
 from pacekit.sinks.versioned import LoadError
 
@@ -79,22 +79,24 @@ def _publish(spark, folder, records, profiles, errors, on_invalid, allow_partial
     keep = on_invalid == "keep"
     slice_key = None if account_id is None else str(account_id)
     side = "" if account_id is None else f"_{account_id}"
-    tables.replace_table(errors, Target.under(folder, f"response_errors{side}"), allow_empty=True)
-    tables.replace_table(act_quarantine.unionByName(ath_quarantine),
-                         Target.under(folder, f"quarantine{side}"), allow_empty=True)
+    # Side tables keep their Spark types; only the published tables are typed by inference.
+    versioned.replace_version(errors, Target.under(folder, f"response_errors{side}").root,
+                              allow_empty=True)
+    versioned.replace_version(act_quarantine.unionByName(ath_quarantine),
+                              Target.under(folder, f"quarantine{side}").root, allow_empty=True)
 
     results = []
     allow_empty = account_id is not None
     activities = (extract.flat_from_rows(records, keep)
                   .select(*ACTIVITY_COLUMNS, F.col("account_id").alias(SLICE_COLUMN)))
-    published = tables.typed_load(activities, Target.under(folder, "activities", SLICE_COLUMN),
-                                  allow_empty=allow_empty, slice_key=slice_key)
-    results.append(("activities", published.count()))
+    _, rows = tables.load_typed(activities, Target.under(folder, "activities", SLICE_COLUMN),
+                                allow_empty=allow_empty, slice_key=slice_key)
+    results.append(("activities", rows))
     athletes = (extract.athletes_from_profiles(profiles, keep)
                 .select(*ATHLETE_COLUMNS, F.col("account_id").alias(SLICE_COLUMN)))
-    published = tables.typed_load(athletes, Target.under(folder, "athletes", SLICE_COLUMN),
-                                  allow_empty=allow_empty, slice_key=slice_key)
-    results.append(("athletes", published.count()))
+    _, rows = tables.load_typed(athletes, Target.under(folder, "athletes", SLICE_COLUMN),
+                                allow_empty=allow_empty, slice_key=slice_key)
+    results.append(("athletes", rows))
     for name, n in results:
         log.info("%s: %d rows published", name, n)
     return spark.createDataFrame(results, "table_name string, row_count bigint")

@@ -48,9 +48,9 @@ def create_table_ddl(target: Target, load_types: dict[str, str], columns: list[s
     return f"CREATE TABLE {target.name} ({cols})"
 
 
-def typed_load(df: DataFrame, target: Target, allow_empty: bool = False,
-               slice_key: str | None = None) -> DataFrame:
-    """Infer load types, coerce and publish a new version; return it read back.
+def load_typed(df: DataFrame, target: Target, allow_empty: bool = False,
+               slice_key: str | None = None) -> tuple[DataFrame, int]:
+    """Infer load types, coerce and publish a new version; return it and its row count.
 
     Two jobs touch the input: the one-pass profile (which also counts the rows)
     and the parallel write; the written count must equal the profiled count.
@@ -70,7 +70,13 @@ def typed_load(df: DataFrame, target: Target, allow_empty: bool = False,
                                     slice_key=slice_key)
     log.info("%s: loaded %d rows", target.name, rows)
     _register(spark, target)
-    return out
+    return out, rows
+
+
+def typed_load(df: DataFrame, target: Target, allow_empty: bool = False,
+               slice_key: str | None = None) -> DataFrame:
+    """Infer load types, coerce and publish a new version; return it read back."""
+    return load_typed(df, target, allow_empty=allow_empty, slice_key=slice_key)[0]
 
 
 def _published_types(spark: SparkSession, target: Target) -> dict | None:
