@@ -62,7 +62,8 @@ def heavy_hitter_accounts(responses: DataFrame, support: float = 0.01,
     distinct = responses.select("response_id", "account_id").dropDuplicates(["response_id"])
     counts = distinct.groupBy("account_id").agg(F.count(F.lit(1)).alias("responses"))
     cut = (support + slack) / 2.0
-    total = distinct.select(F.count(F.lit(1))).scalar()
+    # The total comes from the same per-account counts, so the exchange is reused.
+    total = counts.select(F.sum("responses")).scalar()
     return counts.filter(F.col("responses") > total * F.lit(cut))
 
 

@@ -42,6 +42,27 @@ def purge_revoked(store: DataFrame, accounts: DataFrame) -> DataFrame:
     return store.join(revoked_athletes(accounts), "athlete_id", "left_anti").select(*store.columns)
 
 
+def purge_published_tables(spark: SparkSession, accounts: DataFrame,
+                           targets: list[Target]) -> dict[str, int]:
+    """Remove revoked athletes from published tables (e.g. activities and athletes).
+
+    Each table is filtered and published as a new version, all-or-nothing and
+    with its column types unchanged. Returns the number of removed rows per
+    table; only counts are logged.
+    """
+    from pacekit.sinks import tables as sink_tables
+    revoked = revoked_athletes(accounts)
+    removed = {}
+    for target in targets:
+        current = sink_tables.read_table(spark, target, with_slice=True)
+        kept = current.join(revoked, "athlete_id", "left_anti").select(*current.columns)
+        before = current.count()
+        out = versioned.replace_version(kept, target.root, allow_empty=True)
+        removed[target.name] = before - out.count()
+        log.info("purge removed %d rows from %s", removed[target.name], target.name)
+    return removed
+
+
 def purge_deauthorized_athletes(spark: SparkSession, tables: str) -> DataFrame:
     """Drop revoked athletes' activities and publish the table atomically."""
     store = read_table(spark, tables, "activity_store")

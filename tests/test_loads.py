@@ -134,3 +134,23 @@ def test_uncommitted_version_is_invisible(spark):
     versioned.write_version(spark.createDataFrame([(9,)], "k bigint"), target.root)
     assert [r.k for r in tables.read_table(spark, target).collect()] == [1]
     assert len(os.listdir(os.path.join(target.root, "versions"))) == 2
+
+
+def test_purge_removes_revoked_athletes_from_both_tables(spark, sf001):
+    from pacekit.plans import maintenance, refresh
+    from pacekit.sources.tables import read_table
+    folder = tempfile.mkdtemp(prefix="pacekit-purge-")
+    responses = read_table(spark, sf001, "api_responses")
+    refresh.full_refresh(responses, folder, on_invalid="quarantine", allow_partial=True)
+    accounts = read_table(spark, sf001, "accounts")
+    revoked = {r.athlete_id for r in maintenance.revoked_athletes(accounts).collect()}
+    targets = [Target.under(folder, "activities", refresh.SLICE_COLUMN),
+               Target.under(folder, "athletes", refresh.SLICE_COLUMN)]
+    before = {t.name: tables.read_table(spark, t).collect() for t in targets}
+    removed = maintenance.purge_published_tables(spark, accounts, targets)
+    for t in targets:
+        after = tables.read_table(spark, t).collect()
+        assert not {r.athlete_id for r in after} & revoked
+        kept = [r for r in before[t.name] if r.athlete_id not in revoked]
+        assert sorted(map(tuple, after)) == sorted(map(tuple, kept))
+        assert removed[t.name] == len(before[t.name]) - len(kept)
