@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pacekit.functions.json import (
     array_elements, exact_array_elements, is_json_object, json_type, looks_like,
-    object_keys, strict_options_sql, type_name_sql, variant_fields,
+    strict_options_sql, type_name_sql, variant_fields,
 )
 from pacekit.schemas import ACTIVITY_COLUMNS
 from pacekit.sources.tables import spread_for_cpu

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from pacekit.operators import approx, extract, fetchlog, graph, inventory, versions
+from pacekit.operators import extract, fetchlog, graph, inventory, versions
 from pacekit.plans import api_reports, learning, store_reports
 from pacekit.sources.tables import read_table
 
