@@ -9,8 +9,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Session settings the library relies on: UTC wall-clock timestamps, adaptive
-# execution (coalescing, skew-join splitting) and JSON objects with repeated keys
-# read as "last value wins", like the common JSON decoders.
+# execution (coalescing, skew-join splitting), JSON objects with repeated keys
+# read as "last value wins" like the common JSON decoders, and a disk-backed
+# state store for the streaming jobs.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -19,6 +20,11 @@ RECOMMENDED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state (seen response_ids, open windows) lives in RocksDB on local
+    # disk with checkpointed changelogs, not on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
