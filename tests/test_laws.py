@@ -231,3 +231,60 @@ def test_type_classifier_accuracy(spark, request, folder_fixture):
     total = joined.count()
     right = joined.filter("activity_type = predicted_type").count()
     assert total > 0 and right / total >= 0.6
+
+
+def test_latency_quantile_ranks(spark, sf001):
+    rows = duckdb.connect().execute(
+        f"SELECT DISTINCT response_id, endpoint, status, elapsed_ms "
+        f"FROM read_parquet('{sf001}/api_responses.parquet')").fetchall()
+    groups = defaultdict(list)
+    for _, ep, st, ms in rows:
+        if ms is not None:
+            groups[(ep, st)].append(ms)
+    got = api_reports.approx_fetch_latency_quantiles(spark, sf001).collect()
+    assert {(r.endpoint, r.status) for r in got} == set(groups)
+    for r in got:
+        vs = sorted(groups[(r.endpoint, r.status)])
+        n = len(vs)
+        assert r.responses == n
+        for q, v in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
+            ranks = [i + 1 for i, x in enumerate(vs) if x == v]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n + 1e-9
+
+
+def test_expected_time_uses_a_median_pace(spark, sf001):
+    out = learning.elapsed_time_regression(spark, sf001).collect()
+    paces = defaultdict(list)
+    for r in _distinct_store(sf001):
+        d, t = r[5], r[6]
+        if d is not None and t is not None and d > 0 and t > 0:
+            paces[(r[2], r[3])].append(t / d)
+            paces[(None, r[3])].append(t / d)
+    for r in out:
+        if r.expected_seconds is None:
+            continue
+        pace = r.expected_seconds / r.activity_distance
+        own = paces.get((r.athlete_id, r.activity_type), [])
+        pool = own if len(own) >= 3 else paces[(None, r.activity_type)]
+        vs = sorted(pool)
+        ranks = [i + 1 for i, v in enumerate(vs) if math.isclose(v, pace, rel_tol=1e-9)]
+        assert ranks and min(abs(k - math.ceil(0.5 * len(vs))) for k in ranks) <= \
+            0.001 * len(vs) + 1
+
+
+def test_speed_anomalies_flag_broken_rows(spark, sf001):
+    out = learning.speed_anomaly_detection(spark, sf001).collect()
+    assert len(out) == len({r for r in _distinct_store(sf001)})
+    for r in out:
+        assert r.score >= 0
+        mx, avg = r.activity_max_speed, r.activity_avg_speed
+        if mx is not None and avg is not None and (mx < avg or mx > 100):
+            assert r.anomaly
+
+
+def test_clusters_cover_every_athlete_once(spark, sf001):
+    first = {r.athlete_id: r.cluster for r in learning.athlete_clusters(spark, sf001).collect()}
+    again = {r.athlete_id: r.cluster for r in learning.athlete_clusters(spark, sf001).collect()}
+    athletes = {r[2] for r in _distinct_store(sf001)}
+    assert set(first) == athletes and first == again
+    assert set(first.values()) <= set(range(5))
