@@ -18,6 +18,7 @@ from pacekit.functions.json import (
     array_elements, exact_array_elements, is_json_object, json_type, looks_like,
     strict_options_sql, type_name_sql, variant_fields,
 )
+from pacekit.functions.activity import coordinate, full_name, nested_field
 from pacekit.schemas import ACTIVITY_COLUMNS
 from pacekit.sources.tables import spread_for_cpu
 
@@ -244,8 +245,7 @@ def check_activity_records(records: DataFrame) -> DataFrame:
         checks.append(F.when((t[k] == "array") & (size < 2), F.lit(f"short:{k}")))
         checks.append(F.when((t[k] == "array") & (size >= 2) & ~numbers, F.lit(f"type:{k}")))
         ok = (t[k] == "array") & (size >= 2) & numbers
-        coords[k] = (F.when(ok, F.try_variant_get(f[k], "$[0]", "double")),
-                     F.when(ok, F.try_variant_get(f[k], "$[1]", "double")))
+        coords[k] = (F.when(ok, coordinate(f[k], 0)), F.when(ok, coordinate(f[k], 1)))
 
     problems = F.when(
         ~F.col("_obj"), F.array(F.lit("not_object"))
@@ -259,7 +259,7 @@ def check_activity_records(records: DataFrame) -> DataFrame:
         typed("id", ["integer"], "bigint").alias("activity_id"),
         typed("name", ["string"], "string").alias("activity_name"),
         F.when(F.col("_obj") & athlete_obj & (F.col("_t_athlete_id") == "integer"),
-               F.try_variant_get(f["athlete"], "$.id", "bigint")).alias("athlete_id"),
+               nested_field(f["athlete"], "$.id", "bigint")).alias("athlete_id"),
         typed("type", ["string"], "string").alias("activity_type"),
         typed("start_date_local", ["string"], "string").alias("activity_timestamp"),
         typed("distance", ["integer", "number"], "double").alias("activity_distance"),
@@ -348,7 +348,7 @@ def flatten_athletes(responses: DataFrame) -> DataFrame:
         athlete_profiles(responses)
         .filter(F.size("problems") == 0)
         .select("athlete_id",
-                F.concat(F.col("firstname"), F.lit(" "), F.col("lastname"))
+                full_name(F.col("firstname"), F.col("lastname"))
                 .alias("athlete_full_name"),
                 "response_id", "account_id", "fetched_at")
     )
@@ -389,7 +389,7 @@ def flat_from_rows(rows: DataFrame, keep_invalid: bool = False) -> DataFrame:
 def athletes_from_profiles(profiles: DataFrame, keep_invalid: bool = False) -> DataFrame:
     kept = profiles if keep_invalid else profiles.filter(F.size("problems") == 0)
     return kept.select("athlete_id",
-                       F.concat(F.col("firstname"), F.lit(" "), F.col("lastname"))
+                       full_name(F.col("firstname"), F.col("lastname"))
                        .alias("athlete_full_name"),
                        "response_id", "account_id", "fetched_at")
 
