@@ -78,13 +78,10 @@ def variant_fields(text, names) -> Column:
     return F.from_json(_col(text), schema, STRICT_JSON)
 
 
-def json_type(v) -> Column:
-    """JSON type name of a variant value, NULL when the value is absent."""
-    v = _col(v)
-    s = F.schema_of_variant(v)
+def _type_from_schema(s: Column) -> Column:
     precision = F.regexp_extract(s, r"^DECIMAL\((\d+),0\)$", 1)
     return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
+        F.when(s.isNull(), F.lit(None).cast("string"))
         .when(s == "VOID", F.lit("null"))
         .when(s == "STRING", F.lit("string"))
         .when(s == "BOOLEAN", F.lit("boolean"))
@@ -98,6 +95,16 @@ def json_type(v) -> Column:
     )
 
 
+def json_type(v) -> Column:
+    """JSON type name of a variant value, NULL when the value is absent.
+
+    The variant's schema is bound once (through a one-element array and a
+    lambda), so the classification does not re-derive it for every branch.
+    """
+    schema = F.array(F.schema_of_variant(_col(v)))
+    return F.transform(schema, _type_from_schema)[0]
+
+
 def type_name_sql(schema: str) -> str:
     """SQL text mapping a ``schema_of_variant`` result to a JSON type name.
 
