@@ -154,3 +154,37 @@ def test_purge_removes_revoked_athletes_from_both_tables(spark, sf001):
         kept = [r for r in before[t.name] if r.athlete_id not in revoked]
         assert sorted(map(tuple, after)) == sorted(map(tuple, kept))
         assert removed[t.name] == len(before[t.name]) - len(kept)
+
+
+def test_range_read_keeps_null_keys_and_edges(spark):
+    from pacekit.sources import ranged
+    folder = tempfile.mkdtemp(prefix="pacekit-ranged-")
+    rows = [(None, "a"), (None, "a"), (1, "b"), (5, "c"), (5, "c"), (9, "d"), (10, "e")]
+    spark.createDataFrame(rows, "k bigint, v string").write.parquet(f"{folder}/t.parquet")
+    got = ranged.read_parquet_in_ranges(spark, f"{folder}/t.parquet", "k", slices=3)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(rows, key=repr)
+    assert ranged.range_predicates("k", [])[0] == "1 = 1"
+    cuts = ranged.range_bounds(1, 10, 3)
+    preds = ranged.range_predicates("k", cuts)
+    assert preds[0].endswith("OR k IS NULL") and len(preds) == len(cuts) + 1
+
+
+def test_default_refresh_publishes_nothing_when_anything_failed(spark, sf001):
+    from pacekit.operators.extract import InvalidRecords
+    from pacekit.plans import refresh
+    from pacekit.sources.tables import read_table
+    folder = tempfile.mkdtemp(prefix="pacekit-refresh-")
+    responses = read_table(spark, sf001, "api_responses")
+    with pytest.raises(InvalidRecords):
+        refresh.full_refresh(responses, folder)
+    with pytest.raises(refresh.PartialFetch):
+        refresh.full_refresh(responses, folder, on_invalid="quarantine")
+    assert os.listdir(folder) == []
+    counts = {r.table_name: r.row_count for r in refresh.full_refresh(
+        responses, folder, on_invalid="quarantine", allow_partial=True).collect()}
+    again = {r.table_name: r.row_count for r in refresh.full_refresh(
+        responses, folder, on_invalid="quarantine", allow_partial=True).collect()}
+    assert counts == again
+    for name in ("activities", "athletes"):
+        t = refresh.published_table(spark, folder, name)
+        assert t.count() == counts[name]
