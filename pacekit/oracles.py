@@ -14,7 +14,7 @@ SQL_DIR = os.path.join(os.path.dirname(__file__), "plans", "sql")
 
 
 # Statements that others use as subqueries, written {name} in their text.
-SHARED = ("flatten_activities", "flatten_athletes")
+SHARED = ("flatten_activities", "flatten_athletes", "response_status_filter")
 
 
 def _read(name: str) -> str:
