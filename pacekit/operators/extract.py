@@ -189,15 +189,17 @@ def record_parse_sql(array_sql: str) -> str:
     return f"transform({level2}, y -> named_struct({', '.join(out)}))"
 
 
-def parse_page_records(pages: DataFrame) -> DataFrame:
+def parse_page_records(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per element of every page, parsed and typed exactly once.
 
     Parsing happens inside the array that feeds the explode, so later
-    projections read the results as plain columns and never re-parse.
+    projections read the results as plain columns and never re-parse. With
+    ``keep_empty`` an empty page still yields one row, with NULL position.
     """
     keep = [c for c in pages.columns if c != "elements"]
     facts = F.expr(record_parse_sql("elements"))
-    exploded = pages.select(*keep, F.posexplode(facts).alias("position", "_r"))
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    exploded = pages.select(*keep, explode(facts).alias("position", "_r"))
     return exploded.select(*keep, F.col("position").cast("int").alias("position"), "_r.*")
 
 
@@ -285,10 +287,10 @@ def checked_records(responses: DataFrame) -> DataFrame:
 
 def activity_rows(responses: DataFrame) -> DataFrame:
     """Every record of every distinct page, checked and typed (one row per record)."""
-    return _distinct_records(checked_records(responses))
+    return distinct_records(checked_records(responses))
 
 
-def _distinct_records(rows: DataFrame) -> DataFrame:
+def distinct_records(rows: DataFrame) -> DataFrame:
     # Copies of a re-landed page are identical, so any row per (response_id,
     # position) will do; the problems travel as one string to keep the
     # aggregation hash-based.

@@ -107,28 +107,51 @@ def late_landing_report(responses: DataFrame, late_seconds: int = 3600) -> DataF
 
 
 def fetch_run_audit(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    s = response_summary(responses)
-    per_resp = (s.groupBy("run_id")
-                .agg(F.count(F.lit(1)).alias("responses"),
-                     F.count(F.when(F.col("error_kind").isNotNull(), 1)).alias("failed"),
-                     F.count(F.when(F.col("is_page"), 1)).alias("pages"),
-                     F.coalesce(F.sum("records"), F.lit(0)).alias("records")))
-    answered = (requests.join(s.select("request_id").distinct(), "request_id", "left_semi")
+    """Per run: requests, answered requests, responses, failures, pages, records,
+    valid and invalid records, and valid profiles.
+
+    Activity bodies are parsed once (empty pages kept as one marker row) and
+    profile bodies once; failed answers are counted from statuses, with the
+    malformed 200s being the 200s that did not parse as a page or profile.
+    """
+    st = response_status(responses)
+    status = F.col("status")
+    per_status = (st.groupBy("run_id")
+                  .agg(F.count(F.lit(1)).alias("responses"),
+                       F.count(F.when(status.isNull() | (status != 200), 1)).alias("bad_status"),
+                       F.count(F.when((F.col("endpoint") == "activities") & (status == 200), 1))
+                       .alias("activity_200"),
+                       F.count(F.when((F.col("endpoint") == "athlete") & (status == 200), 1))
+                       .alias("athlete_200")))
+    answered = (requests.join(st.select("request_id").distinct(), "request_id", "left_semi")
                 .groupBy("run_id").agg(F.count(F.lit(1)).alias("answered")))
-    rows = extract.activity_rows(responses)
-    per_rec = (rows.groupBy("run_id")
-               .agg(F.count(F.when(F.size("problems") == 0, 1)).alias("valid_records"),
-                    F.count(F.when(F.size("problems") > 0, 1)).alias("invalid_records")))
-    profiles = (extract.athlete_profiles(responses).filter(F.size("problems") == 0)
-                .groupBy("run_id").agg(F.count(F.lit(1)).alias("profiles")))
+    rows = extract.distinct_records(extract.check_activity_records(
+        extract.parse_page_records(extract.activity_pages(responses), keep_empty=True)))
+    element = F.col("position").isNotNull()
+    per_page = (rows.groupBy("run_id")
+                .agg(F.countDistinct("response_id").alias("pages"),
+                     F.count(F.when(element, 1)).alias("records"),
+                     F.count(F.when(element & (F.size("problems") == 0), 1))
+                     .alias("valid_records"),
+                     F.count(F.when(element & (F.size("problems") > 0), 1))
+                     .alias("invalid_records")))
+    profiles = (extract.athlete_profiles(responses).groupBy("run_id")
+                .agg(F.count(F.lit(1)).alias("profile_bodies"),
+                     F.count(F.when(F.size("problems") == 0, 1)).alias("profiles")))
     runs = requests.groupBy("run_id").agg(F.count(F.lit(1)).alias("requests"))
     out = runs
-    for part in (answered, per_resp, per_rec, profiles):
+    for part in (answered, per_status, per_page, profiles):
         out = out.join(part, "run_id", "left")
-    counts = ["requests", "answered", "responses", "failed", "pages", "records",
-              "valid_records", "invalid_records", "profiles"]
-    return out.select("run_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-                                  for c in counts])
+    z = {c: F.coalesce(F.col(c), F.lit(0)) for c in
+         ["answered", "responses", "bad_status", "activity_200", "athlete_200", "pages",
+          "records", "valid_records", "invalid_records", "profile_bodies", "profiles"]}
+    failed = z["bad_status"] + (z["activity_200"] - z["pages"]) + \
+        (z["athlete_200"] - z["profile_bodies"])
+    cols = {"requests": F.col("requests"), "answered": z["answered"],
+            "responses": z["responses"], "failed": failed, "pages": z["pages"],
+            "records": z["records"], "valid_records": z["valid_records"],
+            "invalid_records": z["invalid_records"], "profiles": z["profiles"]}
+    return out.select("run_id", *[c.cast("bigint").alias(n) for n, c in cols.items()])
 
 
 def resume_stopped_fetch(requests: DataFrame, responses: DataFrame) -> DataFrame:
