@@ -188,3 +188,15 @@ def test_default_refresh_publishes_nothing_when_anything_failed(spark, sf001):
     for name in ("activities", "athletes"):
         t = refresh.published_table(spark, folder, name)
         assert t.count() == counts[name]
+
+
+def test_jdbc_statements_and_column_types():
+    from pacekit.sinks import jdbc
+    types = {"activity_id": "BIGINT", "Name": "VARCHAR(12)", "speed": "DOUBLE"}
+    text = jdbc.column_types_option(types, ["activity_id", "Name", "speed"])
+    assert text == "`activity_id` BIGINT, `Name` VARCHAR(12), `speed` DOUBLE"
+    assert jdbc.swap_statements("activities", "activities_staging_1", "sb") == [
+        "DROP TABLE IF EXISTS sb.activities",
+        "ALTER TABLE sb.activities_staging_1 RENAME TO activities"]
+    with pytest.raises(ValueError):
+        jdbc.swap_statements("x; drop", "y")
