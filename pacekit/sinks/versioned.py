@@ -26,6 +26,7 @@ import re
 import time
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -156,10 +157,19 @@ def replace_version(df: DataFrame, root: str, expected_rows: int | None = None,
                     partition_by: list[str] | None = None) -> DataFrame:
     """Stage a new version, check it and publish it atomically; return it read back."""
     spark = df.sparkSession
+    staged = None
     if expected_rows is None:
+        # Count and write the same computed rows: keep them (memory, then local
+        # disk) between the two jobs instead of computing the input twice.
+        staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+        df = staged
         expected_rows = df.count()
-    if expected_rows == 0 and not allow_empty:
-        raise LoadError("refusing to publish an empty table (allow_empty not set)")
-    version, path, rows = write_version(df, root, expected_rows, partition_by)
-    publish(spark, root, version, path, rows, column_types, slice_key)
+    try:
+        if expected_rows == 0 and not allow_empty:
+            raise LoadError("refusing to publish an empty table (allow_empty not set)")
+        version, path, rows = write_version(df, root, expected_rows, partition_by)
+        publish(spark, root, version, path, rows, column_types, slice_key)
+    finally:
+        if staged is not None:
+            staged.unpersist()
     return spark.read.parquet(path)
