@@ -30,12 +30,18 @@ def read_landing_stream(spark: SparkSession, folder: str,
     return reader.parquet(folder)
 
 
+def _triggered(writer, trigger: dict | None):
+    """Apply a trigger: ``None`` drains what has landed and stops (``availableNow``);
+    e.g. ``{"processingTime": "1 minute"}`` keeps the job running."""
+    return writer.trigger(**(trigger or {"availableNow": True}))
+
+
 def _batch_dir(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch_id={batch_id}")
 
 
 def start_activity_ingest(stream: DataFrame, sink: str, quarantine: str,
-                          checkpoint: str) -> StreamingQuery:
+                          checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Flatten activities continuously; invalid records go to the quarantine sink.
 
     A response that lands twice is dropped by the streaming de-duplication on
@@ -60,9 +66,9 @@ def start_activity_ingest(stream: DataFrame, sink: str, quarantine: str,
         finally:
             rows.unpersist()
 
-    return (unique.writeStream.foreachBatch(write_batch)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    writer = (unique.writeStream.foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint))
+    return _triggered(writer, trigger).start()
 
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
@@ -72,16 +78,19 @@ def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     return spark.read.parquet(root).drop("batch_id")
 
 
-def start_response_dedup(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+def start_response_dedup(stream: DataFrame, sink: str, checkpoint: str,
+                         trigger: dict | None = None) -> StreamingQuery:
     """Append each response_id once to a Parquet sink (exactly-once file sink)."""
-    return (stream.dropDuplicates(["response_id"]).writeStream
-            .format("parquet").option("path", sink)
-            .option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(availableNow=True).start())
+    writer = (stream.dropDuplicates(["response_id"]).writeStream
+              .format("parquet").option("path", sink)
+              .option("checkpointLocation", checkpoint)
+              .outputMode("append"))
+    return _triggered(writer, trigger).start()
 
 
 def start_status_windows(stream: DataFrame, sink: str, checkpoint: str,
-                         lateness: str = "4 days") -> StreamingQuery:
+                         lateness: str = "4 days",
+                         trigger: dict | None = None) -> StreamingQuery:
     """Hourly response counts by status, by event time (fetched_at).
 
     Rows landing up to ``lateness`` after their fetch still count; a response
@@ -101,9 +110,10 @@ def start_status_windows(stream: DataFrame, sink: str, checkpoint: str,
                       "responses")
          .write.mode("overwrite").parquet(_batch_dir(sink, batch_id)))
 
-    return (counts.writeStream.foreachBatch(write_batch)
-            .option("checkpointLocation", checkpoint)
-            .outputMode("update").trigger(availableNow=True).start())
+    writer = (counts.writeStream.foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint)
+              .outputMode("update"))
+    return _triggered(writer, trigger).start()
 
 
 def current_window_counts(spark: SparkSession, sink: str) -> DataFrame:
