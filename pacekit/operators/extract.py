@@ -2,9 +2,10 @@
 
 The flow is: split unusable responses off as errors, cut every successful
 activities page into records, check each record's required fields, and project
-the valid ones to flat rows. Every step is a narrow transformation over the
-responses; the only shuffles are the de-duplications of re-landed responses,
-done on the narrow flat rows rather than on the raw bodies.
+the valid ones to flat rows. Parsing is a narrow transformation over the
+responses. The de-duplication of re-landed responses runs on the narrow parsed
+rows rather than on the raw bodies. The only other shuffle is the round-robin
+spread of a scan that has fewer splits than the cluster has cores.
 """
 
 from __future__ import annotations

@@ -3,7 +3,8 @@
 Inputs are the request log (``fetch_requests``), the landed responses
 (``api_responses``) and the connected accounts (``accounts``). Responses are
 reduced to narrow per-response summaries and de-duplicated on response_id
-before any join, so raw bodies never cross a shuffle here.
+before any join. Audits that need only statuses and times never read the
+bodies; the others parse a body once and carry on with the narrow result.
 """
 
 from __future__ import annotations
