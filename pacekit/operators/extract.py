@@ -136,14 +136,15 @@ def scan_activity_pages(responses: DataFrame) -> DataFrame:
         .filter(F.col("elements").isNotNull())
     )
     rebuilt = F.concat(F.lit("["), F.array_join("elements", ",", "null"), F.lit("]"))
-    canonical = (candidates.filter(rebuilt == F.col("body"))
-                 .withColumn("elements",
-                             F.transform("elements", lambda e: F.coalesce(e, F.lit("null")))))
-    other = (candidates.filter(~(rebuilt == F.col("body")))
-             .withColumn("elements", exact_array_elements("body"))
-             .filter(F.col("elements").isNotNull()))
+    marked = candidates.withColumn("_canonical", F.coalesce(rebuilt == F.col("body"),
+                                                           F.lit(False)))
+    # The helper only sees the bodies that need cutting; the others pass NULL.
+    exact = exact_array_elements(F.when(~F.col("_canonical"), F.col("body")))
+    jvm = F.transform("elements", lambda e: F.coalesce(e, F.lit("null")))
+    split = marked.select("response_id", "run_id", "account_id", "page",
+                          F.when(F.col("_canonical"), jvm).otherwise(exact).alias("elements"))
     return (
-        canonical.unionByName(other)
+        split.filter(F.col("elements").isNotNull())
         .select("response_id", "run_id", "account_id", "page",
                 F.posexplode("elements").alias("position", "record"))
         .withColumn("position", F.col("position").cast("int"))

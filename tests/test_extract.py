@@ -209,3 +209,28 @@ def _python_problems(r):
             elif _jt(a[0]) not in ("integer", "number") or _jt(a[1]) not in ("integer", "number"):
                 out.append(f"type:{k}")
     return out
+
+
+def test_page_scan_rebuilds_every_stored_body(spark, sf001):
+    """Joined with commas inside brackets, a page's records give back its body."""
+    import duckdb
+    from pacekit.plans import parsing
+    bodies = dict(duckdb.connect().execute(
+        f"SELECT DISTINCT response_id, body FROM read_parquet('{sf001}/api_responses.parquet') "
+        f"WHERE endpoint = 'activities' AND status = 200").fetchall())
+    pages = {}
+    for r in parsing.activity_page_scan(spark, sf001).collect():
+        pages.setdefault(r.response_id, []).append((r.position, r.record))
+    expected = set()
+    for rid, body in bodies.items():
+        try:
+            if isinstance(json.loads(body), list):
+                expected.add(rid)
+        except ValueError:
+            pass
+    non_empty = {rid for rid in expected if json.loads(bodies[rid])}
+    assert set(pages) == non_empty
+    for rid, recs in pages.items():
+        texts = [t for _, t in sorted(recs)]
+        assert "[" + ",".join(texts) + "]" == bodies[rid]
+        assert [json.loads(t) for t in texts] == json.loads(bodies[rid])
