@@ -132,8 +132,13 @@ def late_landing_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def fetch_run_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Per fetch run: requests, answers, failures, pages, records and profiles."""
-    return fetchlog.fetch_run_audit(_requests(spark, tables), _responses(spark, tables))
+    """Per fetch run: requests, answers, failures, pages, records and profiles.
+
+    The audit is published as a table (a new version on every call) and read back.
+    """
+    audit = fetchlog.fetch_run_audit(_requests(spark, tables), _responses(spark, tables))
+    target = Target.under(new_work_dir(spark, "audit"), "fetch_run_audit")
+    return versioned.replace_version(audit, target.root, allow_empty=True)
 
 
 def resume_stopped_fetch(spark: SparkSession, tables: str) -> DataFrame:
@@ -141,10 +146,22 @@ def resume_stopped_fetch(spark: SparkSession, tables: str) -> DataFrame:
     return fetchlog.resume_stopped_fetch(_requests(spark, tables), _responses(spark, tables))
 
 
-def plan_fetch_requests(spark: SparkSession, tables: str) -> DataFrame:
-    """Accounts a new run covers, token refresh need and incremental start."""
-    return fetchlog.plan_fetch_requests(read_table(spark, tables, "accounts"),
-                                        _responses(spark, tables))
+def plan_fetch_requests(spark: SparkSession, tables: str,
+                        as_of: str = "2026-01-01 00:00:00") -> DataFrame:
+    """Accounts a new run covers, token refresh need and incremental start.
+
+    The run's first requests (page 1 of activities and the profile for every
+    chosen account) are written as a new request table; the plan is returned.
+    """
+    plan = fetchlog.plan_fetch_requests(read_table(spark, tables, "accounts"),
+                                        _responses(spark, tables), as_of)
+    requests = _requests(spark, tables)
+    last = requests.agg(F.max("run_id").alias("run"), F.max("request_id").alias("req")).first()
+    planned = fetchlog.planned_requests(plan, run_id=(last.run or 0) + 1, planned_at=as_of,
+                                        first_request_id=(last.req or 0) + 1)
+    target = Target.under(new_work_dir(spark, "planned"), "fetch_requests_next")
+    versioned.replace_version(planned, target.root, allow_empty=True)
+    return plan
 
 
 def stale_accounts(spark: SparkSession, tables: str) -> DataFrame:

@@ -288,3 +288,15 @@ def test_clusters_cover_every_athlete_once(spark, sf001):
     athletes = {r[2] for r in _distinct_store(sf001)}
     assert set(first) == athletes and first == again
     assert set(first.values()) <= set(range(5))
+
+
+def test_planned_requests_one_page_and_one_profile_each(spark, sf001):
+    plan = api_reports.plan_fetch_requests(spark, sf001)
+    rows = fetchlog.planned_requests(plan, 7, "2026-01-01 00:00:00",
+                                     first_request_id=10**9).collect()
+    accounts = {r.account_id for r in plan.collect()}
+    assert len(rows) == 2 * len(accounts) == len({r.request_id for r in rows})
+    by_endpoint = Counter(r.endpoint for r in rows)
+    assert by_endpoint == {"activities": len(accounts), "athlete": len(accounts)}
+    assert all(r.page == 1 for r in rows if r.endpoint == "activities")
+    assert all(r.request_id >= 10**9 and r.run_id == 7 for r in rows)
