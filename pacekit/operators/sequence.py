@@ -62,7 +62,8 @@ def _compare(key: str, values: list[str], previous: list[str], carried: dict,
             has_prev = pc.fill_null(pc.equal(batch.column(key), cols[key]), False)
             out = [batch.column(n) for n in batch.schema.names] + [has_prev]
             for name in values:
-                out.append(pc.invert(_same(batch.column(name), cols[name])))
+                same = pc.and_(has_prev, _same(batch.column(name), cols[name]))
+                out.append(pc.invert(same))
             for name in previous:
                 out.append(pc.if_else(has_prev, cols[name], pa.nulls(batch.num_rows,
                                                                     cols[name].type)))
@@ -77,7 +78,8 @@ def changes_from_previous(df: DataFrame, key: str, order: list[str], values: lis
     """Every row plus ``_has_prev`` and one ``_chg_<value>`` flag per value column.
 
     ``_has_prev`` is false for the first row of a key (in ``order``); a flag is
-    true when the value differs from the previous row's (NULL equals NULL).
+    true when the value differs from the previous row's (NULL equals NULL), and
+    for the first row of a key.
     Columns named in ``previous`` are also returned as ``_prev_<column>``, the
     previous row's value (NULL for the first row of a key).
     """

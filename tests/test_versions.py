@@ -110,3 +110,31 @@ def test_profile_history_merge(spark):
     assert merged == [("Ada K", "2024-03-01 00:00:00", "2024-04-01 00:00:00"),
                       ("Ada L", "2024-01-01 00:00:00", "2024-03-01 00:00:00"),
                       ("Ada L", "2024-04-01 00:00:00", "None")]
+
+
+def test_previous_row_comparison_splits_a_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    from pacekit.operators.sequence import changes_from_previous
+    # Made-up rows: key 1 holds most of them, values change every 7th row.
+    rows = [(1, i, f"v{i // 7}") for i in range(3000)] + \
+        [(k, i, f"w{i % 2}") for k in range(2, 40) for i in range(20)]
+    df = spark.createDataFrame(rows, "k bigint, t bigint, v string")
+    out = changes_from_previous(df, "k", ["t"], ["v"], previous=["t"], partitions=8)
+    spread = (out.filter("k = 1").select(F.spark_partition_id().alias("p"))
+              .distinct().count())
+    assert spread > 1
+    got = {(r.k, r.t): (r._has_prev, r._chg_v, r._prev_t) for r in out.collect()}
+    expected = {}
+    by = defaultdict(list)
+    for k, t, v in rows:
+        by[k].append((t, v))
+    for k, items in by.items():
+        items.sort()
+        for i, (t, v) in enumerate(items):
+            if i == 0:
+                expected[(k, t)] = (False, True, None)
+            else:
+                pt, pv = items[i - 1]
+                expected[(k, t)] = (True, v != pv, pt)
+    assert got == expected
