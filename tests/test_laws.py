@@ -300,3 +300,11 @@ def test_planned_requests_one_page_and_one_profile_each(spark, sf001):
     assert by_endpoint == {"activities": len(accounts), "athlete": len(accounts)}
     assert all(r.page == 1 for r in rows if r.endpoint == "activities")
     assert all(r.request_id >= 10**9 and r.run_id == 7 for r in rows)
+
+
+def test_components_of_a_long_chain(spark):
+    edges = [(i, i + 1) for i in range(1, 200)] + [(1000, 1001), (1002, 1000)]
+    df = spark.createDataFrame(edges, "src bigint, dst bigint")
+    got = {r.node: r.component for r in graph.connected_components(spark, df).collect()}
+    expected = {i: 1 for i in range(1, 201)} | {1000: 1000, 1001: 1000, 1002: 1000}
+    assert got == expected
