@@ -74,3 +74,22 @@ def orphan_activities(spark: SparkSession, tables: str) -> DataFrame:
     return (orphans.join(known.withColumn("known_account", F.lit(True)), "athlete_id", "left")
             .select("athlete_id", "activities",
                     F.coalesce("known_account", F.lit(False)).alias("known_account")))
+
+
+def problem_counts_by_run(spark: SparkSession, tables: str) -> DataFrame:
+    """Quarantined records per fetch run, endpoint and problem code.
+
+    A rise of one code in a run (say 'type:distance') points at a change in the
+    API before it spreads through the published tables.
+    """
+    resp = responses(spark, tables)
+    rows = extract.distinct_records(extract.checked_records(resp))
+    acts = (rows.filter(F.size("problems") > 0)
+            .select("run_id", F.lit("activities").alias("endpoint"),
+                    F.explode("problems").alias("problem")))
+    profiles = (extract.athlete_profiles(resp).filter(F.size("problems") > 0)
+                .select("run_id", F.lit("athlete").alias("endpoint"),
+                        F.explode("problems").alias("problem")))
+    return (acts.unionByName(profiles)
+            .groupBy("run_id", "endpoint", "problem")
+            .agg(F.count(F.lit(1)).alias("records")))

@@ -308,3 +308,15 @@ def test_components_of_a_long_chain(spark):
     got = {r.node: r.component for r in graph.connected_components(spark, df).collect()}
     expected = {i: 1 for i in range(1, 201)} | {1000: 1000, 1001: 1000, 1002: 1000}
     assert got == expected
+
+
+def test_problem_counts_add_up_to_the_quarantine(spark, sf001):
+    from pacekit.plans import parsing
+    counts = parsing.problem_counts_by_run(spark, sf001).collect()
+    quarantine = parsing.required_field_check(spark, sf001).collect()
+    assert sum(r.records for r in counts) == len(quarantine)
+    by_problem = Counter(r.problem for r in quarantine)
+    summed = Counter()
+    for r in counts:
+        summed[r.problem] += r.records
+    assert summed == by_problem
