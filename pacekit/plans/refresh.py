@@ -81,7 +81,7 @@ def _publish(spark, folder, records, profiles, errors, on_invalid, allow_partial
     side = "" if account_id is None else f"_{account_id}"
     # Side tables keep their Spark types; only the published tables are typed by inference.
     versioned.replace_version(errors, Target.under(folder, f"response_errors{side}").root,
-                              allow_empty=True)
+                              expected_rows=failed, allow_empty=True)
     versioned.replace_version(act_quarantine.unionByName(ath_quarantine),
                               Target.under(folder, f"quarantine{side}").root, allow_empty=True)
 

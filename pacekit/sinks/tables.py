@@ -69,7 +69,12 @@ def load_typed(df: DataFrame, target: Target, allow_empty: bool = False,
                                     allow_empty=allow_empty, column_types=load_types,
                                     slice_key=slice_key)
     log.info("%s: loaded %d rows", target.name, rows)
-    _register(spark, target)
+    if slice_key is None:
+        # A whole-table version has just become current: readers see exactly it.
+        view = out.drop(target.slice_column) if target.slice_column else out
+        view.createOrReplaceTempView(target.name)
+    else:
+        _register(spark, target)
     return out, rows
 
 
