@@ -50,9 +50,27 @@ def store_vs_api_diff(spark: SparkSession, tables: str) -> DataFrame:
     return versions.store_vs_api_diff(latest, read_table(spark, tables, "activity_store"))
 
 
+def maintain_profile_history(spark: SparkSession, root: str,
+                             new_profiles: DataFrame) -> DataFrame:
+    """Merge newly fetched profiles into the history table at ``root`` and publish it.
+
+    The previous version of a changed name is closed at the new name's first
+    fetch; the merged history becomes the table's next version.
+    """
+    try:
+        current = versioned.read_current(spark, root)
+    except versioned.LoadError:
+        merged = versions.profile_history(new_profiles)
+    else:
+        merged = versions.merge_profile_history(current, new_profiles)
+    return versioned.replace_version(merged, root, allow_empty=True)
+
+
 def athlete_profile_history(spark: SparkSession, tables: str) -> DataFrame:
-    """Name versions of every athlete as validity intervals."""
-    return versions.profile_history(extract.flatten_athletes(_responses(spark, tables)))
+    """Name versions of every athlete as validity intervals, kept as a merged table."""
+    profiles = extract.flatten_athletes(_responses(spark, tables))
+    root = Target.under(new_work_dir(spark, "history"), "athlete_profile_history").root
+    return maintain_profile_history(spark, root, profiles)
 
 
 def incremental_activity_upsert(spark: SparkSession, tables: str) -> DataFrame:

@@ -138,3 +138,21 @@ def test_previous_row_comparison_splits_a_hot_key(spark):
                 pt, pv = items[i - 1]
                 expected[(k, t)] = (True, v != pv, pt)
     assert got == expected
+
+
+def test_history_table_merges_in_two_steps(spark, flats):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from pacekit.plans.api_reports import maintain_profile_history
+    profiles = flats["sf0.01"][1]
+    cut = profiles.agg(F.expr("percentile_approx(unix_micros(cast(fetched_at as timestamp)), 0.5)")
+                       .alias("m")).first().m
+    micros = F.unix_micros(F.col("fetched_at").cast("timestamp"))
+    early, late = profiles.filter(micros <= cut), profiles.filter(micros > cut)
+    root = tempfile.mkdtemp(prefix="pacekit-history-")
+    maintain_profile_history(spark, root, early)
+    merged = maintain_profile_history(spark, root, late)
+    whole = versions.profile_history(profiles)
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, whole.collect()))
