@@ -20,6 +20,7 @@ def one_column(spark, dtype, values):
     return spark.createDataFrame([(v,) for v in values], schema)
 
 
+# Boundary values for each inference rule; names and texts are made up for the test.
 @pytest.mark.parametrize("dtype,values,sql_type,load_type", [
     (T.LongType(), [None, None], "VARCHAR(255)", "VARCHAR(255)"),
     (T.DoubleType(), [float("nan"), None], "VARCHAR(255)", "VARCHAR(255)"),
