@@ -201,3 +201,17 @@ def test_jdbc_statements_and_column_types():
         "ALTER TABLE sb.activities_staging_1 RENAME TO activities"]
     with pytest.raises(ValueError):
         jdbc.swap_statements("x; drop", "y")
+
+
+def test_sql_source_with_parameters_and_row_helper(spark, sf001):
+    from pacekit.sources.sql import columns_and_rows, run_sql
+    from pacekit.sources.tables import read_table
+    store = read_table(spark, sf001, "activity_store")
+    df = run_sql(spark, "SELECT activity_type, count(*) AS n FROM activity_store "
+                        "WHERE activity_distance > :d GROUP BY activity_type",
+                 {"activity_store": store}, args={"d": 1000.0})
+    cols, rows = columns_and_rows(df)
+    assert cols == ["activity_type", "n"]
+    expected = (store.filter("activity_distance > 1000").groupBy("activity_type").count()
+                .collect())
+    assert sorted(rows, key=repr) == sorted((tuple(r) for r in expected), key=repr)
