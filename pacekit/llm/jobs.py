@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pacekit.llm import (
     benchmark_matches, language_codes, line_frequency, main_text, merge_automaton, packing,
-    perspectives,
+    perspectives, shingle_join,
 )
 from pacekit.sources.tables import table_path
 
@@ -82,3 +82,8 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     extract = main_text.extractor(main_text.learn_page_weights(pages))
     return (pages.select("page_id", "url", extract(F.col("html")).alias("text"))
             .withColumn("n_chars", F.length("text").cast("bigint")))
+
+
+def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return shingle_join.near_duplicates(_read(spark, tables, "documents"))

@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 2_000_000
+BLOCK_ROWS = 4096
 
 _BASE = 0x9E3779B97F4A7C13          # odd, and 3 modulo 4, so powers stay invertible
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
@@ -146,14 +147,14 @@ def find_words(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> Wo
 
 def blocks(batch: pa.RecordBatch, column: str,
            block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch whose texts hold about `block_bytes` each, one row at least."""
+    """Slices of a batch whose texts hold about `block_bytes` each; 1 to BLOCK_ROWS rows."""
     if batch.num_rows == 0:
         return
     _, offsets = text_bytes(batch.column(column))
     at = 0
     while at < batch.num_rows:
         to = int(np.searchsorted(offsets, offsets[at] + block_bytes, "right")) - 1
-        to = min(max(to, at + 1), batch.num_rows)
+        to = min(max(to, at + 1), at + BLOCK_ROWS, batch.num_rows)
         yield batch.slice(at, to - at)
         at = to
 
