@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacekit.llm import (
-    benchmark_matches, language_codes, line_frequency, main_text, merge_automaton, packing,
-    perspectives, shingle_join,
+    benchmark_matches, context_mixing, language_codes, line_frequency, main_text,
+    merge_automaton, packing, perspectives, shingle_join,
 )
 from pacekit.sources.tables import table_path
 
@@ -87,3 +87,10 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return shingle_join.near_duplicates(_read(spark, tables, "documents"))
+
+
+def document_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """The language model's score of every document, learned from four of five folds."""
+    documents = _read(spark, tables, "documents")
+    scored = context_mixing.score_texts(documents, training=id_fold() != 1)
+    return scored.withColumn("held_out", id_fold() == 1)
