@@ -7,10 +7,9 @@ the longest context that is known, and the bit's place in its byte. The weights
 learn online, one small batch after another, and an adaptive map then corrects the
 mixed probability by how often such predictions came true.
 
-A word that was seen whole is also predicted by its own count. The share given to
-those counts is the chance, by the number of words seen once, that the next word is
-a known one. All counts cover all training texts. Only the mixing weights are fitted
-on a bounded sample.
+Whole words are also predicted by their own counts, and by how often the text itself
+has had them so far, which adapts to its language and to repetition. All counts cover
+all training texts. Only the mixing weights are fitted on a bounded sample.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacekit.llm.textarrays import (
-    SPACE_SEPARATED, HashIndex, mix, running_hash, span_hashes, text_bytes, word_blocks,
+    SPACE_SEPARATED, HashIndex, Words, mix, running_hash, span_hashes, word_blocks,
 )
 
 ORDERS = 6                 # contexts of 0 to 5 bytes
@@ -33,7 +32,16 @@ SAMPLE = 300_000           # bytes that the mixing weights are fitted on
 SHARED_WORDS = 2**17       # most frequent words, looked up without a join
 HELD_WORDS = 500_000       # distinct words that a task gathers before it passes them on
 
+#: Part of a word's probability that comes from its count in the corpus.
+BY_COUNT = 0.6
+#: The same for its count so far in the text, which rises to BY_TEXT: half of it after SLOW words.
+BY_TEXT = 0.2
+SLOW = 20
+
 WORD_END, TEXT_END = 0x20, 0x0A
+#: Added to both counts of a slot, and the step of the online learning.
+PRIOR = 0.05
+RATE = 0.002
 _LIMIT = 12.0
 
 
@@ -97,7 +105,7 @@ class MixingModel:
                 gate = _gate(totals, bit)
                 mixed = np.einsum("ij,ij->i", inputs, weights[gate])
                 error = value - _squash(mixed)
-                np.add.at(weights, gate, 0.002 * error[:, None] * inputs)
+                np.add.at(weights, gate, RATE * error[:, None] * inputs)
                 step = np.clip(np.rint((mixed + 8) * 2), 0, 32).astype(int)
                 np.add.at(right, (gate, step), value)
                 np.add.at(seen, (gate, step), 1)
@@ -105,11 +113,11 @@ class MixingModel:
         return model
 
     def _inputs(self, slots: np.ndarray, forget: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        zeros, ones = self.zeros[slots], self.ones[slots]
+        zeros, ones = (x[slots].astype(float) for x in (self.zeros, self.ones))
         if forget is not None:
             zeros = np.maximum(zeros - (forget == 0)[:, None], 0)
             ones = np.maximum(ones - (forget == 1)[:, None], 0)
-        return _stretch((ones + 0.05) / (zeros + ones + 0.1)), zeros + ones
+        return np.log((ones + PRIOR) / (zeros + PRIOR)), zeros + ones
 
     def log2(self, grams: np.ndarray) -> np.ndarray:
         """Log2 probability of each gram's last byte after its context."""
@@ -127,16 +135,35 @@ class MixingModel:
         return result
 
 
+def _log10(model_log2: np.ndarray, frequency: np.ndarray) -> np.ndarray:
+    """Log10 probability of words by the mixed bits and by their frequency in the corpus."""
+    model = model_log2 * np.log10(2) + np.log10(1 - BY_COUNT)
+    known = frequency > 0
+    return np.where(known, np.log10(10.0**model + BY_COUNT * frequency + ~known), model)
+
+
+def _from_text(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """(share, part): how far the text's own counts are used at each word, and what they give it."""
+    owner = words.text
+    place = np.arange(len(owner)) - words.first[owner]
+    keys = owner.astype(np.uint64) << np.uint64(51) | words.hashes() >> np.uint64(13)
+    order = np.argsort(keys, kind="stable")
+    new = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0)) if len(keys) else order
+    before = np.empty(len(keys), dtype=np.int64)
+    before[order] = np.arange(len(keys)) - np.repeat(new, np.diff(np.append(new, len(keys))))
+    return BY_TEXT * place / (place + SLOW), BY_TEXT * before / (place + SLOW)
+
+
 def _joined(words: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all words, each followed by `end`, and their offsets."""
-    data, offsets = text_bytes_of(words)
+    data, offsets = _word_bytes(words)
     starts = offsets + np.arange(len(offsets))
     joined = np.full(len(data) + len(words), end, dtype=np.uint8)
     joined[np.arange(len(data)) + np.repeat(np.arange(len(words)), np.diff(offsets))] = data
     return joined, starts
 
 
-def text_bytes_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _word_bytes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(bytes, offsets) of a binary column without nulls."""
     _, offsets, data = words.cast(pa.large_binary()).buffers()
     offsets = np.frombuffer(offsets, np.int64)[words.offset:words.offset + len(words) + 1]
@@ -239,17 +266,12 @@ def score_texts(documents: DataFrame, *, training: Column, id_column: str = "doc
     training = F.coalesce(training, F.lit(False))
     words = count_words(documents, F.col(text), training).checkpoint()
     texts = documents.filter(training).count()
-    total, distinct, once = words.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1)).first()
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     total, distinct = total + texts, distinct + (texts > 0)
-    seen = 1 - (once + 1) / (total + 2) if total else 0.0
     model = learn_mixing(count_grams(words, texts).checkpoint())
     shared_model = spark.sparkContext.broadcast(model)
     floor = np.log10(total + 0.5 * (distinct + 1))
 
-    def combined(log2: np.ndarray, n: np.ndarray) -> np.ndarray:
-        return np.log10((1 - seen) * np.exp2(log2) + seen * n / max(total, 1))
-
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = _joined(batch.column("word"), WORD_END)
@@ -259,7 +281,7 @@ def score_texts(documents: DataFrame, *, training: Column, id_column: str = "doc
             hashes = span_hashes(running_hash(data), offsets[:-1], offsets[1:] - 1)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hashes.view(np.int64)), pa.array(n), pa.array(np.log10(n + 0.5) - floor),
-                 pa.array(combined(np.asarray(log2), n))], ["word", "n", "base", "score"])
+                 pa.array(_log10(np.asarray(log2, dtype=float), n / max(total, 1)))], ["word", "n", "base", "score"])
 
     scored = words.mapInArrow(score, "word bigint, n bigint, base double, score double").checkpoint()
     frequent = scored.orderBy(F.desc("n"), "word").limit(SHARED_WORDS).toArrow()
@@ -267,8 +289,8 @@ def score_texts(documents: DataFrame, *, training: Column, id_column: str = "doc
         [(frequent["n"].to_numpy() > 0).astype(float), frequent["base"].to_numpy(),
          frequent["score"].to_numpy()])
     shared_words = spark.sparkContext.broadcast(common)
-    end = model.log2(np.array([TEXT_END], np.uint64)), np.array([texts])
-    end_values = [float(texts > 0), float(np.log10(texts + 0.5) - floor), float(combined(*end)[0])]
+    end = _log10(model.log2(np.array([TEXT_END], np.uint64)), np.array([texts / max(total, 1)]))
+    end_values = [float(texts > 0), float(np.log10(texts + 0.5) - floor), float(end[0])]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, values = shared_words.value
@@ -276,24 +298,34 @@ def score_texts(documents: DataFrame, *, training: Column, id_column: str = "doc
             hashes, owner, size = found.hashes(), found.text, rows.num_rows
             at = index.find(hashes)
             known = at >= 0
-            sums = [np.bincount(owner[known], v[at[known]], size) + e
-                    for v, e in zip(values, end_values, strict=True)]
+            share, part = _from_text(found)
+            terms = values[:, at[known]]
+            again = part[known]
+            terms[2] = np.where(again > 0, np.log10((1 - share[known]) * 10.0**terms[2] + again + (again == 0)),
+                                np.log10(1 - share[known]) + terms[2])
+            sums = [np.bincount(owner[known], t, size) + e for t, e in zip(terms, end_values, strict=True)]
+            sums[2] += np.log10(1 - BY_TEXT * found.counts / (found.counts + SLOW))
             rest = np.append(0, np.cumsum(np.bincount(owner[~known], minlength=size))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [rows.column("id"), pa.array(found.counts + 1), pa.array(np.diff(found.offsets)),
                  *[pa.array(s) for s in sums],
-                 pa.ListArray.from_arrays(rest, pa.array(hashes[~known].view(np.int64)))],
+                 pa.ListArray.from_arrays(rest, pa.StructArray.from_arrays(
+                     [pa.array(hashes[~known].view(np.int64)), pa.array(share[~known].astype(np.float32)),
+                      pa.array(part[~known].astype(np.float32))], ["word", "share", "part"]))],
                 ["id", "n_tokens", "bytes", "known", "base", "score", "rest"])
 
     kind = documents.schema[id_column].dataType.simpleString()
     sums = (documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
             .mapInArrow(add_up, f"id {kind}, n_tokens bigint, bytes bigint, known double, base double, "
-                                "score double, rest array<bigint>")
+                                "score double, "
+                                "rest array<struct<word: bigint, share: float, part: float>>")
             .withColumn("row", F.monotonically_increasing_id()).checkpoint())
     # Words that are not among the most frequent are few per text; they meet their scores in a join.
-    rest = (sums.select("row", F.explode("rest").alias("word")).join(scored, "word").groupBy("row")
+    adapted = F.when(F.col("part") > 0, F.log10(F.col("part") + (1 - F.col("share")) * F.pow(F.lit(10.0), "score"))
+                     ).otherwise(F.col("score") + F.log10(1 - F.col("share")))
+    rest = (sums.select("row", F.inline("rest")).join(scored, "word").groupBy("row")
             .agg(F.count_if(F.col("n") > 0).alias("more_known"), F.sum("base").alias("more_base"),
-                 F.sum("score").alias("more_score")))
+                 F.sum(adapted).alias("more_score")))
     whole = {c: F.col(c) + F.coalesce(f"more_{c}", F.lit(0)) for c in ("known", "base", "score")}
     return (sums.drop("rest").join(rest, "row", "left").select(
         F.col("id").alias(id_column), "n_tokens", whole["known"].cast("bigint").alias("n_known"),

@@ -65,7 +65,8 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text decoded from them."""
     encode, decode = merge_automaton.codec(spark, merge_automaton.tokenizer_file(TOKENIZER))
-    encoded = _read(spark, tables, "documents").select("doc_id", encode(F.col("text")).alias("ids"))
+    documents = _read(spark, tables, "documents")
+    encoded = documents.select("doc_id", encode(F.col("text")).alias("ids"))
     return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                           _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
                           _sha256(decode(F.col("ids"))).alias("decoded_sha256"))
