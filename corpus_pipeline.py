@@ -18,7 +18,7 @@ from pacekit.sources.tables import table_path
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop lines that many texts of a source share, and documents that fail the quality rules."""
-    return line_frequency.clean_documents(docs)
+    return line_frequency.clean_documents(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def language_id(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -132,15 +132,18 @@ def clean_documents(documents: DataFrame, *, text: str = "text", host: str = "so
 
     The columns stay the same; only the text changes.
     """
-    lost = frequent_lines(documents, text=text, host=host).select(
-        F.col("host").alias("_host"), F.col("text_key").alias("_key"),
-        F.col("removed").alias("_removed"), F.col("depleted").alias("_depleted"))
-    measured = measure(documents.withColumn("_text", F.col(text)), *documents.columns, "_text", text=text)
-    passed = measured.filter(~fails_base_rules()).select(*documents.columns)
-    joined = passed.join(lost, (F.coalesce(F.col(host), F.lit("")) == F.col("_host"))
-                         & (_text_key(F.col(text)) == F.col("_key")), "left")
+    keyed = documents.select(F.col(text).alias("text"), F.coalesce(F.col(host), F.lit("")).alias("host"),
+                             _text_key(F.col(text)).alias("text_key"))
+    # Written down before anything filters by it: a filter moved below the measures repeats them.
+    measured = (measure(keyed, "host", "text_key").select("host", "text_key", fails_base_rules().alias("failed"))
+                .distinct().checkpoint())
+    verdicts = (measured.join(frequent_lines(documents, text=text, host=host), ["host", "text_key"], "left")
+                .filter(~F.col("failed") & ~F.coalesce(F.col("depleted"), F.lit(False)))
+                .select(F.col("host").alias("_host"), F.col("text_key").alias("_key"),
+                        F.col("removed").alias("_removed")))
+    kept = documents.join(verdicts, (F.coalesce(F.col(host), F.lit("")) == F.col("_host"))
+                          & (_text_key(F.col(text)) == F.col("_key")))
     rest = F.array_join(F.filter(F.split(F.col(text), "\n"), lambda line: ~F.array_contains(
         "_removed", F.xxhash64(normal_form(line)))), "\n")
-    return (joined.filter(~F.coalesce(F.col("_depleted"), F.lit(False)))
-            .withColumn(text, F.when(F.col("_removed").isNull(), F.col(text)).otherwise(rest))
+    return (kept.withColumn(text, F.when(F.col("_removed").isNull(), F.col(text)).otherwise(rest))
             .select(*documents.columns))
