@@ -80,7 +80,7 @@ class LanguageCode:
         weights = np.empty((SLOTS, code.shape[1]), dtype=np.float32)
         trust = np.ones(code.shape[1])
         for bit, side in enumerate(code.T):
-            if (side == side[0]).all():
+            if (side == side[:1]).all():
                 weights[:, bit] = 0
                 continue
             weights[:, bit] = np.log(share[side > 0].mean(axis=0) / share[side < 0].mean(axis=0))
