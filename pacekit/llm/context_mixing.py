@@ -247,6 +247,7 @@ def learn_mixing(grams: DataFrame) -> MixingModel:
     rows = (grams.filter(F.pmod(F.xxhash64("gram"), F.lit(2**30)) * F.lit(size) < SAMPLE * 2.0**30)
             .orderBy("gram").toArrow())
     own, n = rows["gram"].to_numpy().view(np.uint64), rows["n"].to_numpy().astype(float)
+    own = own[:0] if n.sum() == 0 else own
     if len(own):
         own = np.random.default_rng(11).choice(own, SAMPLE, p=n / n.sum())
     return MixingModel.learn(counts[0], counts[1], own)
