@@ -36,13 +36,14 @@ def _col(c) -> Column:
 
 
 def looks_like(text, opener: str, closer: str) -> Column:
-    """The text, without surrounding whitespace, starts and ends with the brackets.
+    """The text is one JSON value between these brackets, with nothing but white space around it.
 
-    Spark's JSON reader stops after the first complete value, so this guards
-    against trailing text after an otherwise valid array or object.
+    Spark's JSON reader stops after the first complete value. Put in front of
+    another element, a text with more after its value no longer makes two elements.
     """
-    t = F.trim(_col(text))
-    return t.startswith(opener) & t.endswith(closer)
+    t = F.btrim(_col(text), F.lit(" \t\r\n"))
+    alone = F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]"))) == 2
+    return t.startswith(opener) & t.endswith(closer) & F.coalesce(alone, F.lit(False))
 
 
 def array_elements(text) -> Column:
@@ -51,11 +52,16 @@ def array_elements(text) -> Column:
     Elements keep their value and number kind (``5`` stays ``5``, ``5.0`` stays
     ``5.0``, explicit nulls and key order survive) but are re-serialised, so
     whitespace, escapes and exponent notation may differ from the source. A JSON
-    null element becomes NULL and a string element loses its quotes.
+    null element becomes NULL. A string element loses its quotes, unless it would
+    then read as an object.
     """
     text = _col(text)
     parsed = F.from_json(text, T.ArrayType(T.StringType()), STRICT_JSON)
-    return F.when(looks_like(text, "[", "]"), parsed)
+    values = F.from_json(text, T.ArrayType(T.VariantType()), STRICT_JSON)
+    quoted = F.zip_with(parsed, values, lambda t, v: F.when(
+        F.schema_of_variant(v) == "STRING", F.concat(F.lit('"'), t, F.lit('"'))).otherwise(t))
+    hidden_object = text.rlike(r'[\[,]\s*"\s*\{')
+    return F.when(looks_like(text, "[", "]"), F.when(hidden_object, quoted).otherwise(parsed))
 
 
 def object_keys(text) -> Column:
@@ -128,15 +134,6 @@ def strict_options_sql() -> str:
     return "map(" + ", ".join(f"'{k}', '{v}'" for k, v in STRICT_JSON.items()) + ")"
 
 
-def is_number_type(t: Column) -> Column:
-    return t.isin("integer", "number")
-
-
-def variant_array_size(v) -> Column:
-    """Number of elements of an array variant, NULL for anything else."""
-    return F.size(F.try_variant_get(_col(v), "$", "array<variant>"))
-
-
 def _exact_split_one(text):
     if text is None:
         return None

@@ -327,7 +327,7 @@ def athlete_profiles(responses: DataFrame) -> DataFrame:
     v = {k: F.col("_f")[k] for k in keys}
     t = {k: json_type(v[k]) for k in keys}
     checks = [F.when(v[k].isNull(), F.lit(f"missing:{k}")) for k in PROFILE_KEYS]
-    checks.append(F.when(~t["id"].isin("integer", "null"), F.lit("type:id")))
+    checks.append(F.when(t["id"] != "integer", F.lit("type:id")))
     for k in ("firstname", "lastname"):
         checks.append(F.when(t[k] == "null", F.lit(f"null:{k}")))
         checks.append(F.when(~t[k].isin("string", "null"), F.lit(f"type:{k}")))

@@ -8,5 +8,5 @@ SELECT json_extract(body, '$.id')::BIGINT AS athlete_id,
          AS athlete_full_name,
        response_id, account_id, fetched_at
 FROM p
-WHERE json_type(body, '$.id') IN ('UBIGINT', 'BIGINT', 'NULL')
+WHERE json_type(body, '$.id') IN ('UBIGINT', 'BIGINT')
   AND json_type(body, '$.firstname') = 'VARCHAR' AND json_type(body, '$.lastname') = 'VARCHAR'

@@ -234,3 +234,14 @@ def test_page_scan_rebuilds_every_stored_body(spark, sf001):
         texts = [t for _, t in sorted(recs)]
         assert "[" + ",".join(texts) + "]" == bodies[rid]
         assert [json.loads(t) for t in texts] == json.loads(bodies[rid])
+
+
+def test_page_bodies_are_read_strictly(spark):
+    """Made-up bodies: white space around the value, text after it, objects inside strings."""
+    from pacekit.functions.json import array_elements, is_json_object
+    bodies = {'\n [{"id":1}] \r\n': ['{"id":1}'], '[1] [2]': None, '[1]]': None, '[1],[2]': None,
+              '["{\\"id\\":1}"]': ['"{"id":1}"'], '["a"]': ["a"], "[]": [], '{"a":1}': None}
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string").select(
+        "body", array_elements("body").alias("e"), is_json_object("body").alias("o")).collect()
+    assert {r.body: r.e for r in rows} == bodies
+    assert [r.body for r in rows if r.o] == ['{"a":1}']
