@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,16 +31,25 @@ def _same(cur: pa.Array, prev: pa.Array) -> pa.Array:
     return pc.or_(both_null, eq)
 
 
-def _tails(key: str, columns: list[str]):
-    def run(batches):
-        last = None
-        for batch in batches:
-            if batch.num_rows:
-                last = batch.slice(batch.num_rows - 1, 1)
-        if last is not None:
-            pid = TaskContext.get().partitionId()
-            yield last.append_column("_pid", pa.array([pid], pa.int32()))
-    return run
+def _ranges(batches):
+    """(range number, rows) in order; a task may read several ranges one after another."""
+    for batch in batches:
+        numbers = batch.column("_pid").to_numpy()
+        start = 0
+        while start < batch.num_rows:
+            end = start + int((numbers[start:] == numbers[start]).argmin() or batch.num_rows - start)
+            yield int(numbers[start]), batch.slice(start, end - start)
+            start = end
+
+
+def _tails(batches):
+    last = None
+    for pid, rows in _ranges(batches):
+        if last is not None and pid != last[0]:
+            yield last[1]
+        last = pid, rows.slice(rows.num_rows - 1, 1)
+    if last is not None:
+        yield last[1]
 
 
 def _compare(key: str, values: list[str], previous: list[str], carried: dict,
@@ -49,11 +57,11 @@ def _compare(key: str, values: list[str], previous: list[str], carried: dict,
     tracked = list(dict.fromkeys([key] + values + previous))
 
     def run(batches):
-        pid = TaskContext.get().partitionId()
-        carry = carried.get(pid)
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
+        current = carry = None
+        for pid, batch in _ranges(batches):
+            if pid != current:
+                current, carry = pid, carried.get(pid)
+            batch = batch.drop_columns(["_pid"])
             cols = {}
             for name in tracked:
                 arr = batch.column(name)
@@ -92,18 +100,18 @@ def changes_from_previous(df: DataFrame, key: str, order: list[str], values: lis
     ranged = (df.select(*cols)
               .repartitionByRange(n, key, *order)
               .sortWithinPartitions(key, *order)
+              .withColumn("_pid", F.spark_partition_id())
               .checkpoint())
     tail_schema = T.StructType(
         [ranged.schema[c] for c in tracked] + [T.StructField("_pid", T.IntegerType())])
-    tails = ranged.select(*tracked).mapInArrow(_tails(key, tracked), tail_schema)
+    tails = ranged.select(*tracked, "_pid").mapInArrow(_tails, tail_schema)
     last_rows = {r["_pid"]: r for r in tails.collect()}
     carried, prev = {}, None
-    for pid in range(ranged.rdd.getNumPartitions()):
+    for pid in sorted(last_rows):
         if prev is not None:
             carried[pid] = prev
-        if pid in last_rows:
-            prev = {c: last_rows[pid][c] for c in tracked}
-    out_fields = list(ranged.schema.fields) + [T.StructField("_has_prev", T.BooleanType())] + [
+        prev = {c: last_rows[pid][c] for c in tracked}
+    out_fields = [f for f in ranged.schema.fields if f.name != "_pid"] + [T.StructField("_has_prev", T.BooleanType())] + [
         T.StructField(f"_chg_{v}", T.BooleanType()) for v in values] + [
         T.StructField(f"_prev_{c}", ranged.schema[c].dataType) for c in previous]
     out_schema = T.StructType(out_fields)

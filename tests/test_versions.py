@@ -1,6 +1,7 @@
 """Version queries against brute-force Python over the flat rows they start from."""
 
 import math
+import os
 from collections import defaultdict
 
 import pytest
@@ -19,10 +20,10 @@ def _same(a, b):
 
 @pytest.fixture(scope="module")
 def flats(spark):
-    from conftest import data_root
+    root = os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
     out = {}
     for name in FOLDERS:
-        folder = f"{data_root()}/{name}"
+        folder = f"{root}/{name}"
         resp = read_table(spark, folder, "api_responses")
         out[name] = (extract.flatten_activities(resp), extract.flatten_athletes(resp))
     return out
@@ -156,3 +157,12 @@ def test_history_table_merges_in_two_steps(spark, flats):
     merged = maintain_profile_history(spark, root, late)
     whole = versions.profile_history(profiles)
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_change_flags_do_not_depend_on_how_tasks_read_the_rows(spark):
+    from pacekit.operators.sequence import changes_from_previous
+    df = spark.createDataFrame([(i % 3, i, i // 30) for i in range(300)], "k int, t int, v int")
+    flagged = changes_from_previous(df, "k", ["t"], ["v"], partitions=7)
+    for form in (flagged, flagged.coalesce(1), flagged.union(flagged.limit(0))):
+        assert form.filter("not _has_prev").count() == 3
+        assert form.filter("_chg_v").count() == 30
