@@ -64,8 +64,10 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _canonical(smaller.unionByName(own))
 
 
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Equal for equal sets of distinct edges; one row, however many edges."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst")),
+                           F.bit_xor(F.xxhash64("dst", "src"))).first())
 
 
 def connected_components(spark: SparkSession, edges: DataFrame,
@@ -76,12 +78,14 @@ def connected_components(spark: SparkSession, edges: DataFrame,
     """
     work_root(spark)  # makes sure a checkpoint folder exists
     e = _canonical(edges).checkpoint()
+    before = _fingerprint(e)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint()
-        if _same_edges(nxt, e):
-            e = nxt
-            break
+        after = _fingerprint(nxt)
         e = nxt
+        if after == before:
+            break
+        before = after
     else:
         raise RuntimeError("connected components did not converge")
     # Converged edges form stars (node, smallest node of its component).
