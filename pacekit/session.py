@@ -57,6 +57,8 @@ def work_root(spark: SparkSession) -> str:
         if configured.startswith("file:"):
             configured = configured[len("file:"):]
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="pacekit-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)

@@ -60,13 +60,10 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy work, when the scan is too coarse.
+    """Spread rows over as many tasks as ``pacekit.parse.tasks`` says, before CPU-heavy work.
 
-    A large table already arrives in many splits and is left alone; a small
-    one (fewer splits than cores, e.g. one Parquet row group) is shuffled
-    round-robin so that parsing uses every core.
+    By default the scan's own splits are used, as fits a large table. The setting
+    helps where a table has fewer row groups than the session has cores.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    tasks = df.sparkSession.conf.get("pacekit.parse.tasks", None)
+    return df.repartition(int(tasks)) if tasks else df
