@@ -68,7 +68,7 @@ def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     documents = _read(spark, tables, "documents")
     encoded = documents.select("doc_id", encode(F.col("text")).alias("ids"))
     return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-                          _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
+                          _sha256(merge_automaton.decimal_ids(F.col("ids"))).alias("ids_sha256"),
                           _sha256(decode(F.col("ids"))).alias("decoded_sha256"))
 
 

@@ -27,9 +27,11 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pacekit.llm.textarrays import HashIndex, blocks, mix, running_hash, span_hashes
 
@@ -207,9 +209,10 @@ class Tokenizer:
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special = special
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, special)) + ")")
-        self.labels = [""] * (max([*model["vocab"].values(), *special.values()]) + 1)
+        labels = [""] * (max([*model["vocab"].values(), *special.values()]) + 1)
         for token, i in [*model["vocab"].items(), *special.items()]:
-            self.labels[i] = token
+            labels[i] = token
+        self.labels = pa.array(labels, pa.string())
         self.tables = TransitionTables(self.automaton, self.symbols)
         self.special_ids = {"\n" + t: np.int32(i).tobytes() for t, i in special.items()}
         self.known = dict(self.special_ids)
@@ -269,8 +272,19 @@ class Tokenizer:
             self._learn(new)
         return [b"".join(map(self.known.__getitem__, p)) for p in parts]
 
-    def decode(self, ids: list[int]) -> str:
-        return " ".join(map(self.labels.__getitem__, ids))
+
+
+def print_labels(ids: pa.Array, labels: pa.Array) -> pa.Array:
+    """The labels of each list of ids, joined by single spaces; a null list prints nothing."""
+    printed = pa.ListArray.from_arrays(ids.offsets, labels.take(ids.values))
+    return pc.if_else(ids.is_valid(), pc.binary_join(printed, " "), "")
+
+
+@F.arrow_udf(T.StringType())
+def decimal_ids(ids: pa.Array) -> pa.Array:
+    """Ids in decimal, joined by single spaces."""
+    used = pc.max(ids.values).as_py() if len(ids.values) else 0
+    return print_labels(ids, pa.array(range((used or 0) + 1)).cast(pa.string()))
 
 
 _loaded: dict[str, Tokenizer] = {}
@@ -311,7 +325,6 @@ def codec(spark: SparkSession, path: str) -> tuple[Callable[[Column], Column],
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        of = tokenizer().decode
-        return pa.array((of(x.values.to_pylist() if x.is_valid else []) for x in ids), pa.string())
+        return print_labels(ids, tokenizer().labels)
 
     return encode, decode
