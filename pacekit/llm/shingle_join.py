@@ -15,7 +15,9 @@ every partner must have something in common with it:
 
 Candidates are verified exactly. In each index entry, members first meet only the
 entry's most typical document. Pairs that are then already connected need no
-further check, so a large group of near copies costs no quadratic work.
+further check, so a large group of near copies costs no quadratic work. Other pairs
+are verified only if short marks of their sets leave a link possible, so documents
+that merely share a passage seldom get that far.
 """
 
 from __future__ import annotations
@@ -39,6 +41,8 @@ FREQUENT = 20
 MAP_BITS = 2**27
 #: Tokens counted together, about.
 COUNTED = 2**20
+#: 64-bit numbers that hold the marks of a set.
+MARKS = 8
 
 _TOKEN_BITS = 52
 _OWN = np.uint64(_TOKEN_BITS)
@@ -247,12 +251,42 @@ def index_sets(sets: DataFrame) -> DataFrame:
     return sets.mapInArrow(index, "entry bigint, node bigint, size bigint, known bigint")
 
 
-def _can_link(a: str, b: str) -> Column:
-    """Whether two sets could reach the threshold if all that both share with others were equal."""
-    both = F.least(f"{a}.known", f"{b}.known")
+def set_marks(sets: DataFrame) -> DataFrame:
+    """(node, m0, m1, ...): for each of 64 * MARKS groups of tokens, whether the set has an odd number.
+
+    Where the marks of two sets differ, one of them has a token that the other lacks.
+    """
+    names = [f"m{i}" for i in range(MARKS)]
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = batch.column("tokens")
+            row = np.repeat(np.arange(len(tokens)), tokens.value_lengths().to_numpy())
+            group = mix(tokens.flatten().to_numpy().view(np.uint64) + np.uint64(7)) % np.uint64(64 * MARKS)
+            odd = np.bincount(row * 64 * MARKS + group.astype(np.int64), minlength=len(tokens) * 64 * MARKS) & 1
+            marks = np.packbits(odd.astype(bool)).view(np.int64).reshape(-1, MARKS)
+            yield pa.RecordBatch.from_arrays([batch.column("node"), *map(pa.array, marks.T.copy())],
+                                             ["node", *names])
+
+    return sets.select("node", "tokens").mapInArrow(
+        mark, ", ".join(f"{name} bigint" for name in ["node", *names]))
+
+
+def _can_link(a: str, b: str, *bounds: Column) -> Column:
+    """Whether two sets could reach the threshold if all that both share with others were equal.
+
+    `bounds` are further upper bounds of the number of tokens that they have in common.
+    """
+    both = F.least(f"{a}.known", f"{b}.known", *bounds)
     return 100 * both >= SIMILAR * (F.col(f"{a}.size") + F.col(f"{b}.size") - both)
 
 
+def _common_by_marks(a: str, b: str) -> Column:
+    """At most so many tokens are in both sets, by their marks."""
+    differ = sum((F.bit_count(F.col(f"{a}.m{i}").bitwiseXOR(F.col(f"{b}.m{i}"))) for i in range(MARKS)), F.lit(0))
+    return F.floor((F.col(f"{a}.known") + F.col(f"{b}.known") - differ) / 2)
+
+
 def verified_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (src, dst) whose sets reach the threshold."""
     own = sets.select(F.col("node").alias("src"), F.col("size").alias("n"), F.col("tokens").alias("a"))
@@ -285,9 +319,12 @@ def link_sets(sets: DataFrame) -> DataFrame:
     leading = found.select(F.col("node").alias("leader"), F.col("component").alias("main"))
     placed = (placed.join(leading, "leader", "left")
               .withColumn("main", F.coalesce("main", "leader")).checkpoint())
-    apart = placed.filter(F.col("component") != F.col("main")).alias("x")
-    crossing = apart.join(placed.alias("y"), (F.col("x.entry") == F.col("y.entry"))
-                          & (F.col("x.component") != F.col("y.component")) & _can_link("x", "y"))
+    apart = F.col("component") != F.col("main")
+    open_entries = placed.filter(apart).select("entry").distinct()
+    marked = placed.join(open_entries, "entry", "left_semi").join(set_marks(sets), "node").checkpoint()
+    crossing = marked.filter(apart).alias("x").join(
+        marked.alias("y"), (F.col("x.entry") == F.col("y.entry")) & (F.col("x.component") != F.col("y.component"))
+        & _can_link("x", "y", _common_by_marks("x", "y")))
     second = _pairs(F.col("x.node"), F.col("y.node"), crossing).join(first, ["src", "dst"], "left_anti")
     return connected_components(spark, links.unionByName(verified_links(second, sets)))
 
