@@ -150,12 +150,3 @@ def profile_history(flat_athletes: DataFrame) -> DataFrame:
                                    previous=["valid_from"])
     return closed.select("athlete_id", "athlete_full_name", "valid_from",
                          F.col("_prev_valid_from").alias("valid_to"))
-
-
-def merge_profile_history(history: DataFrame, new_profiles: DataFrame) -> DataFrame:
-    """Merge newly fetched profiles into a history table, closing superseded versions."""
-    known = history.select("athlete_id", "athlete_full_name",
-                           F.col("valid_from").alias("fetched_at"),
-                           F.lit(None).cast("bigint").alias("response_id"))
-    fresh = new_profiles.select("athlete_id", "athlete_full_name", "fetched_at", "response_id")
-    return profile_history(known.unionByName(fresh))

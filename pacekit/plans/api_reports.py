@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,18 +54,20 @@ def store_vs_api_diff(spark: SparkSession, tables: str) -> DataFrame:
 
 def maintain_profile_history(spark: SparkSession, root: str,
                              new_profiles: DataFrame) -> DataFrame:
-    """Merge newly fetched profiles into the history table at ``root`` and publish it.
+    """Add newly fetched profiles to the history table at ``root`` and publish it.
 
-    The previous version of a changed name is closed at the new name's first
-    fetch; the merged history becomes the table's next version.
+    Every observation is kept in a table of its own beside the history. A profile
+    that lands late thus splits the version it falls into, as if it had come in
+    time, and adding the same profiles again changes nothing.
     """
+    folder = os.path.join(root, "observations")
+    seen = new_profiles.select("athlete_id", "athlete_full_name", "fetched_at", "response_id")
     try:
-        current = versioned.read_current(spark, root)
-    except versioned.LoadError:
-        merged = versions.profile_history(new_profiles)
-    else:
-        merged = versions.merge_profile_history(current, new_profiles)
-    return versioned.replace_version(merged, root, allow_empty=True)
+        seen = versioned.read_current(spark, folder).unionByName(seen)
+    except versioned.NothingPublished:
+        pass
+    seen = versioned.replace_version(seen.distinct(), folder, allow_empty=True)
+    return versioned.replace_version(versions.profile_history(seen), root, allow_empty=True)
 
 
 def athlete_profile_history(spark: SparkSession, tables: str) -> DataFrame:
@@ -73,35 +77,38 @@ def athlete_profile_history(spark: SparkSession, tables: str) -> DataFrame:
     return maintain_profile_history(spark, root, profiles)
 
 
-def incremental_activity_upsert(spark: SparkSession, tables: str) -> DataFrame:
-    """Merge the newest fetched versions into the published table and publish it."""
-    store = read_table(spark, tables, "activity_store")
-    candidates = extract.flatten_activities(_responses(spark, tables))
-    merged = versions.upsert_activities(store, candidates)
-    target = Target.under(new_work_dir(spark, "upsert"), "activities")
+def upsert_published_activities(spark: SparkSession, responses: DataFrame,
+                                target: Target) -> DataFrame:
+    """Merge the newest fetched versions into a published table and replace it atomically."""
+    merged = versions.upsert_activities(sink_tables.read_table(spark, target),
+                                        extract.flatten_activities(responses))
     return versioned.replace_version(merged, target.root)
 
 
-def export_partitioned_activities(spark: SparkSession, tables: str) -> DataFrame:
-    """Write current activity versions as a month-partitioned Parquet folder; read it back."""
+def export_partitioned_activities(spark: SparkSession, tables: str,
+                                  root: str | None = None) -> DataFrame:
+    """Replace the month-partitioned export at ``root`` with current versions; read it back.
+
+    Without a root, the export goes to a new working folder.
+    """
     latest = versions.latest_activity_versions(
         extract.flatten_activities(_responses(spark, tables)))
     ts = F.col("activity_timestamp")
     month = F.when(F.length(ts) >= 7, F.substring(ts, 1, 7))
     rows = latest.select(*ACTIVITY_COLUMNS, month.alias("activity_month"))
-    root = new_work_dir(spark, "export")
-    out = export_by_month(rows, root)
-    return out.select(*ACTIVITY_COLUMNS, "activity_month")
+    return export_by_month(rows, root or new_work_dir(spark, "export"))
 
 
 def export_by_month(rows: DataFrame, root: str) -> DataFrame:
-    """Publish ``rows`` as a new month-partitioned version of the export at ``root``."""
+    """Publish ``rows`` as a new month-partitioned version of the export at ``root``.
+
+    Rows of a month go to one task while they are few; a large month is split.
+    """
     spark = rows.sparkSession
-    expected = rows.count()
-    version, path, _ = versioned.write_version(rows.repartition("activity_month"), root,
-                                               expected, partition_by=["activity_month"])
-    versioned.publish(spark, root, version, path, expected)
-    return spark.read.schema(rows.schema).parquet(path)
+    version, path, written = versioned.write_version(rows.hint("rebalance", "activity_month"), root,
+                                                     partition_by=["activity_month"])
+    versioned.publish(spark, root, version, path, written)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def schema_drift_report(spark: SparkSession, tables: str) -> DataFrame:

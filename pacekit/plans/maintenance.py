@@ -7,8 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacekit.operators import reports
-from pacekit.session import new_work_dir
+from pacekit.sinks import tables as sink_tables
 from pacekit.sinks import versioned
 from pacekit.sinks.tables import Target
 from pacekit.sources import ranged
@@ -37,11 +36,6 @@ def revoked_athletes(accounts: DataFrame) -> DataFrame:
             .select("athlete_id"))
 
 
-def purge_revoked(store: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Rows of athletes who have not revoked access (or have no account row)."""
-    return store.join(revoked_athletes(accounts), "athlete_id", "left_anti").select(*store.columns)
-
-
 def purge_published_tables(spark: SparkSession, accounts: DataFrame,
                            targets: list[Target]) -> dict[str, int]:
     """Remove revoked athletes from published tables (e.g. activities and athletes).
@@ -50,7 +44,6 @@ def purge_published_tables(spark: SparkSession, accounts: DataFrame,
     with its column types unchanged. Returns the number of removed rows per
     table; only counts are logged.
     """
-    from pacekit.sinks import tables as sink_tables
     revoked = revoked_athletes(accounts)
     removed = {}
     for target in targets:
@@ -63,25 +56,12 @@ def purge_published_tables(spark: SparkSession, accounts: DataFrame,
     return removed
 
 
-def purge_deauthorized_athletes(spark: SparkSession, tables: str) -> DataFrame:
-    """Drop revoked athletes' activities and publish the table atomically."""
-    store = read_table(spark, tables, "activity_store")
-    kept = purge_revoked(store, read_table(spark, tables, "accounts"))
-    before = store.count()
-    target = Target.under(new_work_dir(spark, "purge"), "activities")
-    out = versioned.replace_version(kept, target.root, allow_empty=True)
-    log.info("purge removed %d rows", before - out.count())
-    return out
-
-
-def dedupe_activity_store(spark: SparkSession, tables: str) -> DataFrame:
-    """Remove exactly repeated rows and publish the compacted table atomically."""
-    store = read_table(spark, tables, "activity_store")
-    compact = reports.distinct_rows(store)
-    target = Target.under(new_work_dir(spark, "dedupe"), "activities")
-    before = store.count()
-    out = versioned.replace_version(compact, target.root, allow_empty=True)
-    log.info("dedupe removed %d rows", before - out.count())
+def dedupe_published_table(spark: SparkSession, target: Target) -> DataFrame:
+    """Remove exactly repeated rows from a published table and replace it atomically."""
+    current = sink_tables.read_table(spark, target, with_slice=True)
+    before = current.count()
+    out = versioned.replace_version(current.distinct(), target.root, allow_empty=True)
+    log.info("dedupe removed %d rows from %s", before - out.count(), target.name)
     return out
 
 

@@ -87,11 +87,6 @@ def activity_type_mix(spark: SparkSession, tables: str) -> DataFrame:
     return reports.activity_type_mix(store(spark, tables))
 
 
-def dedupe_activity_store(spark: SparkSession, tables: str) -> DataFrame:
-    """The table without exactly repeated rows."""
-    return reports.distinct_rows(store(spark, tables))
-
-
 def approx_distinct_athletes_by_type(spark: SparkSession, tables: str) -> DataFrame:
     """Exact activities and estimated distinct athletes per type."""
     return approx.approx_distinct_athletes_by_type(store(spark, tables))

@@ -26,7 +26,7 @@ import re
 import time
 import uuid
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,6 +49,10 @@ class LoadError(RuntimeError):
     """A load was rejected or failed; the previous version stays published."""
 
 
+class NothingPublished(LoadError):
+    """The table has no published version yet."""
+
+
 def validate_table_name(name: str) -> str:
     if not isinstance(name, str) or not _NAME.match(name):
         raise ValueError(f"invalid table name: {name!r}")
@@ -64,34 +68,18 @@ def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        local = path[len("file:"):] if path.startswith("file:") else path
-        return os.path.exists(local)
-    try:
-        spark.read.format("text").load(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
-
-
 def commits(spark: SparkSession, root: str) -> DataFrame:
-    """All commit records of a table (empty when nothing was published)."""
-    path = os.path.join(root, "commits")
-    if not _exists(spark, path):
-        return spark.createDataFrame([], COMMIT_SCHEMA)
-    return spark.read.schema(COMMIT_SCHEMA).json(path)
-
+    """All commit records of a table (empty when nothing was published).
 
-def current_versions(spark: SparkSession, root: str) -> list:
-    """The latest commit record per slice (one record for a whole table)."""
-    recs = commits(spark, root).collect()
-    latest = {}
-    for r in recs:
-        key = r.slice or ""
-        if key not in latest or r.version > latest[key].version:
-            latest[key] = r
-    return [latest[k] for k in sorted(latest)]
+    The path's own file system is asked. Only a missing folder counts as
+    unpublished; any other read error is raised, so no history is taken for absent.
+    """
+    try:
+        return spark.read.schema(COMMIT_SCHEMA).json(os.path.join(root, "commits"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], COMMIT_SCHEMA)
 
 
 def read_current(spark: SparkSession, root: str, slice_column: str | None = None) -> DataFrame:
@@ -104,7 +92,7 @@ def read_current(spark: SparkSession, root: str, slice_column: str | None = None
     recs = commits(spark, root).collect()
     whole = [r for r in recs if not r.slice]
     if not whole:
-        raise LoadError(f"nothing published at {root}")
+        raise NothingPublished(f"nothing published at {root}")
     base = max(whole, key=lambda r: r.version)
     latest = {}
     for r in recs:
@@ -157,19 +145,8 @@ def replace_version(df: DataFrame, root: str, expected_rows: int | None = None,
                     partition_by: list[str] | None = None) -> DataFrame:
     """Stage a new version, check it and publish it atomically; return it read back."""
     spark = df.sparkSession
-    staged = None
-    if expected_rows is None:
-        # Count and write the same computed rows: keep them (memory, then local
-        # disk) between the two jobs instead of computing the input twice.
-        staged = df.persist(StorageLevel.MEMORY_AND_DISK)
-        df = staged
-        expected_rows = df.count()
-    try:
-        if expected_rows == 0 and not allow_empty:
-            raise LoadError("refusing to publish an empty table (allow_empty not set)")
-        version, path, rows = write_version(df, root, expected_rows, partition_by)
-        publish(spark, root, version, path, rows, column_types, slice_key)
-    finally:
-        if staged is not None:
-            staged.unpersist()
+    version, path, rows = write_version(df, root, expected_rows, partition_by)
+    if rows == 0 and not allow_empty:
+        raise LoadError("refusing to publish an empty table (allow_empty not set)")
+    publish(spark, root, version, path, rows, column_types, slice_key)
     return spark.read.parquet(path)

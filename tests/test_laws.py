@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pacekit.operators import extract, fetchlog, graph, inventory, versions
 from pacekit.plans import api_reports, learning, store_reports
+from pacekit.sinks import tables, versioned
 from pacekit.sources.tables import read_table
 
 
@@ -191,9 +192,21 @@ def test_upsert_is_idempotent_and_keeps_everything(spark, sf001):
             assert row.source == "store"
 
 
-def test_export_twice_same_rows(spark, sf001):
-    first = api_reports.export_partitioned_activities(spark, sf001)
-    second = api_reports.export_partitioned_activities(spark, sf001)
+def test_upsert_replaces_the_published_table(spark, sf001, tmp_path):
+    target = tables.Target.under(str(tmp_path), "activities")
+    versioned.replace_version(read_table(spark, sf001, "activity_store"), target.root)
+    responses = read_table(spark, sf001, "api_responses")
+    once = api_reports.upsert_published_activities(spark, responses, target)
+    twice = api_reports.upsert_published_activities(spark, responses, target)
+    assert once.exceptAll(twice).count() == twice.exceptAll(once).count() == 0
+    assert set(tables.read_table(spark, target).inputFiles()) == set(twice.inputFiles())
+
+
+def test_second_export_replaces_the_first(spark, sf001, tmp_path):
+    first = api_reports.export_partitioned_activities(spark, sf001, str(tmp_path))
+    second = api_reports.export_partitioned_activities(spark, sf001, str(tmp_path))
+    current = versioned.read_current(spark, str(tmp_path))
+    assert current.inputFiles() and set(current.inputFiles()) == set(second.inputFiles())
     assert first.count() == second.count() == first.select("activity_id").distinct().count()
     months = {r.activity_month for r in first.select("activity_month").distinct().collect()}
     assert all(m is None or len(m) == 7 for m in months)

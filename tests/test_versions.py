@@ -5,6 +5,7 @@ import os
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from pacekit.operators import extract, versions
 from pacekit.sources.tables import read_table
@@ -92,30 +93,31 @@ def test_latest_versions_and_duplicates(flats, name):
             assert key not in dups
 
 
-def test_profile_history_merge(spark):
+def test_late_profile_splits_the_version_it_falls_into(spark, tmp_path):
+    from pacekit.plans.api_reports import maintain_profile_history
     # Names are made up for the test.
     rows = [(1, "Ada L", "2024-01-01 00:00:00", 10), (1, "Ada L", "2024-02-01 00:00:00", 11),
-            (1, "Ada K", "2024-03-01 00:00:00", 12)]
-    df = spark.createDataFrame(rows, "athlete_id bigint, athlete_full_name string, "
-                                     "fetched_at string, response_id bigint") \
-        .selectExpr("athlete_id", "athlete_full_name",
-                    "cast(fetched_at as timestamp_ntz) fetched_at", "response_id")
-    history = versions.profile_history(df)
-    new = spark.createDataFrame([(1, "Ada L", "2024-04-01 00:00:00", 13)],
-                                "athlete_id bigint, athlete_full_name string, "
-                                "fetched_at string, response_id bigint") \
-        .selectExpr("athlete_id", "athlete_full_name",
-                    "cast(fetched_at as timestamp_ntz) fetched_at", "response_id")
-    merged = sorted((r.athlete_full_name, str(r.valid_from), str(r.valid_to))
-                    for r in versions.merge_profile_history(history, new).collect())
-    assert merged == [("Ada K", "2024-03-01 00:00:00", "2024-04-01 00:00:00"),
-                      ("Ada L", "2024-01-01 00:00:00", "2024-03-01 00:00:00"),
-                      ("Ada L", "2024-04-01 00:00:00", "None")]
+            (1, "Ada K", "2024-03-01 00:00:00", 12), (1, "Ada M", "2024-01-15 00:00:00", 13)]
+    profiles = spark.createDataFrame(rows, "athlete_id bigint, athlete_full_name string, "
+                                           "fetched_at string, response_id bigint") \
+        .withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz"))
+    maintain_profile_history(spark, str(tmp_path), profiles.filter("response_id < 13"))
+    for _ in range(2):   # adding the late one again changes nothing
+        merged = maintain_profile_history(spark, str(tmp_path), profiles.filter("response_id = 13"))
+        assert sorted((str(r.valid_from)[:10], r.athlete_full_name, str(r.valid_to)[:10])
+                      for r in merged.collect()) == [
+            ("2024-01-01", "Ada L", "2024-01-15"), ("2024-01-15", "Ada M", "2024-02-01"),
+            ("2024-02-01", "Ada L", "2024-03-01"), ("2024-03-01", "Ada K", "None")]
+
+
+def test_unreadable_commits_are_not_taken_for_an_empty_table(spark, tmp_path):
+    from pacekit.sinks import versioned
+    assert versioned.commits(spark, str(tmp_path)).count() == 0
+    with pytest.raises(Exception):
+        versioned.commits(spark, "nosuchstore://host/table").count()
 
 
 def test_previous_row_comparison_splits_a_hot_key(spark):
-    from pyspark.sql import functions as F
-
     from pacekit.operators.sequence import changes_from_previous
     # Made-up rows: key 1 holds most of them, values change every 7th row.
     rows = [(1, i, f"v{i // 7}") for i in range(3000)] + \
