@@ -65,7 +65,8 @@ def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
         total += np.where(start + j < words.first[text + 1], hashes[start + j], np.uint64(j)) * _FACTORS[j]
     keys = np.sort(text.astype(np.uint64) << _OWN | mix(total) >> np.uint64(64 - _TOKEN_BITS))
     keys = keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
-    bounds = np.searchsorted(keys, np.arange(len(counts) + 1, dtype=np.uint64) << _OWN)
+    # The number of a text after the last one may not fit above the token's bits.
+    bounds = np.append(np.searchsorted(keys, np.arange(len(counts), dtype=np.uint64) << _OWN), len(keys))
     return keys & np.uint64(2**_TOKEN_BITS - 1), bounds
 
 

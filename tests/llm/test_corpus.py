@@ -74,6 +74,13 @@ def test_near_duplicates(documents, empty, texts):
     assert kept == set(component)
 
 
+def test_near_duplicates_among_many_short_texts(spark):
+    rows = [(i, f"short text number {i % 4999} of many") for i in range(5000)]
+    table = spark.createDataFrame(rows, "doc_id int, text string").coalesce(1)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.near_duplicates(table).collect()}
+    assert found == {i: (2, i % 4999) for i in range(5000)}
+
+
 def test_prefixes_of_linked_sets_meet():
     """Any two sets at the threshold share an index entry, however their tokens are classed."""
     import numpy as np
