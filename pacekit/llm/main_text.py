@@ -3,7 +3,8 @@
 A page is read as words and tags. Words score above zero, tags and the words of
 links and page furniture below it, by weights learned from pages whose markup
 names the article. One linear scan finds the contiguous region with the highest
-sum. Its blocks are the main text, without any furniture inside it.
+sum. Its blocks are the main text, without any furniture inside it. Furniture inside
+a marked article has no score, so an advert doesn't part a heading from its text.
 """
 
 from __future__ import annotations
@@ -63,21 +64,22 @@ def _furniture(tag: str, attributes: str) -> tuple[bool, bool]:
             bool(named & COMMENTS))
 
 
-def read_page(page: str) -> Iterator[tuple[str, str, bool]]:
-    """The page's tokens in order: (feature, text, in an article).
+def read_page(page: str) -> Iterator[tuple[str, str, bool, bool]]:
+    """The page's tokens in order: (feature, text, in an article, in furniture).
 
     The feature is a tag such as `p` or `/p`, or `word`, `link` or `furniture` for text.
     """
     inside, depth, comments = "", 0, False   # the furniture element being read
-    links = articles = 0
+    links = articles = nested = 0   # nested: articles inside the furniture, such as comments
     for match in _TOKENS.finditer(page):
         closing, tag, attributes, text = match.group(2, 3, 4, 5)
         if text is not None:
-            yield "furniture" if inside else "link" if links > 0 else "word", text, articles > 0
+            yield "furniture" if inside else "link" if links > 0 else "word", text, articles > 0, bool(inside)
             continue
         if tag is None:
             continue
         tag = tag.lower()
+        furniture = bool(inside)
         if inside:
             if tag == inside:
                 depth += -1 if closing else 1
@@ -88,21 +90,27 @@ def read_page(page: str) -> Iterator[tuple[str, str, bool]]:
         elif not closing and tag not in EMPTY:
             found, comments = _furniture(tag, attributes)
             if found:
-                inside, depth = tag, 1
+                inside, depth, nested = tag, 1, 0
         if tag == "a":
             links = 0 if closing else 1
         if tag in ARTICLES and closing:
-            articles = max(0, articles - 1)
-        yield ("/" if closing else "") + tag, "", articles > 0
-        if tag in ARTICLES and not closing and not inside:
-            articles += 1
+            if furniture and nested:
+                nested -= 1
+            else:
+                articles = max(0, articles - 1)
+        yield ("/" if closing else "") + tag, "", articles > 0, furniture or bool(inside)
+        if tag in ARTICLES and not closing:
+            if inside:
+                nested += 1
+            else:
+                articles += 1
 
 
 def count_features(pages: list[str]) -> tuple[Counter, Counter]:
     """How often each feature stands in an article and elsewhere; text counts by words."""
     counts = Counter(), Counter()
     for page in pages:
-        for feature, text, in_article in read_page(page):
+        for feature, text, in_article, _ in read_page(page):
             counts[not in_article][feature] += len(text.split()) if text else 1
     return counts
 
@@ -137,9 +145,10 @@ def main_text(page: str, weights: dict[str, float]) -> str:
             if total > best:
                 best, best_first, best_last = total, first, len(blocks)
 
-    for feature, text, _ in read_page(page):
+    for feature, text, in_article, furniture in read_page(page):
+        skipped = in_article and furniture
         if text:
-            total += weights[feature] * len(text.split())
+            total += 0 if skipped else weights[feature] * len(text.split())
             if feature != "furniture":
                 pieces.append(text)
         else:
@@ -148,7 +157,7 @@ def main_text(page: str, weights: dict[str, float]) -> str:
                 close()
             elif name == "br":
                 pieces.append(" ")
-            total += weights.get(feature, -0.005 * TAG_WORDS)
+            total += 0 if skipped else weights.get(feature, -0.005 * TAG_WORDS)
         if total <= 0 and not any(map(str.strip, pieces)):
             total, first = 0.0, len(blocks)
     close()

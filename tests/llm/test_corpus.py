@@ -228,6 +228,16 @@ def test_main_text():
     assert main_text.main_text("", weights) == "" and main_text.main_text("plain < text", weights) == "plain < text"
 
 
+def test_main_text_around_furniture_in_an_article():
+    weights = main_text.learn_weights({"word": 300, "p": 5, "/p": 5}, {"word": 20, "furniture": 900, "aside": 90})
+    box = f"<aside><div>{'Buy this now ' * 20}</div></aside>"
+    comments = f"<div class=comments><article>{'I agree ' * 20}</article></div>"
+    page = (f"<body>{box}<article><h1>A short heading</h1>{box}<p>{'Many words here ' * 9}</p>"
+            f"{comments}{box}<p>The end</p></article>{box}</body>")
+    assert main_text.main_text(page, weights).split("\n") == [
+        "A short heading", " ".join(["Many words here"] * 9), "The end"]
+
+
 def test_packing(spark, documents, empty):
     sizes = [7, 5, 4, 4, 3, 2, 2, 1]
     packed = packing.best_fit_decreasing(sizes, 10)
