@@ -1,7 +1,7 @@
 """Quality rules: lines that many documents of a host share, and basic text measures.
 
 Lines are compared in a normal form and counted over the distinct texts of each
-host. A line found in more texts than the limit is boilerplate and stays in one
+host. A line found in more than a set share of them is boilerplate and stays in one
 of them only. A document that loses more than half of its words that way has
 little of its own and is rejected. Everything is built from SQL functions.
 """
@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A line may stand in so many different texts of one host.
-TEXTS_PER_LINE = 20
+#: A line may stand in this share of a host's different texts, and in FEWEST_TEXTS of any host.
+TEXT_SHARE = 0.05
+FEWEST_TEXTS = 5
 #: Share of its words that a document may lose.
 LOSS = 0.5
 
@@ -81,13 +82,14 @@ def _text_key(text: Column) -> Column:
 
 
 def frequent_lines(documents: DataFrame, *, text: str = "text", host: str = "source",
-                   limit: int = TEXTS_PER_LINE) -> DataFrame:
+                   share: float = TEXT_SHARE, fewest: int = FEWEST_TEXTS) -> DataFrame:
     """What each text loses: (host, text_key, removed, depleted).
 
     `removed` holds the hashes of its lines above the limit, but not those that it
     keeps as the line's one remaining holder. Texts that lose nothing are left out.
     Copies of a text count once, so they don't make its lines frequent. A null host
-    is a host of its own; lines without letters are never removed.
+    is a host of its own; lines without letters are never removed. The limit is
+    `share` of the host's texts that have a line, but at least `fewest`.
     """
     line = F.transform(_lines(F.coalesce(F.col(text), F.lit(""))), lambda x: F.struct(
         F.xxhash64(normal_form(x)).alias("line"), F.size(words(x)).alias("n"),
@@ -96,9 +98,12 @@ def frequent_lines(documents: DataFrame, *, text: str = "text", host: str = "sou
                               _text_key(F.col(text)).alias("text_key"),
                               F.explode(F.array_distinct(line)).alias("l"))
              .select("host", "text_key", "l.*").distinct().checkpoint())
+    sizes = (lines.select("host", "text_key").distinct().groupBy("host")
+             .agg(F.count(F.lit(1)).alias("host_texts")))
     frequent = (lines.filter("letters").groupBy("host", "line")
                 .agg(F.count(F.lit(1)).alias("texts"), F.min("text_key").alias("holder"))
-                .filter(F.col("texts") > limit))
+                .filter(F.col("texts") > fewest).join(sizes, "host")
+                .filter(F.col("texts") > share * F.col("host_texts")).select("host", "line", "holder"))
     lost = F.col("holder") != F.col("text_key")
     return (lines.join(frequent, ["host", "line"], "left").groupBy("host", "text_key")
             .agg(F.collect_set(F.when(lost, F.col("line"))).alias("removed"),

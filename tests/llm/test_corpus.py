@@ -149,6 +149,15 @@ def test_frequent_lines_stay_in_one_text(spark):
     assert len(kept) == 30 and sum("reserved" in r.text for r in kept) == 1
 
 
+def test_shared_lines_are_judged_by_share(spark):
+    rows = []
+    for host, texts, holders in (("small", 40, 8), ("large", 600, 25)):
+        rows += [(f"{host}{i}", "own " * i + "text" + ("\nShared line" if i < holders else ""), host)
+                 for i in range(texts)]
+    found = line_frequency.frequent_lines(spark.createDataFrame(rows, "doc_id string, text string, source string"))
+    assert [r.host for r in found.collect()] == ["small"] * 7
+
+
 def test_url_verdicts(spark):
     urls = ["http://a.Example.com/en/1?x", "https://www.example.com/en/", "x.net/es/", None,
             "http://b.net/es/p#t", "http://b.org/p.html?q=1", "http://www.b.org/p/", "http://b.org", "http://com"]
