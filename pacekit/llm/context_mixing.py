@@ -1,7 +1,8 @@
 """Score texts with a compression-style language model: bits per byte by context mixing.
 
 A word is coded bit by bit. One predictor per context length, from none to five
-preceding bytes, looks up in a hashed table how often the next bit was 1 there.
+preceding bytes, looks up how often the next bit was 1 there. Each context has counts
+of its own, however many there are.
 Their predictions are mixed in the logistic domain, with weights chosen by a gate:
 the longest context that is known, and the bit's place in its byte. The weights
 learn online, one small batch after another, and an adaptive map then corrects the
@@ -27,10 +28,10 @@ from pacekit.llm.textarrays import (
 )
 
 ORDERS = 6                 # contexts of 0 to 5 bytes
-TABLE_BITS = 22            # slots of the hashed table that all predictors share
 SAMPLE = 300_000           # bytes that the mixing weights are fitted on
 SHARED_WORDS = 2**17       # most frequent words, looked up without a join
 HELD_WORDS = 500_000       # distinct words that a task gathers before it passes them on
+HELD_CONTEXTS = 4_000_000  # the same for contexts
 
 #: Part of a word's probability that comes from its count in the corpus.
 BY_COUNT = 0.6
@@ -39,7 +40,7 @@ BY_TEXT = 0.2
 SLOW = 20
 
 WORD_END, TEXT_END = 0x20, 0x0A
-#: Added to both counts of a slot, and the step of the online learning.
+#: Added to both counts of a context, and the step of the online learning.
 PRIOR = 0.05
 RATE = 0.002
 _LIMIT = 12.0
@@ -64,16 +65,43 @@ def byte_grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return grams
 
 
-def bit_slots(grams: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
-    """(slots, ones): each predictor's slot for one bit of the grams' last byte, and its value."""
+def bit_contexts(grams: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
+    """(keys, ones): each predictor's context for one bit of the grams' last byte, and its value.
+
+    Different contexts have different keys.
+    """
     last = grams & np.uint64(0xFF)
     node = (np.uint64(1) << np.uint64(bit)) | last >> np.uint64(8 - bit)
-    slots = np.empty((len(grams), ORDERS), dtype=np.int64)
+    keys = np.empty((len(grams), ORDERS), dtype=np.uint64)
     for order in range(ORDERS):
         context = grams >> np.uint64(8) & np.uint64((1 << 8 * order) - 1)
-        key = context << np.uint64(16) | node << np.uint64(4) | np.uint64(order)
-        slots[:, order] = mix(key) >> np.uint64(64 - TABLE_BITS)
-    return slots, (last >> np.uint64(7 - bit) & np.uint64(1)).astype(np.int64)
+        keys[:, order] = mix(context << np.uint64(16) | node << np.uint64(4) | np.uint64(order))
+    return keys, (last >> np.uint64(7 - bit) & np.uint64(1)).astype(np.int64)
+
+
+class ContextCounts:
+    """How often the next bit was 0 and 1 in each context."""
+
+    def __init__(self, keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray):
+        order = np.argsort(keys)
+        # The entry at the end stands for every context that isn't known.
+        self.keys = np.append(keys[order], np.uint64(2**64 - 1))
+        self.zeros, self.ones = np.append(zeros[order], 0), np.append(ones[order], 0)
+        bits = max(1, len(keys).bit_length())
+        self.shift = np.uint64(64 - bits)
+        self.first = np.searchsorted(self.keys[:-1], np.arange(1 << bits, dtype=np.uint64) << self.shift
+                                     ).astype(np.int32)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(zeros, ones) of each key, in its shape."""
+        wanted = keys.ravel()
+        at = self.first[wanted >> self.shift]
+        on = np.flatnonzero(self.keys[at] < wanted)
+        while len(on):
+            at[on] += 1
+            on = on[self.keys[at[on]] < wanted[on]]
+        at[self.keys[at] != wanted] = len(self.keys) - 1
+        return self.zeros[at].reshape(keys.shape), self.ones[at].reshape(keys.shape)
 
 
 def _gate(totals: np.ndarray, bit: int) -> np.ndarray:
@@ -83,25 +111,24 @@ def _gate(totals: np.ndarray, bit: int) -> np.ndarray:
 
 @dataclass
 class MixingModel:
-    zeros: np.ndarray      # how often the next bit was 0, by slot
-    ones: np.ndarray
+    counts: ContextCounts
     weights: np.ndarray    # gate x predictor
     refined: np.ndarray    # gate x 33 steps of the mixed prediction: corrected log-odds
 
     @classmethod
-    def learn(cls, zeros: np.ndarray, ones: np.ndarray, grams: np.ndarray) -> MixingModel:
+    def learn(cls, counts: ContextCounts, grams: np.ndarray) -> MixingModel:
         """Fit the weights and the map online on `grams`, which the counts include."""
         gates = 8 * ORDERS
         weights = np.full((gates, ORDERS), 0.3)
         steps = np.linspace(-8, 8, 33)
         right = np.tile(_squash(steps)[:, None] * [[1.0]], (gates, 1, 1))[:, :, 0] * 20
         seen = np.full((gates, 33), 20.0)
-        model = cls(zeros, ones, weights, np.tile(steps, (gates, 1)))
+        model = cls(counts, weights, np.tile(steps, (gates, 1)))
         for part in np.array_split(grams, max(1, len(grams) // 500)):
             for bit in range(8):
                 # The predictors forget the byte that they are asked about.
-                slots, value = bit_slots(part, bit)
-                inputs, totals = model._inputs(slots, value)
+                keys, value = bit_contexts(part, bit)
+                inputs, totals = model._inputs(keys, value)
                 gate = _gate(totals, bit)
                 mixed = np.einsum("ij,ij->i", inputs, weights[gate])
                 error = value - _squash(mixed)
@@ -112,8 +139,8 @@ class MixingModel:
         model.refined = _stretch(np.clip(right / seen, 1e-5, 1 - 1e-5))
         return model
 
-    def _inputs(self, slots: np.ndarray, forget: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        zeros, ones = (x[slots].astype(float) for x in (self.zeros, self.ones))
+    def _inputs(self, keys: np.ndarray, forget: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        zeros, ones = self.counts.find(keys)
         if forget is not None:
             zeros = np.maximum(zeros - (forget == 0)[:, None], 0)
             ones = np.maximum(ones - (forget == 1)[:, None], 0)
@@ -123,8 +150,8 @@ class MixingModel:
         """Log2 probability of each gram's last byte after its context."""
         result = np.zeros(len(grams))
         for bit in range(8):
-            slots, value = bit_slots(grams, bit)
-            inputs, totals = self._inputs(slots)
+            keys, value = bit_contexts(grams, bit)
+            inputs, totals = self._inputs(keys)
             gate = _gate(totals, bit)
             mixed = np.clip(np.einsum("ij,ij->i", inputs, self.weights[gate]), -8, 8)
             low = np.minimum(((mixed + 8) * 2).astype(int), 31)
@@ -221,36 +248,54 @@ def count_grams(words: DataFrame, texts: int) -> DataFrame:
             .groupBy("gram").agg(F.sum("n").alias("n")))
 
 
-def learn_mixing(grams: DataFrame) -> MixingModel:
-    """The model from the counts of all grams. Its table has a fixed size, however long the corpus."""
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 2**TABLE_BITS), dtype=np.float32)
+def count_contexts(grams: DataFrame) -> ContextCounts:
+    """The counts of every context in the grams."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+
+        def merge() -> None:
+            keys, back = np.unique(np.concatenate([h[0] for h in held]), return_inverse=True)
+            held[:] = [(keys, *(np.bincount(back, np.concatenate([h[i] for h in held]), len(keys)) for i in (1, 2)))]
+
+        def passed_on() -> pa.RecordBatch:
+            keys, zeros, ones = held.pop()
+            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(zeros), pa.array(ones)],
+                                              ["key", "zeros", "ones"])
+
         for batch in batches:
             own, n = batch.column("gram").to_numpy().view(np.uint64), batch.column("n").to_numpy()
             for bit in range(8):
-                slots, value = bit_slots(own, bit)
-                for order in range(ORDERS):
-                    np.add.at(counts, (value, slots[:, order]), n.astype(np.float32))
-        used = np.flatnonzero(counts.any(axis=0))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(used.astype(np.int32)), pa.array(counts[0, used]), pa.array(counts[1, used])],
-            ["slot", "zeros", "ones"])
-
-    # Few tasks: each one may touch every slot.
-    table = (grams.repartition(6).mapInArrow(fill, "slot int, zeros float, ones float").groupBy("slot")
-             .agg(F.sum("zeros").cast("float").alias("zeros"), F.sum("ones").cast("float").alias("ones"))
-             .toArrow())
-    counts = np.zeros((2, 2**TABLE_BITS), dtype=np.float32)
-    slots = table["slot"].to_numpy()
-    counts[0, slots], counts[1, slots] = table["zeros"].to_numpy(), table["ones"].to_numpy()
-    size = grams.count()
-    rows = (grams.filter(F.pmod(F.xxhash64("gram"), F.lit(2**30)) * F.lit(size) < SAMPLE * 2.0**30)
-            .orderBy("gram").toArrow())
-    own, n = rows["gram"].to_numpy().view(np.uint64), rows["n"].to_numpy().astype(float)
-    own = own[:0] if n.sum() == 0 else own
-    if len(own):
-        own = np.random.default_rng(11).choice(own, SAMPLE, p=n / n.sum())
-    return MixingModel.learn(counts[0], counts[1], own)
+                keys, value = bit_contexts(own, bit)
+                times = np.repeat(n.astype(float), ORDERS)
+                ones = np.repeat(value, ORDERS)
+                held.append((keys.ravel(), times * (1 - ones), times * ones))
+            if sum(len(h[0]) for h in held) > HELD_CONTEXTS:
+                merge()
+                if len(held[0][0]) > HELD_CONTEXTS // 2:
+                    yield passed_on()
+        if held:
+            merge()
+            yield passed_on()
+
+    table = (grams.filter("n > 0").mapInArrow(count, "key bigint, zeros double, ones double").groupBy("key")
+             .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).toArrow())
+    return ContextCounts(table["key"].to_numpy().view(np.uint64), table["zeros"].to_numpy(),
+                         table["ones"].to_numpy())
+
+
+def fitting_sample(grams: DataFrame) -> np.ndarray:
+    """About SAMPLE grams in random order, each as often as its share of all bytes gives it."""
+    total = max(1, grams.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
+    chance = F.pmod(F.xxhash64("gram"), F.lit(2**30)) / F.lit(2.0**30)
+    rows = (grams.select("gram", F.floor(F.col("n") * F.lit(SAMPLE / total) + chance).alias("times"))
+            .filter("times > 0").orderBy("gram").toArrow())
+    own = np.repeat(rows["gram"].to_numpy().view(np.uint64), rows["times"].to_numpy())
+    return np.random.default_rng(11).permutation(own)
+
+
+def learn_mixing(grams: DataFrame) -> MixingModel:
+    """The model from the counts of all grams. Its table grows with the number of contexts."""
+    return MixingModel.learn(count_contexts(grams), fitting_sample(grams))
 
 
 def score_texts(documents: DataFrame, *, training: Column, id_column: str = "doc_id",

@@ -226,6 +226,28 @@ def test_scores(documents, empty):
     assert context_mixing.score_texts(empty, training=F.lit(True)).count() == 0
 
 
+def test_every_context_has_its_own_counts(spark):
+    import numpy as np
+    grams = np.unique(np.random.default_rng(4).integers(0, 2**48, 20_000))
+    table = spark.range(1).select(F.explode(F.lit(grams)).alias("gram")).withColumn("n", F.lit(3).cast("bigint"))
+    counts = context_mixing.count_contexts(table)
+    keys, value = context_mixing.bit_contexts(grams.view(np.uint64), 7)
+    zeros, ones = counts.find(keys[:, -1])
+    expected = collections.Counter((g >> 1, g & 1) for g in grams.tolist())
+    assert zeros.tolist() == [3 * expected[g >> 1, 0] for g in grams.tolist()]
+    assert ones.tolist() == [3 * expected[g >> 1, 1] for g in grams.tolist()]
+    assert not np.any(counts.find(keys[:, -1] ^ np.uint64(1 << 20)))
+
+
+def test_the_fitting_sample_goes_by_frequency(spark):
+    often = 10**6
+    table = spark.range(2 * context_mixing.SAMPLE).select(
+        F.col("id").alias("gram"), F.when(F.col("id") < 50, often).otherwise(1).cast("bigint").alias("n"))
+    sample = context_mixing.fitting_sample(table)
+    assert set(range(50)) <= set(sample.tolist())
+    assert abs(len(sample) - context_mixing.SAMPLE) < 1000
+
+
 def test_main_text():
     weights = main_text.learn_weights({"word": 300, "p": 5, "/p": 5}, {"word": 20, "li": 9, "nav": 1, "div": 3})
     page = ("<html><head><title>T</title><script>var a='</p>';</script></head><body class='has-sidebar'>"
