@@ -86,12 +86,16 @@ class ContextCounts:
         order = np.argsort(keys)
         # The entry at the end stands for every context that isn't known.
         self.keys = np.append(keys[order], np.uint64(2**64 - 1))
-        self.zeros, self.ones = np.append(zeros[order], 0), np.append(ones[order], 0)
+        self.zeros, self.ones = (np.append(n[order], 0).astype(np.float32) for n in (zeros, ones))
         bits = max(1, len(keys).bit_length())
         self.shift = np.uint64(64 - bits)
         self.first = np.searchsorted(self.keys[:-1], np.arange(1 << bits, dtype=np.uint64) << self.shift
                                      ).astype(np.int32)
 
+    def __reduce__(self) -> tuple:
+        # The places in `first` are found again, so they needn't be sent to every executor.
+        return ContextCounts, (self.keys[:-1], self.zeros[:-1], self.ones[:-1])
+
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(zeros, ones) of each key, in its shape."""
         wanted = keys.ravel()
@@ -101,7 +105,7 @@ class ContextCounts:
             at[on] += 1
             on = on[self.keys[at[on]] < wanted[on]]
         at[self.keys[at] != wanted] = len(self.keys) - 1
-        return self.zeros[at].reshape(keys.shape), self.ones[at].reshape(keys.shape)
+        return tuple(n[at].astype(float).reshape(keys.shape) for n in (self.zeros, self.ones))
 
 
 def _gate(totals: np.ndarray, bit: int) -> np.ndarray:
