@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacekit.llm import (
-    benchmark_matches, context_mixing, language_codes, line_frequency, main_text,
+    benchmark_matches, context_mixing, credential_links, language_codes, line_frequency, main_text,
     merge_automaton, packing, perspectives, shingle_join,
 )
 from pacekit.sources.tables import table_path
@@ -95,3 +95,8 @@ def document_scores(spark: SparkSession, tables: str) -> DataFrame:
     documents = _read(spark, tables, "documents")
     scored = context_mixing.score_texts(documents, training=id_fold() != 1)
     return scored.withColumn("held_out", id_fold() == 1)
+
+
+def document_credentials(spark: SparkSession, tables: str) -> DataFrame:
+    """Secrets in every document, and weaker parts of credentials that stand together."""
+    return credential_links.report_credentials(_read(spark, tables, "documents"))
