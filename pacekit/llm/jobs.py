@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacekit.llm import (
     benchmark_matches, context_mixing, credential_links, language_codes, line_frequency, main_text,
-    merge_automaton, packing, perspectives, shingle_join,
+    merge_automaton, merkle_manifest, packing, perspectives, shingle_join, source_divergence,
 )
 from pacekit.sources.tables import table_path
 
@@ -100,3 +102,29 @@ def document_scores(spark: SparkSession, tables: str) -> DataFrame:
 def document_credentials(spark: SparkSession, tables: str) -> DataFrame:
     """Secrets in every document, and weaker parts of credentials that stand together."""
     return credential_links.report_credentials(_read(spark, tables, "documents"))
+
+
+def document_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """The hash-tree proof of every document, tried on texts of which a third are changed.
+
+    The changed documents have their letters A-Z in lower case; a document verifies when
+    its proof leads from its leaf to the root of the unchanged corpus.
+    """
+    documents = _read(spark, tables, "documents")
+
+    def leaf(text: Column) -> Column:
+        return merkle_manifest.row_digest(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars")], text)
+
+    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    proofs = merkle_manifest.prove_documents(
+        documents, leaf(F.col("text")), extra={"changed": F.when(chosen, leaf(lowered))})
+    root = merkle_manifest.folded(F.coalesce("changed", "leaf"), F.col("proof"))
+    return (proofs.select("doc_id", "leaf", "subroot", "root",
+                          merkle_manifest.proof_digest(F.col("proof")).alias("proof_sha256"), root.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def source_divergences(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each source's word use is from its language's, and from each other source's."""
+    return source_divergence.audit_sources(_read(spark, tables, "documents"))
