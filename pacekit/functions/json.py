@@ -55,13 +55,20 @@ def array_elements(text) -> Column:
     null element becomes NULL. A string element loses its quotes, unless it would
     then read as an object.
     """
-    text = _col(text)
-    parsed = F.from_json(text, T.ArrayType(T.StringType()), STRICT_JSON)
+    text = F.btrim(_col(text), F.lit(" \t\r\n"))
+    # Read with an empty array behind it, the text must make one of two elements: more
+    # after its end would make a third. So one parse checks the shape and cuts the text.
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(",[]]")), T.ArrayType(T.ArrayType(T.StringType())), STRICT_JSON)
     values = F.from_json(text, T.ArrayType(T.VariantType()), STRICT_JSON)
-    quoted = F.zip_with(parsed, values, lambda t, v: F.when(
-        F.schema_of_variant(v) == "STRING", F.concat(F.lit('"'), t, F.lit('"'))).otherwise(t))
     hidden_object = text.rlike(r'[\[,]\s*"\s*\{')
-    return F.when(looks_like(text, "[", "]"), F.when(hidden_object, quoted).otherwise(parsed))
+
+    def elements(pair):
+        quoted = F.zip_with(pair[0], values, lambda t, v: F.when(
+            F.schema_of_variant(v) == "STRING", F.concat(F.lit('"'), t, F.lit('"'))).otherwise(t))
+        return F.when(F.size(pair) == 2, F.when(hidden_object, quoted).otherwise(pair[0]))
+
+    brackets = text.startswith("[") & text.endswith("]")
+    return F.when(brackets, F.get(F.transform(F.array(both), elements), F.lit(0)))
 
 
 def object_keys(text) -> Column:

@@ -10,8 +10,6 @@ spread of a scan that has fewer splits than the cluster has cores.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -361,9 +359,12 @@ def flatten_athletes(responses: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- validation
 
 def record_problems(responses: DataFrame) -> DataFrame:
-    """One row per invalid activity record or profile and problem: the quarantine."""
-    return record_quarantine(activity_rows(responses)).unionByName(
-        profile_quarantine(athlete_profiles(responses)))
+    """One row per invalid activity record or profile and problem: the quarantine.
+
+    Valid records go before the shuffle that removes re-landed copies.
+    """
+    invalid = distinct_records(checked_records(responses).filter(F.size("problems") > 0))
+    return record_quarantine(invalid).unionByName(profile_quarantine(athlete_profiles(responses)))
 
 
 def record_quarantine(rows: DataFrame) -> DataFrame:
@@ -371,7 +372,7 @@ def record_quarantine(rows: DataFrame) -> DataFrame:
     return (rows.filter(F.size("problems") > 0)
             .select("response_id", F.lit("activities").alias("endpoint"),
                     F.col("position").cast("int").alias("position"), "record_id",
-                    F.explode("problems").alias("problem")))
+                    F.explode("problems").alias("problem"), "run_id", "account_id"))
 
 
 def profile_quarantine(profiles: DataFrame) -> DataFrame:
@@ -380,7 +381,7 @@ def profile_quarantine(profiles: DataFrame) -> DataFrame:
             .select("response_id", F.lit("athlete").alias("endpoint"),
                     F.lit(None).cast("int").alias("position"),
                     F.col("athlete_id").alias("record_id"),
-                    F.explode("problems").alias("problem")))
+                    F.explode("problems").alias("problem"), "run_id", "account_id"))
 
 
 def flat_from_rows(rows: DataFrame, keep_invalid: bool = False) -> DataFrame:
@@ -429,10 +430,6 @@ def validated_athletes(responses: DataFrame, on_invalid: str = "fail"):
     return athletes_from_profiles(profiles, on_invalid == "keep"), quarantine
 
 
-def union_all(frames):
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 __all__ = [
     "ACTIVITY_KEYS", "InvalidRecords", "activity_pages", "activity_rows", "athlete_profiles",
     "check_activity_records", "error_kind", "flatten_activities", "flatten_athletes",

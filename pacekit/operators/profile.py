@@ -14,6 +14,10 @@ from pyspark.sql import types as T
 INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
 
+# Load types of numbers from narrow to wide, and that of a column without values.
+NUMBER_TYPES = ["INTEGER", "BIGINT", "DOUBLE"]
+NO_VALUES = "VARCHAR(255)"
+
 # Columns of the profile and of the inferred types.
 PROFILE_SCHEMA = ("ordinal int, column_name string, spark_type string, non_null bigint, "
                   "boolean_domain boolean, max_digits int, max_length int, max_text int, "
@@ -198,15 +202,50 @@ def coerce(df: DataFrame, load_types: dict[str, str]) -> DataFrame:
     return df.select(*cols)
 
 
+def _measured(df: DataFrame) -> tuple[list, DataFrame]:
+    """The profile's rows, from one pass over the table, and the types inferred from them."""
+    rows = profile_columns(df).collect()
+    profile = df.sparkSession.createDataFrame(rows, PROFILE_SCHEMA)
+    return rows, types_from_profile(profile, df.schema)
+
+
 def collect_load_types(df: DataFrame) -> tuple[dict[str, str], int, DataFrame]:
     """Run the profile job once; returns (load types by column, row count, types).
 
     The row count comes from the same single pass and is later compared with
     what the sink wrote.
     """
-    rows = profile_columns(df).collect()
-    profile = df.sparkSession.createDataFrame(rows, PROFILE_SCHEMA)
-    types = types_from_profile(profile, df.schema)
+    rows, types = _measured(df)
     typed = {r.column_name: r.load_type for r in types.collect()}
     total = rows[0].row_count if rows else df.count()
     return typed, total, types
+
+
+def collect_value_types(df: DataFrame) -> tuple[dict[str, str], int]:
+    """Load types of the columns that hold any value, and the row count, in one pass."""
+    rows, types = _measured(df)
+    valued = {r.column_name for r in rows if r.non_null}
+    typed = {r.column_name: r.load_type for r in types.collect() if r.column_name in valued}
+    return typed, rows[0].row_count if rows else df.count()
+
+
+def common_type(stored: str, new: str) -> str:
+    """The load type that holds the values of both: the wider number or the longer text."""
+    types = [stored, new]
+    if all(t in NUMBER_TYPES for t in types):
+        return max(types, key=NUMBER_TYPES.index)
+    if all(t.startswith("VARCHAR") for t in types):
+        return max(types, key=lambda t: int(t[len("VARCHAR("):-1]))
+    if stored != new:
+        raise ValueError(f"no common type for {stored} and {new}")
+    return stored
+
+
+def widen_types(stored: dict[str, str], new: dict[str, str]) -> dict[str, str]:
+    """Types for stored and new values together; a column that only one side has values for takes its type."""
+    return {c: common_type(stored.get(c, new.get(c)), new.get(c, stored.get(c))) for c in {**stored, **new}}
+
+
+def complete_types(value_types: dict[str, str], columns: list[str]) -> dict[str, str]:
+    """A load type for every column; those without values get the type of an unknown text."""
+    return {c: value_types.get(c, NO_VALUES) for c in columns}

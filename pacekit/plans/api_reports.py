@@ -105,10 +105,10 @@ def export_by_month(rows: DataFrame, root: str) -> DataFrame:
     Rows of a month go to one task while they are few; a large month is split.
     """
     spark = rows.sparkSession
-    version, path, written = versioned.write_version(rows.hint("rebalance", "activity_month"), root,
-                                                     partition_by=["activity_month"])
-    versioned.publish(spark, root, version, path, written)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    version, parts = versioned.write_version(rows.hint("rebalance", "activity_month"), root,
+                                             partition_by=["activity_month"])
+    versioned.publish(spark, root, version, parts, rows.schema)
+    return versioned.read_current(spark, root).select(*rows.columns)
 
 
 def schema_drift_report(spark: SparkSession, tables: str) -> DataFrame:

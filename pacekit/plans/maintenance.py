@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacekit.sinks import tables as sink_tables
-from pacekit.sinks import versioned
 from pacekit.sinks.tables import Target
 from pacekit.sources import ranged
 from pacekit.sources.sql import run_sql
@@ -50,7 +49,7 @@ def purge_published_tables(spark: SparkSession, accounts: DataFrame,
         current = sink_tables.read_table(spark, target, with_slice=True)
         kept = current.join(revoked, "athlete_id", "left_anti").select(*current.columns)
         before = current.count()
-        out = versioned.replace_version(kept, target.root, allow_empty=True)
+        out = sink_tables.rewrite_table(kept, target)
         removed[target.name] = before - out.count()
         log.info("purge removed %d rows from %s", removed[target.name], target.name)
     return removed
@@ -60,7 +59,7 @@ def dedupe_published_table(spark: SparkSession, target: Target) -> DataFrame:
     """Remove exactly repeated rows from a published table and replace it atomically."""
     current = sink_tables.read_table(spark, target, with_slice=True)
     before = current.count()
-    out = versioned.replace_version(current.distinct(), target.root, allow_empty=True)
+    out = sink_tables.rewrite_table(current.distinct(), target)
     log.info("dedupe removed %d rows from %s", before - out.count(), target.name)
     return out
 

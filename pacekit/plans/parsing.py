@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacekit.operators import extract
+from pacekit.plans import refresh
+from pacekit.session import new_work_dir
 from pacekit.sources.tables import read_table
 
 
@@ -31,8 +33,14 @@ def athlete_profile_scan(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def response_status_filter(spark: SparkSession, tables: str) -> DataFrame:
-    """Unusable responses with their kind ('transport', 'http', 'malformed') and message."""
-    return extract.response_errors(responses(spark, tables))
+    """Unusable responses with their kind ('transport', 'http', 'malformed') and message.
+
+    They are written to an errors table and read back.
+    """
+    errors = refresh.write_response_errors(responses(spark, tables), new_work_dir(spark, "errors"),
+                                           allow_partial=True)
+    return errors.select("response_id", "request_id", "run_id", "account_id", "endpoint", "page",
+                         "attempt", "status", "error_kind", "message")
 
 
 def flatten_activities(spark: SparkSession, tables: str) -> DataFrame:
@@ -46,9 +54,10 @@ def flatten_athletes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def required_field_check(spark: SparkSession, tables: str) -> DataFrame:
-    """The quarantine: one row per invalid record or profile and problem."""
-    return extract.record_problems(responses(spark, tables)).select(
-        "response_id", "endpoint", "position", "record_id", "problem")
+    """The quarantine table: one row per invalid record or profile and problem."""
+    quarantine = refresh.write_quarantine(responses(spark, tables), new_work_dir(spark, "quarantine"),
+                                          on_invalid="quarantine")
+    return quarantine.select("response_id", "endpoint", "position", "record_id", "problem")
 
 
 def activities_with_athlete_names(spark: SparkSession, tables: str) -> DataFrame:
@@ -82,14 +91,6 @@ def problem_counts_by_run(spark: SparkSession, tables: str) -> DataFrame:
     A rise of one code in a run (say 'type:distance') points at a change in the
     API before it spreads through the published tables.
     """
-    resp = responses(spark, tables)
-    rows = extract.distinct_records(extract.checked_records(resp))
-    acts = (rows.filter(F.size("problems") > 0)
-            .select("run_id", F.lit("activities").alias("endpoint"),
-                    F.explode("problems").alias("problem")))
-    profiles = (extract.athlete_profiles(resp).filter(F.size("problems") > 0)
-                .select("run_id", F.lit("athlete").alias("endpoint"),
-                        F.explode("problems").alias("problem")))
-    return (acts.unionByName(profiles)
+    return (extract.record_problems(responses(spark, tables))
             .groupBy("run_id", "endpoint", "problem")
             .agg(F.count(F.lit(1)).alias("records")))

@@ -1,25 +1,29 @@
 """Typed table loads: infer column types, coerce, write in parallel, publish.
 
-``typed_load`` creates a new table; ``replace_table`` swaps a table's contents
-and schema all-or-nothing; ``replace_slice`` does the same for the rows of one
-key value (for example one account) and leaves the other slices untouched.
+``typed_load`` creates a table and ``replace_table`` swaps its contents and schema,
+all-or-nothing. ``replace_slice`` does so for the rows of one key (for example one
+account) and leaves the others untouched; ``append_table`` adds rows. These two widen
+the table's column types where the new values need it.
 """
 
 from __future__ import annotations
 
-import json
 import logging
 import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pacekit.operators.profile import coerce, collect_load_types
+from pacekit.operators.profile import coerce, collect_value_types, complete_types, widen_types
 from pacekit.sinks import versioned
-from pacekit.sinks.versioned import LoadError, quote_identifier, validate_table_name
+from pacekit.sinks.versioned import LoadError, validate_table_name
 
 log = logging.getLogger("pacekit.sinks")
 
+# Columns that record which account, response and page element a row came from.
+# They are stored with the rows; readers of the table don't see them.
+ORIGIN_COLUMNS = ["source_account_id", "source_response_id", "source_position"]
+
 
 @dataclass(frozen=True)
 class Target:
@@ -37,58 +41,44 @@ class Target:
         return cls(os.path.join(folder, validate_table_name(name)), name, slice_column)
 
 
-def _register(spark: SparkSession, target: Target) -> None:
-    """Point a temporary view with the table's name at its published contents."""
-    read_table(spark, target).createOrReplaceTempView(target.name)
-
-
-def create_table_ddl(target: Target, load_types: dict[str, str], columns: list[str]) -> str:
-    """CREATE TABLE text for the inferred types, with quoted column names."""
-    cols = ", ".join(f"{quote_identifier(c)} {load_types[c]}" for c in columns)
-    return f"CREATE TABLE {target.name} ({cols})"
+def _seen_by_readers(df: DataFrame, target: Target) -> DataFrame:
+    hidden = [*ORIGIN_COLUMNS, target.slice_column]
+    return df.drop(*[c for c in df.columns if c in hidden])
 
 
 def load_typed(df: DataFrame, target: Target, allow_empty: bool = False,
-               slice_key: str | None = None) -> tuple[DataFrame, int]:
-    """Infer load types, coerce and publish a new version; return it and its row count.
+               slice_key=None) -> tuple[DataFrame, int]:
+    """Infer load types, coerce and publish a new version; return the table and the rows loaded.
 
     Two jobs touch the input: the one-pass profile (which also counts the rows)
     and the parallel write; the written count must equal the profiled count.
+    With ``slice_key`` only the rows of that key are replaced.
     """
-    spark = df.sparkSession
-    base_types = _published_types(spark, target) if slice_key is not None else None
-    if base_types and set(base_types) == set(df.columns):
-        # A slice keeps the types the whole table was published with.
-        load_types, rows = base_types, df.count()
-    else:
-        load_types, rows, _ = collect_load_types(df)
+    value_types, rows = collect_value_types(df)
     if rows == 0 and not allow_empty:
         raise LoadError(f"{target.name}: empty input (allow_empty not set)")
-    typed = coerce(df, load_types)
-    out = versioned.replace_version(typed, target.root, expected_rows=rows,
-                                    allow_empty=allow_empty, column_types=load_types,
-                                    slice_key=slice_key)
-    log.info("%s: loaded %d rows", target.name, rows)
     if slice_key is None:
-        # A whole-table version has just become current: readers see exactly it.
-        view = out.drop(target.slice_column) if target.slice_column else out
-        view.createOrReplaceTempView(target.name)
+        typed = coerce(df, complete_types(value_types, df.columns))
+        out = versioned.replace_version(typed, target.root, expected_rows=rows, allow_empty=allow_empty,
+                                        column_types=value_types, slice_column=target.slice_column)
     else:
-        _register(spark, target)
+        typed, types = _widened(df, target, value_types)
+        out = versioned.replace_slice(typed, target.root, target.slice_column, slice_key, types)
+    log.info("%s: loaded %d rows", target.name, rows)
+    _seen_by_readers(out, target).createOrReplaceTempView(target.name)
     return out, rows
 
 
-def typed_load(df: DataFrame, target: Target, allow_empty: bool = False,
-               slice_key: str | None = None) -> DataFrame:
-    """Infer load types, coerce and publish a new version; return it read back."""
-    return load_typed(df, target, allow_empty=allow_empty, slice_key=slice_key)[0]
+def _widened(df: DataFrame, target: Target, value_types: dict[str, str]) -> tuple[DataFrame, dict[str, str]]:
+    """New rows with types that also hold the stored values, and these types."""
+    stored = versioned.published_types(df.sparkSession, target.root) or {}
+    types = widen_types(stored, value_types)
+    return coerce(df, complete_types(types, df.columns)), types
 
 
-def _published_types(spark: SparkSession, target: Target) -> dict | None:
-    recs = [r for r in versioned.commits(spark, target.root).collect() if not r.slice]
-    if not recs:
-        return None
-    return json.loads(max(recs, key=lambda r: r.version).column_types or "{}") or None
+def typed_load(df: DataFrame, target: Target, allow_empty: bool = False) -> DataFrame:
+    """Infer load types, coerce and publish a new version; return it read back."""
+    return load_typed(df, target, allow_empty=allow_empty)[0]
 
 
 def replace_table(df: DataFrame, target: Target, allow_empty: bool = False) -> DataFrame:
@@ -100,16 +90,27 @@ def replace_table(df: DataFrame, target: Target, allow_empty: bool = False) -> D
     return typed_load(df, target, allow_empty=allow_empty)
 
 
-def replace_slice(df: DataFrame, target: Target, slice_key: str,
-                  allow_empty: bool = True) -> DataFrame:
-    """Replace the rows of one slice (e.g. one account) all-or-nothing."""
-    out = typed_load(df, target, allow_empty=allow_empty, slice_key=slice_key)
-    return out
+def replace_slice(df: DataFrame, target: Target, slice_key, allow_empty: bool = True) -> DataFrame:
+    """Replace the rows of one slice (e.g. one account) all-or-nothing; return the table."""
+    return load_typed(df, target, allow_empty=allow_empty, slice_key=slice_key)[0]
+
+
+def append_table(df: DataFrame, target: Target) -> tuple[DataFrame, dict[str, str]]:
+    """Add rows to a table, all-or-nothing; return the table and its load types afterwards."""
+    value_types, _ = collect_value_types(df)
+    typed, types = _widened(df, target, value_types)
+    out = versioned.append_rows(typed, target.root, types, target.slice_column)
+    return out, complete_types(types, out.columns)
+
+
+def rewrite_table(df: DataFrame, target: Target) -> DataFrame:
+    """Replace a table by changed rows of its own, all-or-nothing, with its column types as they are."""
+    types = versioned.published_types(df.sparkSession, target.root)
+    return versioned.replace_version(df, target.root, allow_empty=True, column_types=types,
+                                     slice_column=target.slice_column)
 
 
 def read_table(spark: SparkSession, target: Target, with_slice: bool = False) -> DataFrame:
-    """The table as readers see it (without its slice column unless asked)."""
-    df = versioned.read_current(spark, target.root, target.slice_column)
-    if target.slice_column and not with_slice:
-        df = df.drop(target.slice_column)
-    return df
+    """The table as readers see it (with the columns on its rows' origin only if asked)."""
+    df = versioned.read_current(spark, target.root)
+    return df if with_slice else _seen_by_readers(df, target)

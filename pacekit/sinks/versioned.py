@@ -12,9 +12,10 @@ previous version or the new one, never a mix, an empty table or half a write.
 A failed or rejected load leaves no commit, and the previous version stays
 current. Old versions are kept for readers that still use them.
 
-A table may also be published in slices (one per key value, e.g. per account):
-a commit record then names the version of one slice, and the table is the
-union of the latest version of every slice.
+A table whose rows are refreshed key by key (one account at a time) is kept in
+BUCKETS folders by the key's hash. Refreshing a key writes its bucket's folder
+anew and commits the table with that folder in place of the old one, so a read
+is one scan over at most BUCKETS folders, however many keys were refreshed.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,14 +36,14 @@ log = logging.getLogger("pacekit.sinks")
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]{0,127}$")
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("version", T.StringType()),
-    T.StructField("slice", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("column_types", T.StringType()),
-    T.StructField("committed_at", T.StringType()),
-])
+BUCKETS = 64
+BUCKET_COLUMN = "_bucket"
+
+COMMIT_SCHEMA = ("version string, parts array<struct<bucket: int, path: string, rows: bigint>>, "
+                 "table_schema string, column_types string, committed_at string")
+
+# Stored types that Spark's Parquet reader widens while it reads.
+READ_AS = {("int", "bigint"), ("int", "double"), ("float", "double")}
 
 
 class LoadError(RuntimeError):
@@ -68,6 +69,8 @@ def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+# ---------------------------------------------------------------- commits
+
 def commits(spark: SparkSession, root: str) -> DataFrame:
     """All commit records of a table (empty when nothing was published).
 
@@ -82,71 +85,160 @@ def commits(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], COMMIT_SCHEMA)
 
 
-def read_current(spark: SparkSession, root: str, slice_column: str | None = None) -> DataFrame:
-    """The published contents of a table.
+def latest_commit(spark: SparkSession, root: str) -> Row | None:
+    """The current version's record; only this one reaches the driver."""
+    return commits(spark, root).orderBy(F.desc("version")).first()
 
-    For a whole table this is its latest version. When slices were published
-    after it, the rows of each such slice come from the slice's latest version
-    instead (matched on ``slice_column``).
-    """
-    recs = commits(spark, root).collect()
-    whole = [r for r in recs if not r.slice]
-    if not whole:
+
+def _read_parts(spark: SparkSession, schema: T.StructType, parts: list) -> DataFrame:
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[part.path for part in parts])
+
+
+def _schema(commit: Row) -> T.StructType:
+    return T.StructType.fromJson(json.loads(commit.table_schema))
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame:
+    """The published contents of a table."""
+    commit = latest_commit(spark, root)
+    if commit is None:
         raise NothingPublished(f"nothing published at {root}")
-    base = max(whole, key=lambda r: r.version)
-    latest = {}
-    for r in recs:
-        if r.slice and r.version > base.version:
-            if r.slice not in latest or r.version > latest[r.slice].version:
-                latest[r.slice] = r
-    out = spark.read.parquet(base.path)
-    if latest:
-        if slice_column is None:
-            raise LoadError(f"{root} has slices but no slice column was given")
-        keys = sorted(latest)
-        out = out.filter(~F.col(slice_column).cast("string").isin(keys))
-        for k in keys:
-            out = out.unionByName(spark.read.parquet(latest[k].path), allowMissingColumns=True)
-    return out
+    return _read_parts(spark, _schema(commit), commit.parts)
+
 
+def published_types(spark: SparkSession, root: str) -> dict[str, str] | None:
+    """Load types of the columns that have values; None when nothing was published."""
+    commit = latest_commit(spark, root)
+    return None if commit is None else json.loads(commit.column_types)
+
+
+def publish(spark: SparkSession, root: str, version: str, parts: list[Row], schema: T.StructType,
+            column_types: dict | None = None) -> None:
+    """Make written folders the current version by appending a commit record."""
+    record = [(version, parts, schema.json(), json.dumps(column_types or {}),
+               time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime()))]
+    (spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1)
+     .write.mode("append").json(os.path.join(root, "commits")))
+    log.info("published %s rows as version %s", sum(part.rows for part in parts), version)
+
+
+# ---------------------------------------------------------------- writes
 
 def write_version(df: DataFrame, root: str, expected_rows: int | None = None,
-                  partition_by: list[str] | None = None) -> tuple[str, str, int]:
+                  partition_by: list[str] | None = None) -> tuple[str, list[Row]]:
     """Write a new version folder in parallel and check its row count.
 
-    Returns (version, path, rows). Raises LoadError when the written count
-    differs from ``expected_rows``.
+    Returns the version and its parts: the whole folder, or one part per bucket
+    when the rows are partitioned by BUCKET_COLUMN. Raises LoadError when the
+    written count differs from ``expected_rows``.
     """
-    version = _new_version()
+    spark, version = df.sparkSession, _new_version()
     path = os.path.join(root, "versions", version)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    written = df.sparkSession.read.parquet(path).count()
+    if partition_by == [BUCKET_COLUMN]:
+        counts = spark.read.schema(df.schema).parquet(path).groupBy(BUCKET_COLUMN).count().collect()
+        parts = [Row(bucket=r[0], path=f"{path}/{BUCKET_COLUMN}={r[0]}", rows=r[1]) for r in sorted(counts)]
+    else:
+        parts = [Row(bucket=None, path=path, rows=spark.read.parquet(path).count())]
+    written = sum(part.rows for part in parts)
     if expected_rows is not None and written != expected_rows:
         raise LoadError(f"wrote {written} rows, expected {expected_rows}")
-    return version, path, written
+    return version, parts
 
 
-def publish(spark: SparkSession, root: str, version: str, path: str, rows: int,
-            column_types: dict | None = None, slice_key: str | None = None) -> None:
-    """Make a written version current by appending its commit record."""
-    record = [(version, slice_key, path, int(rows), json.dumps(column_types or {}),
-               time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime()))]
-    (spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1)
-     .write.mode("append").json(os.path.join(root, "commits")))
-    log.info("published %s rows as version %s", rows, version)
+def _bucket(key: Column) -> Column:
+    """The bucket of a key; its text is hashed, so a wider number type changes nothing."""
+    return F.pmod(F.xxhash64(key.cast("string")), F.lit(BUCKETS)).cast("int")
+
+
+def _write(df: DataFrame, root: str, slice_column: str | None, expected_rows: int | None = None):
+    """A new version, in buckets if the table has a slice column.
+
+    Small buckets go to one task each, large ones to several.
+    """
+    if slice_column is None:
+        return write_version(df, root, expected_rows)
+    rows = df.withColumn(BUCKET_COLUMN, _bucket(F.col(quote_identifier(slice_column))))
+    return write_version(rows.hint("rebalance", BUCKET_COLUMN), root, expected_rows, [BUCKET_COLUMN])
 
 
 def replace_version(df: DataFrame, root: str, expected_rows: int | None = None,
                     allow_empty: bool = False, column_types: dict | None = None,
-                    slice_key: str | None = None,
-                    partition_by: list[str] | None = None) -> DataFrame:
-    """Stage a new version, check it and publish it atomically; return it read back."""
+                    slice_column: str | None = None) -> DataFrame:
+    """Stage a new version, check it and publish it atomically; return it read back.
+
+    With ``slice_column`` the table is kept in buckets, so that ``replace_slice``
+    can refresh the rows of one key later.
+    """
     spark = df.sparkSession
-    version, path, rows = write_version(df, root, expected_rows, partition_by)
-    if rows == 0 and not allow_empty:
+    version, parts = _write(df, root, slice_column, expected_rows)
+    if not allow_empty and not any(part.rows for part in parts):
         raise LoadError("refusing to publish an empty table (allow_empty not set)")
-    publish(spark, root, version, path, rows, column_types, slice_key)
-    return spark.read.parquet(path)
+    publish(spark, root, version, parts, df.schema, column_types)
+    return _read_parts(spark, df.schema, parts)
+
+
+def _aligned(df: DataFrame, commit: Row) -> DataFrame:
+    """``df`` in the column order of the table it is added to."""
+    names = _schema(commit).names
+    if set(names) != set(df.columns):
+        raise LoadError(f"columns differ from the table's: {sorted(set(names) ^ set(df.columns))}")
+    return df.select(*[quote_identifier(name) for name in names])
+
+
+def _readable(commit: Row, df: DataFrame) -> bool:
+    """Whether the stored files can be read with the types of ``df``."""
+    return all(field.dataType.simpleString() == new or (field.dataType.simpleString(), new) in READ_AS
+               for field, (_, new) in zip(_schema(commit), df.dtypes))
+
+
+def _stored_rows(commit: Row, parts: list, df: DataFrame) -> DataFrame:
+    """Rows of stored parts with the types of ``df``."""
+    stored = _read_parts(df.sparkSession, _schema(commit), parts)
+    return stored.select(*[F.col(quote_identifier(name)).cast(new).alias(name) for name, new in df.dtypes])
+
+
+def replace_slice(df: DataFrame, root: str, slice_column: str, key, column_types: dict | None = None) -> DataFrame:
+    """Replace the rows whose ``slice_column`` is ``key`` by ``df``, all-or-nothing; return the table.
+
+    ``df`` has the table's columns, with types at least as wide as the stored ones.
+    Only the key's bucket is written. All buckets are written once if a new type can't
+    be read from the stored files, as when a column without values gets numbers.
+    """
+    spark = df.sparkSession
+    commit = latest_commit(spark, root)
+    if commit is None:
+        return replace_version(df, root, allow_empty=True, column_types=column_types, slice_column=slice_column)
+    df = _aligned(df, commit)
+    in_place = _readable(commit, df) and all(part.bucket is not None for part in commit.parts)
+    bucket = spark.range(1).select(_bucket(F.lit(key))).first()[0]
+    kept = [part for part in commit.parts if in_place and part.bucket != bucket]
+    others = (_stored_rows(commit, [part for part in commit.parts if part not in kept], df)
+              .filter(~F.col(quote_identifier(slice_column)).cast("string").eqNullSafe(str(key))))
+    version, parts = _write(others.unionByName(df), root, slice_column)
+    publish(spark, root, version, kept + parts, df.schema, column_types)
+    return _read_parts(spark, df.schema, kept + parts)
+
+
+def append_rows(df: DataFrame, root: str, column_types: dict | None = None,
+                slice_column: str | None = None) -> DataFrame:
+    """Add rows to a table, all-or-nothing; return the table.
+
+    The rows get a folder of their own beside the stored ones. As in ``replace_slice``,
+    the whole table is written only if the stored files don't fit the new types.
+    """
+    spark = df.sparkSession
+    commit = latest_commit(spark, root)
+    if commit is None:
+        return replace_version(df, root, allow_empty=True, column_types=column_types, slice_column=slice_column)
+    df = _aligned(df, commit)
+    kept = commit.parts if _readable(commit, df) else []
+    added = df if kept else _stored_rows(commit, commit.parts, df).unionByName(df)
+    version, parts = _write(added, root, slice_column)
+    publish(spark, root, version, kept + parts, df.schema, column_types)
+    return _read_parts(spark, df.schema, kept + parts)

@@ -215,3 +215,93 @@ def test_sql_source_with_parameters_and_row_helper(spark, sf001):
     expected = (store.filter("activity_distance > 1000").groupBy("activity_type").count()
                 .collect())
     assert sorted(rows, key=repr) == sorted((tuple(r) for r in expected), key=repr)
+
+
+# ---------------------------------------------------------------- slices, types and side tables
+
+def _paths(spark, target):
+    return len(versioned.latest_commit(spark, target.root).parts)
+
+
+def test_reads_stay_one_scan_however_many_accounts_were_refreshed(spark):
+    target = Target.under(tempfile.mkdtemp(prefix="pacekit-slice-"), "activities", "acct")
+    schema = "id bigint, acct bigint, v string"
+    rows = [(n, n % 300, "a") for n in range(600)]
+    tables.typed_load(spark.createDataFrame(rows, schema), target)
+    plan = tables.read_table(spark, target)._jdf.queryExecution().executedPlan().toString()
+    assert _paths(spark, target) <= versioned.BUCKETS
+    for account in range(0, 300, 60):
+        tables.replace_slice(spark.createDataFrame([(account, account, "b")], schema), target, account)
+    again = tables.read_table(spark, target)._jdf.queryExecution().executedPlan().toString()
+    assert again.count("FileScan") == plan.count("FileScan") == 1 and "Union" not in again
+    assert _paths(spark, target) <= versioned.BUCKETS
+    got = sorted(map(tuple, tables.read_table(spark, target, with_slice=True).collect()))
+    changed = set(range(0, 300, 60))
+    assert got == sorted([r for r in rows if r[1] not in changed] + [(a, a, "b") for a in changed])
+
+
+def test_a_failed_slice_keeps_the_old_one(spark):
+    target = Target.under(tempfile.mkdtemp(prefix="pacekit-slice-"), "activities", "acct")
+    tables.typed_load(spark.createDataFrame([(1, 10), (2, 20)], "id bigint, acct bigint"), target)
+    failing = spark.range(3).select(
+        F.when(F.col("id") == 2, F.raise_error(F.lit("write failed"))).otherwise(F.col("id")).alias("id"),
+        F.lit(10).cast("bigint").alias("acct"))
+    with pytest.raises(Exception):
+        tables.replace_slice(failing, target, 10)
+    assert sorted(map(tuple, tables.read_table(spark, target, with_slice=True).collect())) == [(1, 10), (2, 20)]
+
+
+# Stored values, new values and the type both are read with afterwards.
+@pytest.mark.parametrize("old,new,dtype,expected", [
+    ([7, None], [3_000_000_000], "bigint", "bigint"),
+    ([3_000_000_000], [7], "bigint", "bigint"),
+    ([None, None], [5], "bigint", "int"),
+    ([5], [None], "bigint", "int"),
+    ([None], ["text"], "string", "string"),
+    ([None], [1.5], "double", "double"),
+])
+@pytest.mark.parametrize("load", ["slice", "append"])
+def test_types_widen_with_new_values(spark, old, new, dtype, expected, load):
+    target = Target.under(tempfile.mkdtemp(prefix="pacekit-types-"), "t", "acct")
+    schema = f"v {dtype}, acct bigint"
+    tables.typed_load(spark.createDataFrame([(v, 1) for v in old], schema), target)
+    added = spark.createDataFrame([(v, 2) for v in new], schema)
+    if load == "slice":
+        tables.replace_slice(added, target, 2)
+    else:
+        tables.append_table(added, target)
+    table = tables.read_table(spark, target)
+    assert dict(table.dtypes)["v"] == expected
+    assert sorted((r.v for r in table.collect()), key=repr) == sorted(old + new, key=repr)
+
+
+def test_types_without_a_common_one_are_refused(spark):
+    target = Target.under(tempfile.mkdtemp(prefix="pacekit-types-"), "t")
+    tables.typed_load(spark.createDataFrame([(5,)], "v bigint"), target)
+    with pytest.raises(ValueError):
+        tables.append_table(spark.createDataFrame([("five",)], "v string"), target)
+    assert [r.v for r in tables.read_table(spark, target).collect()] == [5]
+
+
+def test_side_tables_are_written_or_stop_the_run(spark, sf001):
+    from pacekit.operators import extract
+    from pacekit.plans import refresh
+    from pacekit.sources.tables import read_table
+    folder = tempfile.mkdtemp(prefix="pacekit-side-")
+    responses = read_table(spark, sf001, "api_responses")
+    with pytest.raises(extract.InvalidRecords):
+        refresh.write_quarantine(responses, folder)
+    with pytest.raises(refresh.PartialFetch):
+        refresh.write_response_errors(responses, folder)
+    assert os.listdir(folder) == []
+    problems = refresh.write_quarantine(responses, folder, on_invalid="quarantine")
+    errors = refresh.write_response_errors(responses, folder, allow_partial=True)
+    for name, written, expected in (("quarantine", problems, extract.record_problems(responses)),
+                                    ("response_errors", errors, extract.response_errors(responses))):
+        stored = refresh.published_table(spark, folder, name)
+        rows = sorted(map(tuple, stored.collect()), key=repr)
+        assert rows and rows == sorted(map(tuple, expected.select(*stored.columns).collect()), key=repr)
+        assert written.count() == len(rows)
+    # With nothing wrong, the default modes replace the tables by empty ones.
+    assert refresh.write_quarantine(responses.limit(0), folder).count() == 0
+    assert refresh.write_response_errors(responses.limit(0), folder).count() == 0
