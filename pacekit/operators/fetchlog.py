@@ -276,20 +276,35 @@ def complete_full_history_fetches(requests: DataFrame, responses: DataFrame) ->
             .select("run_id", "account_id", "first_fetched_at"))
 
 
+def missing_upstream(rows: DataFrame, requests: DataFrame, responses: DataFrame,
+                     accounts: DataFrame) -> DataFrame:
+    """(activity_id, athlete_id, evidence_run_id): rows that a later complete fetch no longer returned.
+
+    ``rows`` holds (activity_id, athlete_id, since). A complete full-history fetch of one of
+    the athlete's accounts that started after ``since`` proves the activity gone when none of
+    its pages holds it; the smallest such run is the evidence. Each account has one array of
+    complete fetches, and each of its activities one array of the fetches that returned it,
+    so a row is compared with arrays and never multiplied by fetches.
+    """
+    fetches = complete_full_history_fetches(requests, responses)
+    by_account = fetches.groupBy("account_id").agg(
+        F.collect_list(F.struct("run_id", "first_fetched_at")).alias("fetches"))
+    returned = (extract.page_record_ids(responses).join(fetches, ["run_id", "account_id"], "left_semi")
+                .groupBy("account_id", F.col("record_id").alias("activity_id"))
+                .agg(F.collect_set("run_id").alias("returned")))
+    owned = accounts.select("account_id", "athlete_id").join(by_account, "account_id")
+    without = F.filter("fetches", lambda fetch: (fetch["first_fetched_at"] > F.col("since"))
+                       & ~F.array_contains(F.coalesce("returned", F.array().cast("array<bigint>")), fetch["run_id"]))
+    return (rows.join(owned, "athlete_id").join(returned, ["account_id", "activity_id"], "left")
+            .withColumn("evidence", F.array_min(F.transform(without, lambda fetch: fetch["run_id"])))
+            .filter(F.col("evidence").isNotNull())
+            .groupBy("activity_id", "athlete_id").agg(F.min("evidence").alias("evidence_run_id")))
+
+
 def deleted_activity_candidates(store: DataFrame, requests: DataFrame, responses: DataFrame,
                                 accounts: DataFrame) -> DataFrame:
-    fetches = complete_full_history_fetches(requests, responses)
-    returned = (extract.page_record_ids(responses)
-                .select("run_id", "account_id", F.col("record_id").alias("activity_id"))
-                .distinct())
-    rows = store.distinct().select("activity_id", "athlete_id", "loaded_at")
-    owners = accounts.select("account_id", "athlete_id")
-    return (rows.join(owners, "athlete_id")
-            .join(fetches, "account_id")
-            .filter(F.col("first_fetched_at") > F.col("loaded_at"))
-            .join(returned, ["run_id", "account_id", "activity_id"], "left_anti")
-            .groupBy("activity_id", "athlete_id")
-            .agg(F.min("run_id").alias("evidence_run_id")))
+    rows = store.select("activity_id", "athlete_id", F.col("loaded_at").alias("since")).distinct()
+    return missing_upstream(rows, requests, responses, accounts)
 
 
 def landed_responses(responses: DataFrame, requests: DataFrame):

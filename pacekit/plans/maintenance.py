@@ -7,7 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pacekit.operators import extract, fetchlog, versions
+from pacekit.session import new_work_dir
 from pacekit.sinks import tables as sink_tables
+from pacekit.sinks import versioned
 from pacekit.sinks.tables import Target
 from pacekit.sources import ranged
 from pacekit.sources.sql import run_sql
@@ -55,6 +58,29 @@ def purge_published_tables(spark: SparkSession, accounts: DataFrame,
     return removed
 
 
+def sync_published_activities(spark: SparkSession, target: Target, responses: DataFrame,
+                              requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Bring a published activities table up to date: merge, remove, and publish once.
+
+    The newest fetched version of every activity is merged in. Activities that a later
+    complete fetch no longer returned go, and so do those of athletes who revoked access on
+    every account. The merged rows are staged in the shared work folder; the table is
+    replaced in a single commit after all of this, so a failure at any step keeps the old
+    one. The same responses again change nothing.
+    """
+    staged = f"{new_work_dir(spark, 'sync')}/merged"
+    (versions.upsert_activities(sink_tables.read_table(spark, target), extract.flatten_activities(responses))
+     .filter(F.col("activity_id").isNotNull()).write.parquet(staged))
+    merged = spark.read.parquet(staged)
+    gone = fetchlog.missing_upstream(merged.select("activity_id", "athlete_id", F.col("version_at").alias("since")),
+                                     requests, responses, accounts).select("activity_id")
+    kept = (merged.join(gone, "activity_id", "left_anti").join(revoked_athletes(accounts), "athlete_id", "left_anti")
+            .select(*merged.columns))
+    out = versioned.replace_version(kept, target.root, allow_empty=True)
+    log.info("sync merged %d rows and removed %d", merged.count(), merged.count() - out.count())
+    return out
+
+
 def dedupe_published_table(spark: SparkSession, target: Target) -> DataFrame:
     """Remove exactly repeated rows from a published table and replace it atomically."""
     current = sink_tables.read_table(spark, target, with_slice=True)

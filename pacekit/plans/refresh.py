@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pacekit.operators import extract
+from pacekit.operators import extract, repair
 from pacekit.schemas import ACTIVITY_COLUMNS, ATHLETE_COLUMNS
 from pacekit.session import new_work_dir
 from pacekit.sinks import tables, versioned
@@ -160,6 +160,29 @@ def _load(rows: DataFrame, folder: str, name: str, account_id: int | None) -> in
                              allow_empty=account_id is not None, slice_key=account_id)[1]
 
 
+def recover_quarantined(responses: DataFrame, folder: str) -> DataFrame:
+    """Repair what can be repaired in the quarantine and add it to the activities table, each record once.
+
+    The table knows which page element each of its rows came from, so records that an
+    earlier run added aren't added again. The quarantine keeps all other invalid records.
+    Returns every recovered record with its origin and repaired keys.
+    """
+    spark = responses.sparkSession
+    recovered, _ = _counted(repair.recover_records(responses), f"{new_work_dir(spark, 'recovered')}/records")
+    target = Target.under(folder, "activities", SLICE_COLUMN)
+    published = tables.read_table(spark, target, with_slice=True)
+    origin = [F.col("account_id").alias(SLICE_COLUMN), F.col("response_id").alias("source_response_id"),
+              F.col("position").alias("source_position")]
+    new = (recovered.select(*ACTIVITY_COLUMNS, *origin)
+           .join(published.select("source_response_id", "source_position"), ["source_response_id", "source_position"],
+                 "left_anti").select(*published.columns))
+    if not new.isEmpty():
+        tables.append_table(new, target)
+    remaining = extract.record_problems(responses).join(recovered, ["response_id", "position"], "left_anti")
+    _replace_side_table(remaining, folder, "quarantine")
+    return recovered
+
+
 def published_table(spark: SparkSession, folder: str, name: str, with_origin: bool = False) -> DataFrame:
     """A refreshed table as readers see it, or with the columns on its rows' origin."""
     return tables.read_table(spark, Target.under(folder, name, SLICE_COLUMN), with_slice=with_origin)

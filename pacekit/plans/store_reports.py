@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pacekit.operators import approx, graph, profile, reports
+from pacekit.operators import approx, graph, profile, reports, training
 from pacekit.sources.tables import read_table
 
 
@@ -47,6 +47,16 @@ def training_streaks(spark: SparkSession, tables: str) -> DataFrame:
     return reports.training_streaks(store(spark, tables))
 
 
+def merge_overlapping_recordings(spark: SparkSession, tables: str) -> DataFrame:
+    """Sessions of every athlete, with recordings that overlap counted as one outing."""
+    return training.merge_recordings(store(spark, tables))
+
+
+def training_load_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily load of every athlete, with the fitness and fatigue that it leads to."""
+    return training.load_trend(store(spark, tables))
+
+
 def rolling_7day_distance(spark: SparkSession, tables: str) -> DataFrame:
     """Per athlete and active day: distance and activities over the trailing 7 days."""
     return reports.rolling_7day_distance(store(spark, tables))
