@@ -25,6 +25,8 @@ SLOTS = 2**16
 SAMPLE = 2000
 #: N-grams that count in full; of longer texts the mean counts as so many.
 EVIDENCE = 60
+#: Bytes whose n-grams are looked up at once.
+SLICE = 250_000
 UNDETERMINED = "und"
 
 PREDICTION = "struct<language: string, score: double, ambiguous: boolean>"
@@ -52,24 +54,34 @@ def codewords(languages: int) -> np.ndarray:
     return best
 
 
-def gram_slots(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(slots, offsets) of the hashed 2-grams and 4-grams that start at each byte."""
-    code = np.zeros(len(data) + 4, dtype=np.uint32)
+def _lowered(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The byte before each byte and on: every text starts after a space."""
+    code = np.zeros(len(data) + 4, dtype=np.uint8)
     code[1:len(data) + 1] = _LOWER[data]
-    code[offsets[:-1][np.diff(offsets) > 0]] = 0x20   # a text starts after a space
+    code[offsets[:-1][np.diff(offsets) > 0]] = 0x20
+    return code
+
+
+def _slots(code: np.ndarray) -> np.ndarray:
+    code = code.astype(np.uint32)
     pair = code[:-1] | code[1:] << np.uint32(8)
     four = pair[:-2] | pair[2:] << np.uint32(16)
-    slots = np.empty((len(data), 2), dtype=np.uint32)
-    slots[:, 0] = pair[:len(data)] * np.uint32(0x9E3779B1) >> np.uint32(16)
-    slots[:, 1] = four[:len(data)] * np.uint32(0x85EBCA77) >> np.uint32(16)
-    return slots.ravel(), offsets * 2
+    slots = np.empty((len(code) - 4, 2), dtype=np.uint32)
+    slots[:, 0] = pair[:len(slots)] * np.uint32(0x9E3779B1) >> np.uint32(16)
+    slots[:, 1] = four[:len(slots)] * np.uint32(0x85EBCA77) >> np.uint32(16)
+    return slots.ravel()
+
+
+def gram_slots(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(slots, offsets) of the hashed 2-grams and 4-grams that start at each byte."""
+    return _slots(_lowered(data, offsets)), offsets * 2
 
 
 @dataclass
 class LanguageCode:
     languages: list[str]
     code: np.ndarray      # languages x bits
-    weights: np.ndarray   # slots x bits: evidence of an n-gram for +1
+    weights: np.ndarray   # bits x slots: evidence of an n-gram for +1
     trust: np.ndarray     # weight of each bit
 
     @classmethod
@@ -77,26 +89,35 @@ class LanguageCode:
         """From the n-gram counts of each language (languages x SLOTS)."""
         code = codewords(len(languages))
         share = (counts + 0.1) / (counts.sum(axis=1, keepdims=True) + 0.1 * SLOTS)
-        weights = np.empty((SLOTS, code.shape[1]), dtype=np.float32)
+        weights = np.zeros((code.shape[1], SLOTS), dtype=np.float32)
         trust = np.ones(code.shape[1])
         for bit, side in enumerate(code.T):
             if (side == side[:1]).all():
-                weights[:, bit] = 0
                 continue
-            weights[:, bit] = np.log(share[side > 0].mean(axis=0) / share[side < 0].mean(axis=0))
+            weights[bit] = np.log(share[side > 0].mean(axis=0) / share[side < 0].mean(axis=0))
             # How far apart the bit's two sides lie, per n-gram, in its weaker language.
-            trust[bit] = max((side * (share @ weights[:, bit])).min(), 0.01)
+            trust[bit] = max((side * (share @ weights[bit])).min(), 0.01)
         return cls(languages, code, weights, trust / trust.sum())
 
+    def margins(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Summed evidence of each text's n-grams for each bit.
+
+        It is added up bit by bit over SLICE bytes at a time, so memory grows with
+        neither the length of a text nor the number of languages.
+        """
+        code, total = _lowered(data, offsets), np.zeros((len(offsets) - 1, len(self.weights)))
+        for start in range(0, len(data), SLICE):
+            slots = _slots(code[start:start + SLICE + 4])
+            bounds = np.clip(offsets - start, 0, SLICE) * 2
+            texts = np.flatnonzero(np.diff(bounds))
+            for bit, weights in enumerate(self.weights):
+                total[texts, bit] += np.add.reduceat(weights[slots], bounds[texts], dtype=np.float64)
+        return total
+
     def predict(self, texts: pa.Array) -> pa.Array:
         data, offsets = text_bytes(texts)
-        slots, bounds = gram_slots(data, offsets)
-        n = np.diff(bounds)
-        margins = np.zeros((len(texts), self.code.shape[1]))
-        if len(slots):
-            evidence = self.weights[slots]
-            margins[n > 0] = np.add.reduceat(evidence, bounds[:-1][n > 0], axis=0, dtype=np.float64)
-        margins /= np.maximum(1, n / EVIDENCE)[:, None]
+        n = np.diff(offsets) * 2
+        margins = self.margins(data, offsets) / np.maximum(1, n / EVIDENCE)[:, None]
         loss = np.logaddexp(0, -self.code[None] * margins[:, None]) @ self.trust
         fit = np.exp((loss.min(axis=1, keepdims=True) - loss) * self.code.shape[1])
         fit /= fit.sum(axis=1, keepdims=True)
