@@ -14,6 +14,12 @@ and looking up an arc follows those references back to the merge that cut it, or
 to the start. Every word has exactly one path through the automaton whose arc
 labels spell it. These labels are its encoding, and printing them decodes it.
 
+Words are read byte by byte, through a table of transitions on bytes. After some
+bytes, all that matters for the rest of the word is the longest suffix that an arc
+label may start with, and the last arc of the path up to each place in it. Each such
+situation is a state of the table, each transition is worked out from the arcs when a
+word first takes it, and from then on a byte costs one lookup.
+
 The files read are those of the `tokenizers` library with a BPE model, a word-end
 suffix and byte-level symbols. Texts give the same ids as with that library.
 """
@@ -23,6 +29,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -33,12 +40,27 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pacekit.llm.textarrays import HashIndex, blocks, mix, running_hash, span_hashes
+from pacekit.llm.textarrays import blocks
 
-#: Encoded words each worker remembers; only speed depends on it.
+#: Encoded words and table states that each worker remembers; only speed depends on it.
 REMEMBERED_WORDS = 400_000
-#: Words of more bytes go through the automaton one by one.
-LONG_WORD = 48
+KNOWN_STATES = 200_000
+#: Letters and numbers that Unicode assigned after version 16. The `tokenizers` library takes
+#: them for unassigned, so they are neither when texts are split.
+NEWER_CHARACTERS = "".join(
+    "-".join(chr(int(code, 16)) for code in span.split("-")) for span in """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F""".split())
+#: Capital letters newer than Python's own Unicode tables, and their small letters.
+NEWER_CASE = {
+    0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB,
+    0xA7DC: 0x19B, **{c: c + 0x20 for c in range(0x10D50, 0x10D66)}, **{c: c + 0x1B for c in range(0x16EA0, 0x16EB9)}}
+NEWER_CAPITALS = regex.compile(f"[{''.join(map(chr, NEWER_CASE))}]")
+#: Marks in place of an arc: before a word, and where no path leads.
+WORD_START, NO_ARC = -1, -2
 
 
 def byte_symbols() -> list[str]:
@@ -53,11 +75,12 @@ def byte_symbols() -> list[str]:
 
 
 class MergeAutomaton:
-    """Tokens as arcs; see the module's description."""
+    """Tokens as arcs; see the module's description. Words and labels are bytes."""
 
-    def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], suffix: str):
-        self.ids = vocabulary
+    def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], suffix: str,
+                 symbols: list[str] | None = None):
         self.suffix = suffix
+        self.ids = vocabulary
         size = max(vocabulary.values(), default=-1) + 1
         self.cut: dict[tuple[int, int], int] = {}   # merge that removed arc v after u
         self.made = [-1] * size                     # merge that made the token, -1: a symbol
@@ -67,7 +90,39 @@ class MergeAutomaton:
                                      if len(t.removesuffix(suffix)) == 1}
         for k, (u, v) in enumerate(merges):
             self._add_gadget(k, u, v)
-        self.longest = max((len(t.removesuffix(suffix)) for t in self.arcs), default=1)
+        self._spell(symbols or byte_symbols())
+
+    def _spell(self, symbols: list[str]) -> None:
+        """Labels as bytes: of arcs inside a word, of those that end one, and all they start with."""
+        byte_of = {symbol: byte for byte, symbol in enumerate(symbols)}
+        self.inside: dict[bytes, int] = {}
+        self.ending: dict[bytes, int] = {}
+        self.length = [0] * len(self.made)
+        self.beginnings = {b""}
+        for label, token in self.arcs.items():
+            plain = label.removesuffix(self.suffix)
+            spelled = bytes(byte_of[c] for c in plain)
+            (self.inside if plain == label else self.ending)[spelled] = token
+            self.length[token] = len(spelled)
+            self.beginnings.update(spelled[:n] for n in range(1, len(spelled)))
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start the table of transitions anew, with the state before a word."""
+        self.states: dict[tuple, int] = {}
+        self.tails: list[tuple] = []                  # of each state: suffix, and last arc up to each place in it
+        self.next: list[dict[int, int]] = []
+        self.last: list[dict[int, int]] = []          # arc that ends a word with this byte
+        self._state(b"", (WORD_START,))
+
+    def _state(self, suffix: bytes, before: tuple) -> int:
+        key = suffix, before
+        if key not in self.states:
+            self.states[key] = len(self.tails)
+            self.tails.append(key)
+            self.next.append({})
+            self.last.append({})
+        return self.states[key]
 
     def _add_gadget(self, k: int, u: str, v: str) -> None:
         first, second, merged = self.arcs.get(u), self.arcs.get(v), self.ids.get(u + v)
@@ -94,106 +149,46 @@ class MergeAutomaton:
             else:
                 before, state = made[state], self.right[state]
 
-    def encode(self, word: str) -> list[int]:
-        """Ids of one pre-split word, given in byte symbols."""
-        state = [-1] * (len(word) + 1)   # the last arc of the path that spells word[:i]
-        begin = [0] * (len(word) + 1)
-        for i in range(1, len(word) + 1):
-            end = self.suffix if i == len(word) else ""
-            for j in range(max(0, i - self.longest), i):
-                token = self.arcs.get(word[j:i] + end, -1)
-                if token >= 0 and (j == 0 or state[j] >= 0 and self.follows(state[j], token)):
-                    state[i], begin[i] = token, j
-                    break
-        path, i = [], len(word)
-        while i > 0 and state[i] >= 0:
-            path.append(state[i])
-            i = begin[i]
-        return path[::-1]
-
-
-class TransitionTables:
-    """The automaton's arcs as arrays, to take many words through it at once."""
-
-    def __init__(self, automaton: MergeAutomaton, symbols: list[str]):
-        byte_of = {s: b for b, s in enumerate(symbols)}
-        self.longest = automaton.longest
-        spelled = [[], []]   # of arcs inside a word, and of those that end one
-        for token, i in automaton.arcs.items():
-            plain = token.removesuffix(automaton.suffix)
-            spelled[plain != token].append((bytes(byte_of[c] for c in plain), i))
-        self.arcs = []
-        for arcs in spelled:
-            data = np.frombuffer(b"".join(t for t, _ in arcs), dtype=np.uint8)
-            ends = np.cumsum([len(t) for t, _ in arcs])
-            starts = np.append(0, ends[:-1])
-            self.arcs.append((HashIndex(span_hashes(running_hash(data), starts, ends)),
-                              np.array([i for _, i in arcs] + [-1])))
-        self.made, self.left, self.right = (np.array(x, dtype=np.int64) for x in (
-            automaton.made, automaton.left, automaton.right))
-        pairs = np.array(list(automaton.cut), dtype=np.uint64).reshape(-1, 2)
-        self.cut = HashIndex(self._pair(pairs[:, 0], pairs[:, 1]))
-        self.cut_by = np.array([*automaton.cut.values(), np.iinfo(np.int64).max])
-
-    @staticmethod
-    def _pair(state: np.ndarray, token: np.ndarray) -> np.ndarray:
-        return mix((state.astype(np.uint64) << np.uint64(32)) | token.astype(np.uint64))
-
-    def follows(self, state: np.ndarray, token: np.ndarray) -> np.ndarray:
-        """`MergeAutomaton.follows` for many states and tokens."""
-        result = np.zeros(len(state), dtype=bool)
-        rows = np.arange(len(state))
-        before = np.full(len(state), np.iinfo(np.int64).max)
-        while len(rows):
-            made_state, made_token = self.made[state], self.made[token]
-            uncut = self.cut_by[self.cut.find(self._pair(state, token))] >= before
-            ended = np.maximum(made_state, made_token) < 0
-            result[rows[uncut & ended]] = True
-            newer = made_token >= made_state
-            before = np.where(newer, made_token + 1, made_state)
-            state, token = (np.where(newer, state, self.right[state]),
-                            np.where(newer, self.left[token], token))
-            on = uncut & ~ended
-            rows, state, token, before = rows[on], state[on], token[on], before[on]
-        return result
-
-    def encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
-               ) -> tuple[np.ndarray, np.ndarray]:
-        """(ids, ids per word) of the words data[starts:ends]."""
-        order = np.argsort(starts - ends, kind="stable")   # the longest first
-        starts, length = starts[order], (ends - starts)[order]
-        sums = running_hash(data)
-        most = int(length.max(initial=0))
-        state = np.full((most + 1, len(starts)), -1, dtype=np.int32)
-        begin = np.zeros((most + 1, len(starts)), dtype=np.int32)
-        for i in range(1, most + 1):
-            reach = np.searchsorted(-length, -i, "right")
-            last = np.searchsorted(-length, -i, "left")   # from here on, words end at i
-            for ending, rows in enumerate((np.arange(last), np.arange(last, reach))):
-                index, ids = self.arcs[ending]
-                for j in range(max(0, i - self.longest), i):
-                    if not len(rows):
-                        break
-                    token = ids[index.find(span_hashes(sums, starts[rows] + j, starts[rows] + i))]
-                    hit = np.flatnonzero(token >= 0)
-                    if j:
-                        before = state[j, rows[hit]]
-                        hit = hit[before >= 0]
-                        hit = hit[self.follows(state[j, rows[hit]], token[hit])]
-                    state[i, rows[hit]], begin[i, rows[hit]] = token[hit], j
-                    rows = np.delete(rows, hit)
-        # Walk each path back from the word's end.
-        tokens, owners = [], []
-        rows, at = np.arange(len(starts)), length.copy()
-        while len(rows):
-            tokens.append(state[at, rows])
-            owners.append(order[rows])
-            at = begin[at, rows]
-            rows, at = rows[at > 0], at[at > 0]
-        owner = np.concatenate(owners or [np.empty(0, np.int64)])[::-1]
-        token = np.concatenate(tokens or [np.empty(0, np.int32)])[::-1]
-        token = token[np.argsort(owner, kind="stable")].astype(np.int32)
-        return token, np.bincount(owner, minlength=len(starts))
+    def _arc(self, labels: dict[bytes, int], read: bytes, before: tuple) -> int:
+        """The one arc that continues the path to the end of what was read."""
+        for place, state in enumerate(before):
+            token = labels.get(read[place:])
+            if token is not None and state != NO_ARC and (state == WORD_START or self.follows(state, token)):
+                return token
+        return NO_ARC
+
+    def _step(self, state: int, byte: int) -> int:
+        """Work out a transition: the arc up to here, and what is left that an arc may start with."""
+        suffix, before = self.tails[state]
+        read = suffix + bytes([byte])
+        before += (self._arc(self.inside, read, before),)
+        start = next(n for n in range(len(read) + 1) if read[n:] in self.beginnings)
+        to = self.next[state][byte] = self._state(read[start:], before[start:])
+        return to
+
+    def _end(self, state: int, byte: int) -> int:
+        suffix, before = self.tails[state]
+        token = self.last[state][byte] = self._arc(self.ending, suffix + bytes([byte]), before)
+        return token
+
+    def encode(self, word: bytes) -> list[int]:
+        """Ids of one pre-split word. What no arc spells is left out."""
+        if len(self.tails) > KNOWN_STATES:
+            self._forget()
+        state, path, following = 0, [0], self.next
+        for byte in word[:-1]:
+            to = following[state].get(byte)
+            state = self._step(state, byte) if to is None else to
+            path.append(state)
+        token = self.last[state].get(word[-1])
+        if token is None:
+            token = self._end(state, word[-1])
+        ids, at = [], len(word)
+        while token >= 0:
+            ids.append(token)
+            at -= self.length[token]
+            token = self.tails[path[at]][1][-1]
+        return ids[::-1]
 
 
 class Tokenizer:
@@ -204,8 +199,10 @@ class Tokenizer:
         model, split = spec["model"], spec["pre_tokenizer"]["pretokenizers"][0]
         self.automaton = MergeAutomaton(model["vocab"], [tuple(m) for m in model["merges"]],
                                         model["end_of_word_suffix"])
-        self.pieces = regex.compile(split["pattern"]["Regex"] + r"|\n")
-        self.symbols = byte_symbols()
+        known = split["pattern"]["Regex"]
+        for kind in (r"\p{L}", r"\p{N}"):
+            known = known.replace(kind, f"[{kind}--[{NEWER_CHARACTERS}]]")
+        self.pieces = regex.compile(known, regex.V1)
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special = special
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, special)) + ")")
@@ -213,35 +210,17 @@ class Tokenizer:
         for token, i in [*model["vocab"].items(), *special.items()]:
             labels[i] = token
         self.labels = pa.array(labels, pa.string())
-        self.tables = TransitionTables(self.automaton, self.symbols)
         self.special_ids = {"\n" + t: np.int32(i).tobytes() for t, i in special.items()}
         self.known = dict(self.special_ids)
 
     def _learn(self, runs: list[str]) -> None:
         """Encode runs of text without white space and remember their ids as int32 bytes."""
-        text = "\n".join(runs) + "\n"
-        pieces = self.pieces.findall(text)   # they cover all of the text, with the line breaks
-        data = np.frombuffer(text.encode(), dtype=np.uint8)
-        characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
-        bounds = characters[np.cumsum([0, *map(len, pieces)])]
-        starts, ends = bounds[:-1], bounds[1:]
-        breaks = data[starts] == 0x0A
-        run = np.cumsum(breaks)[~breaks]
-        starts, ends = starts[~breaks], ends[~breaks]
-        long = ends - starts > LONG_WORD
-        ids, counts = self.tables.encode(data, starts[~long], ends[~long])
-        if long.any():
-            own, ids = iter(np.split(ids, np.cumsum(counts)[:-1])), []
-            for is_long, a, b in zip(long, starts, ends, strict=True):
-                ids.append(self.automaton.encode("".join(self.symbols[c] for c in data[a:b]))
-                           if is_long else next(own))
-            counts = np.array([len(x) for x in ids])
-            ids = np.concatenate(ids).astype(np.int32)
-        cuts = np.cumsum(np.bincount(run, counts, len(runs)).astype(np.int64)) * 4
-        encoded, at = ids.tobytes(), 0
-        for one, cut in zip(runs, cuts.tolist(), strict=True):
-            self.known[one] = encoded[at:cut]
-            at = cut
+        encode, pieces = self.automaton.encode, self.pieces.findall
+        for run in runs:
+            ids = array("i")
+            for piece in pieces(run):
+                ids.extend(encode(piece.encode()))
+            self.known[run] = ids.tobytes()
 
     def _parts(self, text: str) -> list[str]:
         """The text's runs without white space, normalised.
@@ -257,6 +236,8 @@ class Tokenizer:
                 # Letters are lowered one by one: a final sigma is not special.
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
             part = part.lower()
+            if NEWER_CAPITALS.search(part):
+                part = part.translate(NEWER_CASE)
             # str.split also splits at four control characters that are not white space here.
             odd = any(c in part for c in "\x1c\x1d\x1e\x1f")
             parts += filter(None, regex.split(r"\s+", part)) if odd else part.split()
