@@ -1,22 +1,25 @@
 """Score texts with a compression-style language model: bits per byte by context mixing.
 
 A word is coded bit by bit. One predictor per context length, from none to five
-preceding bytes, looks up how often the next bit was 1 there. Each context has counts
-of its own, however many there are.
-Their predictions are mixed in the logistic domain, with weights chosen by a gate:
-the longest context that is known, and the bit's place in its byte. The weights
-learn online, one small batch after another, and an adaptive map then corrects the
-mixed probability by how often such predictions came true.
-
-Whole words are also predicted by their own counts, and by how often the text itself
-has had them so far, which adapts to its language and to repetition. All counts cover
-all training texts. Only the mixing weights are fitted on a bounded sample.
+preceding bytes, knows how often the next bit was 1 there. Their predictions are mixed
+in the logistic domain, with weights chosen by a gate: the longest context that is known,
+and the bit's place in its byte. The weights learn online, and an adaptive map then
+corrects the mixed probability by how often such predictions came true.
+
+The counts never leave the tasks. Byte grams, each a byte with the five before it, are
+dealt to tasks by the two bytes before the last. So a task has all grams of its contexts
+of two and more bytes, and counts them itself; contexts of one byte or none are few and
+shared by all. Every task fits the weights on all of its grams, and only these weights and
+the map are brought together. Words then meet the scores of their grams in a join.
+
+Whole words are also predicted by their own counts in the corpus, by how often the text
+itself has had them so far, and by what followed the word before them earlier in the
+text. So a text's score depends on the order of its words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,21 +31,24 @@ from pacekit.llm.textarrays import (
 )
 
 ORDERS = 6                 # contexts of 0 to 5 bytes
-SAMPLE = 300_000           # bytes that the mixing weights are fitted on
+SHARED_ORDERS = 2          # contexts of 0 and 1 byte are counted once for all tasks
+CHUNK_GRAMS = 100_000      # grams that a task works on at once, about
 SHARED_WORDS = 2**17       # most frequent words, looked up without a join
 HELD_WORDS = 500_000       # distinct words that a task gathers before it passes them on
-HELD_CONTEXTS = 4_000_000  # the same for contexts
 
 #: Part of a word's probability that comes from its count in the corpus.
 BY_COUNT = 0.6
 #: The same for its count so far in the text, which rises to BY_TEXT: half of it after SLOW words.
 BY_TEXT = 0.2
 SLOW = 20
+#: The same for what followed the last word before, which counts more the more often it stood there.
+BY_PAIR = 0.3
 
 WORD_END, TEXT_END = 0x20, 0x0A
 #: Added to both counts of a context, and the step of the online learning.
 PRIOR = 0.05
-RATE = 0.002
+RATE = 0.05
+STEPS = 33                 # of the mixed log-odds, from -8 to 8, that the map corrects
 _LIMIT = 12.0
 
 
@@ -65,47 +71,41 @@ def byte_grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return grams
 
 
-def bit_contexts(grams: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
-    """(keys, ones): each predictor's context for one bit of the grams' last byte, and its value.
+def next_bits(grams: np.ndarray, times: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """(zeros, ones), grams x 8: how often each bit of a gram's last byte was 0 and 1 in its context.
 
-    Different contexts have different keys.
+    The context is the `order` bytes before, and the bits of the byte before this one. All
+    grams with the same context have to be given.
     """
-    last = grams & np.uint64(0xFF)
-    node = (np.uint64(1) << np.uint64(bit)) | last >> np.uint64(8 - bit)
-    keys = np.empty((len(grams), ORDERS), dtype=np.uint64)
-    for order in range(ORDERS):
-        context = grams >> np.uint64(8) & np.uint64((1 << 8 * order) - 1)
-        keys[:, order] = mix(context << np.uint64(16) | node << np.uint64(4) | np.uint64(order))
-    return keys, (last >> np.uint64(7 - bit) & np.uint64(1)).astype(np.int64)
-
-
-class ContextCounts:
-    """How often the next bit was 0 and 1 in each context."""
-
-    def __init__(self, keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray):
-        order = np.argsort(keys)
-        # The entry at the end stands for every context that isn't known.
-        self.keys = np.append(keys[order], np.uint64(2**64 - 1))
-        self.zeros, self.ones = (np.append(n[order], 0).astype(np.float32) for n in (zeros, ones))
-        bits = max(1, len(keys).bit_length())
-        self.shift = np.uint64(64 - bits)
-        self.first = np.searchsorted(self.keys[:-1], np.arange(1 << bits, dtype=np.uint64) << self.shift
-                                     ).astype(np.int32)
-
-    def __reduce__(self) -> tuple:
-        # The places in `first` are found again, so they needn't be sent to every executor.
-        return ContextCounts, (self.keys[:-1], self.zeros[:-1], self.ones[:-1])
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(zeros, ones) of each key, in its shape."""
-        wanted = keys.ravel()
-        at = self.first[wanted >> self.shift]
-        on = np.flatnonzero(self.keys[at] < wanted)
-        while len(on):
-            at[on] += 1
-            on = on[self.keys[at[on]] < wanted[on]]
-        at[self.keys[at] != wanted] = len(self.keys) - 1
-        return tuple(n[at].astype(float).reshape(keys.shape) for n in (self.zeros, self.ones))
+    keys = grams & np.uint64((1 << 8 * (order + 1)) - 1)
+    by_key = np.argsort(keys)
+    keys, times = keys[by_key], times[by_key].astype(float)
+    zeros, ones = np.empty((2, len(grams), 8))
+    for bit in range(8):
+        node = keys >> np.uint64(8 - bit)
+        first = np.flatnonzero(np.append(True, node[1:] != node[:-1])) if len(node) else np.empty(0, int)
+        sizes = np.diff(np.append(first, len(node)))
+        value = (keys >> np.uint64(7 - bit) & np.uint64(1)).astype(float)
+        if len(node):
+            one = np.repeat(np.add.reduceat(times * value, first), sizes)
+            ones[by_key, bit] = one
+            zeros[by_key, bit] = np.repeat(np.add.reduceat(times, first), sizes) - one
+    return zeros, ones
+
+
+class SharedCounts:
+    """Counts of the contexts of no byte and one byte: at most 65,536 pairs of bytes."""
+
+    def __init__(self, pairs: np.ndarray, times: np.ndarray):
+        self.counts = np.zeros((SHARED_ORDERS, 2, 1 << 16, 8), np.float32)
+        for order in range(SHARED_ORDERS):
+            self.counts[order][:, pairs.astype(int)] = next_bits(pairs, times, order)
+
+    def all_orders(self, grams: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """2 x orders x grams x 8: zeros and ones of every predictor, for all grams of some contexts."""
+        pairs = (grams & np.uint64(0xFFFF)).astype(int)
+        return np.stack([self.counts[order][:, pairs] if order < SHARED_ORDERS else next_bits(grams, times, order)
+                         for order in range(ORDERS)], axis=1)
 
 
 def _gate(totals: np.ndarray, bit: int) -> np.ndarray:
@@ -113,52 +113,53 @@ def _gate(totals: np.ndarray, bit: int) -> np.ndarray:
     return bit * ORDERS + np.where(known.any(axis=1), ORDERS - 1 - known[:, ::-1].argmax(axis=1), 0)
 
 
-@dataclass
-class MixingModel:
-    counts: ContextCounts
-    weights: np.ndarray    # gate x predictor
-    refined: np.ndarray    # gate x 33 steps of the mixed prediction: corrected log-odds
-
-    @classmethod
-    def learn(cls, counts: ContextCounts, grams: np.ndarray) -> MixingModel:
-        """Fit the weights and the map online on `grams`, which the counts include."""
-        gates = 8 * ORDERS
-        weights = np.full((gates, ORDERS), 0.3)
-        steps = np.linspace(-8, 8, 33)
-        right = np.tile(_squash(steps)[:, None] * [[1.0]], (gates, 1, 1))[:, :, 0] * 20
-        seen = np.full((gates, 33), 20.0)
-        model = cls(counts, weights, np.tile(steps, (gates, 1)))
-        for part in np.array_split(grams, max(1, len(grams) // 500)):
+class Mixer:
+    """Weights of the predictors by gate, and the map that corrects what they give."""
+
+    def __init__(self, weights: np.ndarray | None = None, refined: np.ndarray | None = None):
+        gates, steps = 8 * ORDERS, np.linspace(-8, 8, STEPS)
+        self.weights = np.full((gates, ORDERS), 1 / ORDERS) if weights is None else weights
+        self.refined = np.tile(steps, (gates, 1)) if refined is None else refined
+        # How much each gate has learned from, and how often its steps came true.
+        self.learned = np.zeros(gates)
+        self.right = np.tile(_squash(steps), (gates, 1))
+        self.seen = np.ones((gates, STEPS))
+
+    @staticmethod
+    def _inputs(counts: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
+        zeros, ones = counts[0, :, :, bit].T, counts[1, :, :, bit].T
+        return np.log((ones + PRIOR) / (zeros + PRIOR)), zeros + ones
+
+    def learn(self, grams: np.ndarray, times: np.ndarray, counts: np.ndarray) -> None:
+        """Learn online from grams in random order; each counts as often as the corpus has it."""
+        shuffled = np.random.default_rng(11).permutation(len(grams))
+        for part in np.array_split(shuffled, max(1, len(grams) // 500)):
             for bit in range(8):
+                value = (grams[part] >> np.uint64(7 - bit) & np.uint64(1)).astype(float)
                 # The predictors forget the byte that they are asked about.
-                keys, value = bit_contexts(part, bit)
-                inputs, totals = model._inputs(keys, value)
+                own = np.stack([1 - value, value])[:, None, :]
+                without = np.maximum(counts[:, :, part, bit] - own, 0)[..., None]
+                inputs, totals = self._inputs(without, 0)
                 gate = _gate(totals, bit)
-                mixed = np.einsum("ij,ij->i", inputs, weights[gate])
-                error = value - _squash(mixed)
-                np.add.at(weights, gate, RATE * error[:, None] * inputs)
-                step = np.clip(np.rint((mixed + 8) * 2), 0, 32).astype(int)
-                np.add.at(right, (gate, step), value)
-                np.add.at(seen, (gate, step), 1)
-        model.refined = _stretch(np.clip(right / seen, 1e-5, 1 - 1e-5))
-        return model
-
-    def _inputs(self, keys: np.ndarray, forget: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        zeros, ones = self.counts.find(keys)
-        if forget is not None:
-            zeros = np.maximum(zeros - (forget == 0)[:, None], 0)
-            ones = np.maximum(ones - (forget == 1)[:, None], 0)
-        return np.log((ones + PRIOR) / (zeros + PRIOR)), zeros + ones
-
-    def log2(self, grams: np.ndarray) -> np.ndarray:
+                mixed = np.einsum("ij,ij->i", inputs, self.weights[gate])
+                error = (value - _squash(mixed)) * times[part]
+                weight = np.bincount(gate, times[part], len(self.weights))
+                pull = np.stack([np.bincount(gate, error * column, len(weight)) for column in inputs.T], axis=1)
+                self.weights += RATE * pull / np.maximum(weight, 1)[:, None]
+                self.learned += weight
+                step = gate * STEPS + np.clip(np.rint((mixed + 8) * 2), 0, STEPS - 1).astype(int)
+                self.right += np.bincount(step, value * times[part], self.right.size).reshape(self.right.shape)
+                self.seen += np.bincount(step, times[part], self.seen.size).reshape(self.seen.shape)
+
+    def log2(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Log2 probability of each gram's last byte after its context."""
         result = np.zeros(len(grams))
         for bit in range(8):
-            keys, value = bit_contexts(grams, bit)
-            inputs, totals = self._inputs(keys)
+            value = grams >> np.uint64(7 - bit) & np.uint64(1)
+            inputs, totals = self._inputs(counts, bit)
             gate = _gate(totals, bit)
             mixed = np.clip(np.einsum("ij,ij->i", inputs, self.weights[gate]), -8, 8)
-            low = np.minimum(((mixed + 8) * 2).astype(int), 31)
+            low = np.minimum(((mixed + 8) * 2).astype(int), STEPS - 2)
             part = (mixed + 8) * 2 - low
             corrected = self.refined[gate, low] * (1 - part) + self.refined[gate, low + 1] * part
             one = (_squash(mixed) + _squash(corrected)) / 2
@@ -166,6 +167,62 @@ class MixingModel:
         return result
 
 
+def _whole_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(grams, times) in chunks that hold all grams of their contexts; they come sorted by context."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    for batch in batches:
+        held.append((batch.column("gram").to_numpy().view(np.uint64), batch.column("n").to_numpy()))
+        if sum(len(grams) for grams, _ in held) >= CHUNK_GRAMS:
+            grams, times = (np.concatenate(part) for part in zip(*held))
+            contexts = grams >> np.uint64(8) & np.uint64(0xFFFF)
+            whole = int(np.flatnonzero(contexts != contexts[-1])[-1]) + 1 if contexts[0] != contexts[-1] else 0
+            held = [(grams[whole:], times[whole:])]
+            if whole:
+                yield grams[:whole], times[:whole]
+    if held and len(held[0][0]):
+        yield tuple(np.concatenate(part) for part in zip(*held))
+
+
+def score_grams(grams: DataFrame) -> DataFrame:
+    """(gram, log2): the mixed probability of every gram's last byte. Grams with n = 0 aren't learned from."""
+    context = F.shiftright("gram", 8).bitwiseAND(0xFFFF)
+    dealt = grams.repartition(context).sortWithinPartitions(context).checkpoint()
+    pairs = (grams.groupBy(F.col("gram").bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("n").alias("n")).toArrow())
+    shared = grams.sparkSession.sparkContext.broadcast(
+        SharedCounts(pairs["pair"].to_numpy().view(np.uint64), pairs["n"].to_numpy()))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mixer = Mixer()
+        for own, times in _whole_contexts(batches):
+            known = times > 0
+            if known.any():
+                own, times = own[known], times[known]
+                mixer.learn(own, times, shared.value.all_orders(own, times))
+        learned = np.repeat(mixer.learned, ORDERS)
+        total = np.concatenate([mixer.weights.ravel() * learned, mixer.right.ravel()])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(len(total))), pa.array(total), pa.array(np.concatenate([learned, mixer.seen.ravel()]))],
+            ["place", "total", "weight"])
+
+    # The tasks' weights are averaged by what they have learned from; their maps are added up.
+    table = (dealt.mapInArrow(learn, "place bigint, total double, weight double").groupBy("place")
+             .agg(F.sum("total").alias("total"), F.sum("weight").alias("weight")).orderBy("place").toArrow())
+    mean = table["total"].to_numpy() / np.maximum(table["weight"].to_numpy(), 1e-9)
+    if len(mean):
+        weights = np.where(table["weight"].to_numpy() > 0, mean, 1 / ORDERS)[:8 * ORDERS * ORDERS].reshape(-1, ORDERS)
+        refined = _stretch(np.clip(mean[weights.size:], 1e-5, 1 - 1e-5)).reshape(-1, STEPS)
+        mixer = grams.sparkSession.sparkContext.broadcast(Mixer(weights, refined))
+    else:
+        mixer = grams.sparkSession.sparkContext.broadcast(Mixer())
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own, times in _whole_contexts(batches):
+            log2 = mixer.value.log2(own, shared.value.all_orders(own, times))
+            yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(log2)], ["gram", "log2"])
+
+    return dealt.mapInArrow(score, "gram bigint, log2 double")
+
+
 def _log10(model_log2: np.ndarray, frequency: np.ndarray) -> np.ndarray:
     """Log10 probability of words by the mixed bits and by their frequency in the corpus."""
     model = model_log2 * np.log10(2) + np.log10(1 - BY_COUNT)
@@ -173,16 +230,29 @@ def _log10(model_log2: np.ndarray, frequency: np.ndarray) -> np.ndarray:
     return np.where(known, np.log10(10.0**model + BY_COUNT * frequency + ~known), model)
 
 
-def _from_text(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """(share, part): how far the text's own counts are used at each word, and what they give it."""
-    owner = words.text
-    place = np.arange(len(owner)) - words.first[owner]
-    keys = owner.astype(np.uint64) << np.uint64(51) | words.hashes() >> np.uint64(13)
+def _times_before(keys: np.ndarray) -> np.ndarray:
+    """How often each key has occurred before its place."""
     order = np.argsort(keys, kind="stable")
     new = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0)) if len(keys) else order
     before = np.empty(len(keys), dtype=np.int64)
     before[order] = np.arange(len(keys)) - np.repeat(new, np.diff(np.append(new, len(keys))))
-    return BY_TEXT * place / (place + SLOW), BY_TEXT * before / (place + SLOW)
+    return before
+
+
+def _from_text(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """(share, part): how far the text's own counts are used at each word, and what they give it."""
+    owner, hashes = words.text, words.hashes()
+    place = np.arange(len(owner)) - words.first[owner]
+    own = owner.astype(np.uint64) << np.uint64(51)
+    before = _times_before(own | hashes >> np.uint64(13))
+    share, part = BY_TEXT * place / (place + SLOW), BY_TEXT * before / (place + SLOW)
+
+    # The word before, and the pair of both: the same pair earlier in the text predicts this word.
+    last = np.append(np.uint64(0), hashes[:-1])
+    followed = np.append(0, before[:-1]) * (place > 0)
+    again = _times_before(own | mix(last * np.uint64(3) ^ hashes) >> np.uint64(13)) * (place > 0)
+    pair_share, pair_part = BY_PAIR * followed / (followed + 1), BY_PAIR * np.minimum(again, followed) / (followed + 1)
+    return pair_share + (1 - pair_share) * share, pair_part + (1 - pair_share) * part
 
 
 def _joined(words: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -236,7 +306,7 @@ def count_words(documents: DataFrame, text: Column, training: Column) -> DataFra
 
 
 def count_grams(words: DataFrame, texts: int) -> DataFrame:
-    """(gram, n): the byte grams of all training words, and of the ends of `texts` texts."""
+    """(gram, n): the byte grams of all words and of text ends, and how often training texts have them."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, n = np.empty(0, np.uint64), np.empty(0)
         for batch in batches:
@@ -248,58 +318,24 @@ def count_grams(words: DataFrame, texts: int) -> DataFrame:
                                          ["gram", "n"])
 
     ends = words.sparkSession.createDataFrame([(TEXT_END, texts)], "gram bigint, n bigint")
-    return (words.filter("n > 0").mapInArrow(count, "gram bigint, n bigint").unionByName(ends)
+    return (words.mapInArrow(count, "gram bigint, n bigint").unionByName(ends)
             .groupBy("gram").agg(F.sum("n").alias("n")))
 
 
-def count_contexts(grams: DataFrame) -> ContextCounts:
-    """The counts of every context in the grams."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-
-        def merge() -> None:
-            keys, back = np.unique(np.concatenate([h[0] for h in held]), return_inverse=True)
-            held[:] = [(keys, *(np.bincount(back, np.concatenate([h[i] for h in held]), len(keys)) for i in (1, 2)))]
-
-        def passed_on() -> pa.RecordBatch:
-            keys, zeros, ones = held.pop()
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(zeros), pa.array(ones)],
-                                              ["key", "zeros", "ones"])
-
-        for batch in batches:
-            own, n = batch.column("gram").to_numpy().view(np.uint64), batch.column("n").to_numpy()
-            for bit in range(8):
-                keys, value = bit_contexts(own, bit)
-                times = np.repeat(n.astype(float), ORDERS)
-                ones = np.repeat(value, ORDERS)
-                held.append((keys.ravel(), times * (1 - ones), times * ones))
-            if sum(len(h[0]) for h in held) > HELD_CONTEXTS:
-                merge()
-                if len(held[0][0]) > HELD_CONTEXTS // 2:
-                    yield passed_on()
-        if held:
-            merge()
-            yield passed_on()
+def _word_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(word, gram): the hash of every word with each of its grams."""
+    for batch in batches:
+        data, offsets = _joined(batch.column("word"), WORD_END)
+        hashes = span_hashes(running_hash(data), offsets[:-1], offsets[1:] - 1)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(hashes, np.diff(offsets)).view(np.int64)), pa.array(byte_grams(data, offsets).view(np.int64))],
+            ["word", "gram"])
 
-    table = (grams.filter("n > 0").mapInArrow(count, "key bigint, zeros double, ones double").groupBy("key")
-             .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).toArrow())
-    return ContextCounts(table["key"].to_numpy().view(np.uint64), table["zeros"].to_numpy(),
-                         table["ones"].to_numpy())
 
-
-def fitting_sample(grams: DataFrame) -> np.ndarray:
-    """About SAMPLE grams in random order, each as often as its share of all bytes gives it."""
-    total = max(1, grams.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
-    chance = F.pmod(F.xxhash64("gram"), F.lit(2**30)) / F.lit(2.0**30)
-    rows = (grams.select("gram", F.floor(F.col("n") * F.lit(SAMPLE / total) + chance).alias("times"))
-            .filter("times > 0").orderBy("gram").toArrow())
-    own = np.repeat(rows["gram"].to_numpy().view(np.uint64), rows["times"].to_numpy())
-    return np.random.default_rng(11).permutation(own)
-
-
-def learn_mixing(grams: DataFrame) -> MixingModel:
-    """The model from the counts of all grams. Its table grows with the number of contexts."""
-    return MixingModel.learn(count_contexts(grams), fitting_sample(grams))
+def spell_words(words: DataFrame, grams: DataFrame) -> DataFrame:
+    """(word, log2): each word's hash and the log2 probability of its bytes and its end."""
+    return (words.mapInArrow(_word_grams, "word bigint, gram bigint").join(grams, "gram")
+            .groupBy("word").agg(F.sum("log2").alias("log2")))
 
 
 def score_texts(documents: DataFrame, *, training: Column, id_column: str = "doc_id",
@@ -318,28 +354,30 @@ def score_texts(documents: DataFrame, *, training: Column, id_column: str = "doc
     texts = documents.filter(training).count()
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     total, distinct = total + texts, distinct + (texts > 0)
-    model = learn_mixing(count_grams(words, texts).checkpoint())
-    shared_model = spark.sparkContext.broadcast(model)
+    grams = score_grams(count_grams(words, texts)).checkpoint()
     floor = np.log10(total + 0.5 * (distinct + 1))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = _joined(batch.column("word"), WORD_END)
-            grams, back = np.unique(byte_grams(data, offsets), return_inverse=True)
-            log2 = np.add.reduceat(shared_model.value.log2(grams)[back], offsets[:-1]) if len(data) else []
-            n = batch.column("n").to_numpy()
             hashes = span_hashes(running_hash(data), offsets[:-1], offsets[1:] - 1)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch.column("n")], ["word", "n"])
+
+    def known_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = batch.column("n").to_numpy()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), pa.array(n), pa.array(np.log10(n + 0.5) - floor),
-                 pa.array(_log10(np.asarray(log2, dtype=float), n / max(total, 1)))], ["word", "n", "base", "score"])
+                [batch.column("word"), batch.column("n"), pa.array(np.log10(n + 0.5) - floor),
+                 pa.array(_log10(batch.column("log2").to_numpy(), n / max(total, 1)))], ["word", "n", "base", "score"])
 
-    scored = words.mapInArrow(score, "word bigint, n bigint, base double, score double").checkpoint()
+    scored = (words.mapInArrow(name, "word bigint, n bigint").join(spell_words(words, grams), "word")
+              .mapInArrow(known_words, "word bigint, n bigint, base double, score double").checkpoint())
     frequent = scored.orderBy(F.desc("n"), "word").limit(SHARED_WORDS).toArrow()
     common = HashIndex(frequent["word"].to_numpy().view(np.uint64)), np.stack(
         [(frequent["n"].to_numpy() > 0).astype(float), frequent["base"].to_numpy(),
          frequent["score"].to_numpy()])
     shared_words = spark.sparkContext.broadcast(common)
-    end = _log10(model.log2(np.array([TEXT_END], np.uint64)), np.array([texts / max(total, 1)]))
+    end = _log10(np.array([grams.filter(F.col("gram") == TEXT_END).first().log2]), np.array([texts / max(total, 1)]))
     end_values = [float(texts > 0), float(np.log10(texts + 0.5) - floor), float(end[0])]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

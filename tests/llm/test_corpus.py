@@ -226,26 +226,51 @@ def test_scores(documents, empty):
     assert context_mixing.score_texts(empty, training=F.lit(True)).count() == 0
 
 
-def test_every_context_has_its_own_counts(spark):
+def test_every_context_has_its_own_counts():
     import numpy as np
-    grams = np.unique(np.random.default_rng(4).integers(0, 2**48, 20_000))
-    table = spark.range(1).select(F.explode(F.lit(grams)).alias("gram")).withColumn("n", F.lit(3).cast("bigint"))
-    counts = context_mixing.count_contexts(table)
-    keys, value = context_mixing.bit_contexts(grams.view(np.uint64), 7)
-    zeros, ones = counts.find(keys[:, -1])
-    expected = collections.Counter((g >> 1, g & 1) for g in grams.tolist())
-    assert zeros.tolist() == [3 * expected[g >> 1, 0] for g in grams.tolist()]
-    assert ones.tolist() == [3 * expected[g >> 1, 1] for g in grams.tolist()]
-    assert not np.any(counts.find(keys[:, -1] ^ np.uint64(1 << 20)))
-
-
-def test_the_fitting_sample_goes_by_frequency(spark):
-    often = 10**6
-    table = spark.range(2 * context_mixing.SAMPLE).select(
-        F.col("id").alias("gram"), F.when(F.col("id") < 50, often).otherwise(1).cast("bigint").alias("n"))
-    sample = context_mixing.fitting_sample(table)
-    assert set(range(50)) <= set(sample.tolist())
-    assert abs(len(sample) - context_mixing.SAMPLE) < 1000
+    rng = np.random.default_rng(4)
+    grams = np.unique(rng.integers(0, 2**20, 20_000).astype(np.uint64) | rng.integers(0, 3, 20_000).astype(np.uint64) << np.uint64(40))
+    times = rng.integers(0, 5, len(grams))
+    for order in (0, 1, 2, 5):
+        zeros, ones = context_mixing.next_bits(grams, times, order)
+        for bit in (0, 3, 7):
+            expected = collections.Counter()
+            for gram, n in zip(grams.tolist(), times.tolist()):
+                expected[(gram & (1 << 8 * (order + 1)) - 1) >> 7 - bit] += n
+            nodes = [(gram & (1 << 8 * (order + 1)) - 1) >> 8 - bit for gram in grams.tolist()]
+            assert zeros[:, bit].tolist() == [expected[2 * node] for node in nodes]
+            assert ones[:, bit].tolist() == [expected[2 * node + 1] for node in nodes]
+
+
+def test_chunks_hold_whole_contexts(monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+    grams = np.sort(np.random.default_rng(6).integers(0, 2**24, 5000) % 40 * 256 + 7)
+    batches = [pa.RecordBatch.from_arrays([pa.array(g), pa.array(np.ones(len(g), int))], ["gram", "n"])
+               for g in np.array_split(grams, 30)]
+    for size in (1, 100, 10**6):
+        monkeypatch.setattr(context_mixing, "CHUNK_GRAMS", size)
+        chunks = [g.astype(int) for g, _ in context_mixing._whole_contexts(batches)]
+        assert np.concatenate(chunks).tolist() == grams.tolist()
+        assert all(a[-1] >> 8 != b[0] >> 8 for a, b in zip(chunks, chunks[1:]))
+
+
+def test_grams_sum_to_one_and_common_ones_score_higher(spark):
+    often = {ord("a"): 5000, ord("b"): 300}
+    rows = [(byte, often.get(byte, 0)) for byte in range(256)]
+    scores = {r.gram: 2.0**r.log2 for r in context_mixing.score_grams(spark.createDataFrame(rows, "gram bigint, n bigint")).collect()}
+    assert abs(sum(scores.values()) - 1) < 1e-6 and scores[ord("a")] > 0.85 > 0.2 > scores[ord("b")] > 0.03
+
+
+def test_the_order_of_words_counts(spark):
+    rnd = random.Random(9)
+    phrases = [rnd.choices(["ka", "lon", "mira", "tus", "re", "vi", "sola", "pen", "dor", "uma", "fel"], k=6) for _ in range(4)]
+    text = [word for _ in range(60) for word in rnd.choice(phrases)]
+    shuffled = rnd.sample(text, len(text))
+    rows = [(0, " ".join(text)), (1, " ".join(shuffled)), *[(n, " ".join(rnd.choice(phrases))) for n in range(2, 60)]]
+    found = {r.doc_id: r.score for r in context_mixing.score_texts(
+        spark.createDataFrame(rows, "doc_id bigint, text string"), training=F.col("doc_id") > 1).collect()}
+    assert found[0] > 0.9 * found[1]   # both are below zero
 
 
 def test_main_text():
