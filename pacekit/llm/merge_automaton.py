@@ -214,13 +214,18 @@ class Tokenizer:
         self.known = dict(self.special_ids)
 
     def _learn(self, runs: list[str]) -> None:
-        """Encode runs of text without white space and remember their ids as int32 bytes."""
-        encode, pieces = self.automaton.encode, self.pieces.findall
+        """Encode runs of text without white space and remember their ids as int32 bytes.
+
+        Their pieces are remembered too: a word is encoded once, whatever stands around it.
+        """
+        known, encode, pieces = self.known, self.automaton.encode, self.pieces.findall
         for run in runs:
-            ids = array("i")
-            for piece in pieces(run):
-                ids.extend(encode(piece.encode()))
-            self.known[run] = ids.tobytes()
+            ids = []
+            for piece in [run] if run.isascii() and run.isalpha() else pieces(run):
+                if piece not in known:
+                    known[piece] = array("i", encode(piece.encode())).tobytes()
+                ids.append(known[piece])
+            known[run] = b"".join(ids)
 
     def _parts(self, text: str) -> list[str]:
         """The text's runs without white space, normalised.
