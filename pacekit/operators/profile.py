@@ -22,6 +22,7 @@ NO_VALUES = "VARCHAR(255)"
 PROFILE_SCHEMA = ("ordinal int, column_name string, spark_type string, non_null bigint, "
                   "boolean_domain boolean, max_digits int, max_length int, max_text int, "
                   "row_count bigint")
+PROFILE_COLUMNS = [column.split()[0] for column in PROFILE_SCHEMA.split(", ")]
 TYPES_SCHEMA = "ordinal int, column_name string, sql_type string, load_type string"
 
 
@@ -84,12 +85,15 @@ def _digits_sql(c: str) -> str:
     return f"length(replace(CAST({c} AS STRING), '-', ''))"
 
 
-def profile_columns(df: DataFrame) -> DataFrame:
+def profile_columns(df: DataFrame, by: str | None = None) -> DataFrame:
     """One row per column: ordinal, name, Spark type and the profile measures.
 
-    All measures come from a single aggregation over the table.
+    All measures come from a single aggregation over the table. With ``by`` the rows
+    of each value of that column are profiled for themselves.
     """
-    one = df.selectExpr(*_profile_aggs(df))
+    keys = [] if by is None else [by]
+    df, grouped = df.drop(*keys), df.groupBy(*keys)
+    one = grouped.agg(*[F.expr(measure) for measure in _profile_aggs(df)])
     rows = []
     for i, field in enumerate(df.schema.fields):
         dt = field.dataType
@@ -115,7 +119,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
             f"'max_length', CAST(CASE WHEN {n} > 0 THEN {length} END AS INT), "
             f"'max_text', CAST(CASE WHEN {n} > 0 THEN {text} END AS INT), "
             f"'row_count', CAST(rows AS BIGINT))")
-    return one.selectExpr(f"inline(array({', '.join(rows)}))")
+    return one.selectExpr(*map(_q, keys), f"inline(array({', '.join(rows)}))")
 
 
 def _kind(dtype) -> str:
@@ -165,7 +169,8 @@ def types_from_profile(profile: DataFrame, schema: T.StructType) -> DataFrame:
                  .when(kind == "fractional", F.lit("DOUBLE"))
                  .when(kind == "string", varchar_load)
                  .otherwise(other_load))
-    return profile.select("ordinal", "column_name", sql_type.alias("sql_type"),
+    keys = [c for c in profile.columns if c not in PROFILE_COLUMNS]
+    return profile.select(*keys, "ordinal", "column_name", sql_type.alias("sql_type"),
                           load_type.alias("load_type"))
 
 
@@ -229,6 +234,22 @@ def collect_value_types(df: DataFrame) -> tuple[dict[str, str], int]:
     return typed, rows[0].row_count if rows else df.count()
 
 
+def collect_value_types_by(df: DataFrame, key: str) -> list[tuple[object, dict[str, str]]]:
+    """For each value of ``key`` in ascending order, the load types of the columns with values.
+
+    One pass over the table; a row per key and column reaches the driver.
+    """
+    profile = profile_columns(df, by=key)
+    rows = profile.collect()
+    typed = types_from_profile(df.sparkSession.createDataFrame(rows, profile.schema), df.drop(key).schema)
+    valued = {(row[key], row.column_name) for row in rows if row.non_null}
+    found = {row[key]: {} for row in rows}
+    for row in typed.collect():
+        if (row[key], row.column_name) in valued:
+            found[row[key]][row.column_name] = row.load_type
+    return sorted(found.items())
+
+
 def common_type(stored: str, new: str) -> str:
     """The load type that holds the values of both: the wider number or the longer text."""
     types = [stored, new]

@@ -45,6 +45,11 @@ def activity_change_log(spark: SparkSession, tables: str) -> DataFrame:
     return versions.activity_change_log(extract.flatten_activities(_responses(spark, tables)))
 
 
+def sync_change_log(spark: SparkSession, tables: str) -> DataFrame:
+    """Each edit of activities fetched by small frequent syncs; one activity may hold half of all rows."""
+    return versions.activity_change_log(extract.flatten_activities(read_table(spark, tables, "sync_responses")))
+
+
 def store_vs_api_diff(spark: SparkSession, tables: str) -> DataFrame:
     """new / changed / unchanged / store_only per activity between store and API."""
     latest = versions.latest_activity_versions(

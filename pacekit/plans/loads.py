@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pacekit.operators import extract
 from pacekit.operators.profile import coerce, collect_load_types
@@ -36,6 +37,15 @@ def replace_activity_table(spark: SparkSession, tables_dir: str, target: Target,
     return tables.replace_table(source, target, allow_empty=allow_empty)
 
 
+def append_runs_widening_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append every fetch run's activities to a new table, and report how its column types changed."""
+    rows = extract.activity_rows(read_table(spark, tables_dir, "api_responses"))
+    runs = rows.filter(F.size("problems") == 0).select(*ACTIVITY_COLUMNS, F.col("run_id").alias(tables.RUN_COLUMN))
+    folder = new_work_dir(spark, "runs")
+    runs.write.parquet(f"{folder}/parsed")
+    return tables.append_runs(spark.read.parquet(f"{folder}/parsed"), Target.under(folder, "activities"))
+
+
 def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse all landed responses and replace the activities and athletes tables.
 

@@ -67,7 +67,15 @@ ACTIVITY_STORE = T.StructType(
 
 ATHLETE_COLUMNS = ["athlete_id", "athlete_full_name"]
 
+ATHLETE_STORE = T.StructType([
+    T.StructField("athlete_id", T.LongType()),
+    T.StructField("athlete_full_name", T.StringType()),
+    T.StructField("loaded_at", T.TimestampNTZType()),
+])
+
 DECLARED = {
+    "athlete_store": ATHLETE_STORE,
+    "sync_responses": API_RESPONSES,
     "accounts": ACCOUNTS,
     "fetch_requests": FETCH_REQUESTS,
     "api_responses": API_RESPONSES,

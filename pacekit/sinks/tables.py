@@ -14,7 +14,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pacekit.operators.profile import coerce, collect_value_types, complete_types, widen_types
+from pacekit.operators.profile import (
+    coerce, collect_value_types, collect_value_types_by, complete_types, widen_types,
+)
 from pacekit.sinks import versioned
 from pacekit.sinks.versioned import LoadError, validate_table_name
 
@@ -22,7 +24,8 @@ log = logging.getLogger("pacekit.sinks")
 
 # Columns that record which account, response and page element a row came from.
 # They are stored with the rows; readers of the table don't see them.
-ORIGIN_COLUMNS = ["source_account_id", "source_response_id", "source_position"]
+RUN_COLUMN = "source_run_id"
+ORIGIN_COLUMNS = ["source_account_id", "source_response_id", "source_position", RUN_COLUMN]
 
 
 @dataclass(frozen=True)
@@ -103,6 +106,33 @@ def append_table(df: DataFrame, target: Target) -> tuple[DataFrame, dict[str, st
     return out, complete_types(types, out.columns)
 
 
+def append_runs(df: DataFrame, target: Target) -> DataFrame:
+    """Add the rows of every run that the table doesn't have yet, and report each change of a type.
+
+    ``df`` has a RUN_COLUMN. Runs count in ascending order, each as if it were appended by
+    itself: a column's type is that of all values up to the run. All new runs are typed in
+    one pass and appended in one commit, so a failure leaves the table as it was.
+
+    Returns (run_id, column_name, old_type, new_type): the columns whose type is new or
+    changed with a run.
+    """
+    spark = df.sparkSession
+    types = versioned.published_types(spark, target.root)
+    if types is not None:
+        known = versioned.read_current(spark, target.root).select(RUN_COLUMN).distinct()
+        df = df.join(known, RUN_COLUMN, "left_anti").select(*df.columns)
+    columns = [c for c in df.columns if c != RUN_COLUMN]
+    changes = []
+    for run, found in collect_value_types_by(df, RUN_COLUMN):
+        old = {} if types is None else complete_types(types, columns)
+        types = widen_types(types or {}, found)
+        new = complete_types(types, columns)
+        changes += [(run, c, old.get(c), new[c]) for c in columns if old.get(c) != new[c]]
+    if changes or not df.isEmpty():
+        append_table(df, target)
+    return spark.createDataFrame(changes, "run_id bigint, column_name string, old_type string, new_type string")
+
+
 def rewrite_table(df: DataFrame, target: Target) -> DataFrame:
     """Replace a table by changed rows of its own, all-or-nothing, with its column types as they are."""
     types = versioned.published_types(df.sparkSession, target.root)

@@ -305,3 +305,27 @@ def test_side_tables_are_written_or_stop_the_run(spark, sf001):
     # With nothing wrong, the default modes replace the tables by empty ones.
     assert refresh.write_quarantine(responses.limit(0), folder).count() == 0
     assert refresh.write_response_errors(responses.limit(0), folder).count() == 0
+
+
+def test_runs_widen_types_as_if_appended_one_by_one(spark):
+    target = Target.under(tempfile.mkdtemp(prefix="pacekit-runs-"), "t")
+    schema = f"n bigint, s string, x double, {tables.RUN_COLUMN} bigint"
+    runs = {3: [(5, None, None), (5, None, None)], 7: [(3_000_000_000, "é", None)], 9: [(None, "longer text", 1.5)],
+            11: [(1, "x", float("nan"))]}
+    rows = [(*row, run) for run, some in runs.items() for row in some]
+    expected, old = [], {}
+    for run in runs:
+        so_far = spark.createDataFrame([r for r in rows if r[-1] <= run], schema).drop(tables.RUN_COLUMN)
+        new = {r.column_name: r.load_type for r in infer_column_types(so_far).collect()}
+        expected += [(run, c, old.get(c), t) for c, t in new.items() if old.get(c) != t]
+        old = new
+    # The first two runs are appended alone; a run that is there already isn't added again.
+    got = []
+    for last in (7, 11, 11):
+        some = spark.createDataFrame([r for r in rows if r[-1] <= last], schema)
+        got += map(tuple, tables.append_runs(some, target).collect())
+    assert sorted(got) == sorted(expected)
+    stored = tables.read_table(spark, target)
+    assert stored.columns == ["n", "s", "x"]
+    assert sorted(((r.n, r.s, r.x) for r in stored.collect()), key=repr) == sorted(
+        ((n, s, None if x != x else x) for n, s, x, _ in rows), key=repr)

@@ -114,3 +114,31 @@ def test_a_failed_sync_keeps_the_table(spark, sf0001, tmp_path):
         with pytest.raises(Exception):
             maintenance.sync_published_activities(spark, target, *inputs)
         assert tables.read_table(spark, target).count() == store.count()
+
+
+def test_change_log_of_an_activity_that_fills_half_the_table(spark, sf0001):
+    from collections import Counter
+
+    from pacekit.plans import api_reports
+    flat = extract.flatten_activities(read_table(spark, sf0001, "sync_responses")).collect()
+    hot = Counter(r.activity_id for r in flat).most_common(1)[0][1]
+    assert hot > 0.3 * len(flat)
+    expected, last = [], {}
+    for r in sorted((r for r in flat if r.activity_id is not None), key=lambda r: (r.fetched_at, r.response_id, r.position)):
+        before = last.get(r.activity_id)
+        changed = sorted(c for c in ACTIVITY_COLUMNS if before is not None and r[c] != before[c])
+        if changed:
+            expected.append((r.activity_id, r.response_id, r.position, r.fetched_at, changed))
+        last[r.activity_id] = r
+    assert expected and sorted(map(tuple, api_reports.sync_change_log(spark, sf0001).collect())) == sorted(expected)
+
+
+def test_purge_keeps_other_athletes_as_they_are(spark, sf001, tmp_path):
+    athletes, accounts = read_table(spark, sf001, "athlete_store"), read_table(spark, sf001, "accounts")
+    target = Target.under(str(tmp_path), "athletes")
+    versioned.replace_version(athletes, target.root)
+    revoked = {r.athlete_id for r in maintenance.revoked_athletes(accounts).collect()}
+    kept = sorted((tuple(r) for r in athletes.collect() if r.athlete_id not in revoked), key=repr)
+    for removed in (athletes.count() - len(kept), 0):
+        assert maintenance.purge_published_tables(spark, accounts, [target]) == {"athletes": removed}
+        assert sorted(map(tuple, tables.read_table(spark, target).collect()), key=repr) == kept
