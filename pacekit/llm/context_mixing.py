@@ -48,6 +48,7 @@ WORD_END, TEXT_END = 0x20, 0x0A
 #: Added to both counts of a context, and the step of the online learning.
 PRIOR = 0.05
 RATE = 0.05
+SHORT_GRAMS = 1 << 16      # below this, a gram is a byte with at most one before it in the word
 STEPS = 33                 # of the mixed log-odds, from -8 to 8, that the map corrects
 _LIMIT = 12.0
 
@@ -218,9 +219,10 @@ def score_grams(grams: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own, times in _whole_contexts(batches):
             log2 = mixer.value.log2(own, shared.value.all_orders(own, times))
-            yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(log2)], ["gram", "log2"])
+            yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(log2.astype(np.float32))],
+                                             ["gram", "log2"])
 
-    return dealt.mapInArrow(score, "gram bigint, log2 double")
+    return dealt.mapInArrow(score, "gram bigint, log2 float")
 
 
 def _log10(model_log2: np.ndarray, frequency: np.ndarray) -> np.ndarray:
@@ -322,20 +324,42 @@ def count_grams(words: DataFrame, texts: int) -> DataFrame:
             .groupBy("gram").agg(F.sum("n").alias("n")))
 
 
-def _word_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(word, gram): the hash of every word with each of its grams."""
-    for batch in batches:
-        data, offsets = _joined(batch.column("word"), WORD_END)
-        hashes = span_hashes(running_hash(data), offsets[:-1], offsets[1:] - 1)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(hashes, np.diff(offsets)).view(np.int64)), pa.array(byte_grams(data, offsets).view(np.int64))],
-            ["word", "gram"])
+def _named_words(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hashes, grams, offsets) of words: word i has grams[offsets[i]:offsets[i + 1]]."""
+    data, offsets = _joined(words, WORD_END)
+    hashes = span_hashes(running_hash(data), offsets[:-1], offsets[1:] - 1)
+    return hashes.view(np.int64), byte_grams(data, offsets), offsets
 
 
 def spell_words(words: DataFrame, grams: DataFrame) -> DataFrame:
-    """(word, log2): each word's hash and the log2 probability of its bytes and its end."""
-    return (words.mapInArrow(_word_grams, "word bigint, gram bigint").join(grams, "gram")
+    """(word, n, log2): each word's hash, its count, and the log2 probability of its bytes and its end.
+
+    The grams of a word's first two bytes are at most 65,536, so their scores are shared.
+    The others meet theirs in a join.
+    """
+    first = grams.filter(F.col("gram") < SHORT_GRAMS).toArrow()
+    scores = np.zeros(SHORT_GRAMS)
+    scores[first["gram"].to_numpy()] = first["log2"].to_numpy()
+    shared = words.sparkSession.sparkContext.broadcast(scores)
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, own, offsets = _named_words(batch.column("word"))
+            known = np.where(own < SHORT_GRAMS, shared.value[own % np.uint64(SHORT_GRAMS)], 0)
+            begun = np.add.reduceat(known, offsets[:-1]) if len(hashes) else np.empty(0)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes), batch.column("n"), pa.array(begun)], ["word", "n", "begun"])
+
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, own, offsets = _named_words(batch.column("word"))
+            rest = own >= SHORT_GRAMS
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(hashes, np.diff(offsets))[rest]),
+                                              pa.array(own[rest].view(np.int64))], ["word", "gram"])
+
+    rest = (words.mapInArrow(others, "word bigint, gram bigint").join(grams, "gram")
             .groupBy("word").agg(F.sum("log2").alias("log2")))
+    return (words.mapInArrow(begin, "word bigint, n bigint, begun double").join(rest, "word", "left")
+            .select("word", "n", (F.col("begun") + F.coalesce("log2", F.lit(0.0))).alias("log2")))
 
 
 def score_texts(documents: DataFrame, *, training: Column, id_column: str = "doc_id",
@@ -357,12 +381,6 @@ def score_texts(documents: DataFrame, *, training: Column, id_column: str = "doc
     grams = score_grams(count_grams(words, texts)).checkpoint()
     floor = np.log10(total + 0.5 * (distinct + 1))
 
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = _joined(batch.column("word"), WORD_END)
-            hashes = span_hashes(running_hash(data), offsets[:-1], offsets[1:] - 1)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch.column("n")], ["word", "n"])
-
     def known_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = batch.column("n").to_numpy()
@@ -370,7 +388,7 @@ def score_texts(documents: DataFrame, *, training: Column, id_column: str = "doc
                 [batch.column("word"), batch.column("n"), pa.array(np.log10(n + 0.5) - floor),
                  pa.array(_log10(batch.column("log2").to_numpy(), n / max(total, 1)))], ["word", "n", "base", "score"])
 
-    scored = (words.mapInArrow(name, "word bigint, n bigint").join(spell_words(words, grams), "word")
+    scored = (spell_words(words, grams)
               .mapInArrow(known_words, "word bigint, n bigint, base double, score double").checkpoint())
     frequent = scored.orderBy(F.desc("n"), "word").limit(SHARED_WORDS).toArrow()
     common = HashIndex(frequent["word"].to_numpy().view(np.uint64)), np.stack(
