@@ -188,7 +188,7 @@ def score_grams(grams: DataFrame) -> DataFrame:
     """(gram, log2): the mixed probability of every gram's last byte. Grams with n = 0 aren't learned from."""
     context = F.shiftright("gram", 8).bitwiseAND(0xFFFF)
     dealt = grams.repartition(context).sortWithinPartitions(context).checkpoint()
-    pairs = (grams.groupBy(F.col("gram").bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("n").alias("n")).toArrow())
+    pairs = dealt.groupBy(F.col("gram").bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("n").alias("n")).toArrow()
     shared = grams.sparkSession.sparkContext.broadcast(
         SharedCounts(pairs["pair"].to_numpy().view(np.uint64), pairs["n"].to_numpy()))
 
