@@ -14,11 +14,15 @@ and looking up an arc follows those references back to the merge that cut it, or
 to the start. Every word has exactly one path through the automaton whose arc
 labels spell it. These labels are its encoding, and printing them decodes it.
 
-Words are read byte by byte, through a table of transitions on bytes. After some
-bytes, all that matters for the rest of the word is the longest suffix that an arc
-label may start with, and the last arc of the path up to each place in it. Each such
-situation is a state of the table, each transition is worked out from the arcs when a
-word first takes it, and from then on a byte costs one lookup.
+Words are read byte by byte, many words at once as numpy arrays. One table (`LabelTable`)
+says which labels end with the bytes read so far. Of these, the path continues with the
+one label that may follow the last arc before it.
+
+A very long word would leave the arrays nearly empty, so it is read by itself, through a
+table of transitions on bytes. After some bytes, all that matters for the rest of the word
+is the longest suffix that an arc label may start with, and the last arc of the path up to
+each place in it. Each such situation is a state of the table, and each transition is
+worked out from the arcs when a word first takes it.
 
 The files read are those of the `tokenizers` library with a BPE model, a word-end
 suffix and byte-level symbols. Texts give the same ids as with that library.
@@ -28,9 +32,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,13 +43,17 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from pacekit.llm.textarrays import blocks
+from pacekit.llm.textarrays import HashIndex, blocks, mix
 
 #: Encoded words and table states that each worker remembers; only speed depends on it.
-REMEMBERED_WORDS = 400_000
-KNOWN_STATES = 200_000
+REMEMBERED_WORDS = 100_000
+KNOWN_STATES = 20_000
+#: Bytes of texts that are encoded together, and of a word that is read by itself.
+TEXT_BYTES = 1_000_000
+LONG_WORD = 100
+#: Ids whose labels are printed together.
+PRINTED = 500_000
 #: Letters and numbers that Unicode assigned after version 16. The `tokenizers` library takes
 #: them for unassigned, so they are neither when texts are split.
 NEWER_CHARACTERS = "".join(
@@ -54,13 +63,24 @@ NEWER_CHARACTERS = "".join(
     16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
     1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
     1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F""".split())
+#: Characters below this one are in all versions alike: Latin, Greek, Cyrillic and Armenian.
+COMMON = 0x558
+UNCOMMON = re.compile(f"[{chr(COMMON)}-\U0010ffff]")
 #: Capital letters newer than Python's own Unicode tables, and their small letters.
 NEWER_CASE = {
     0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB,
     0xA7DC: 0x19B, **{c: c + 0x20 for c in range(0x10D50, 0x10D66)}, **{c: c + 0x1B for c in range(0x16EA0, 0x16EB9)}}
-NEWER_CAPITALS = regex.compile(f"[{''.join(map(chr, NEWER_CASE))}]")
+NEWER_CAPITALS = re.compile(f"[{''.join(map(chr, NEWER_CASE))}]")
 #: Marks in place of an arc: before a word, and where no path leads.
 WORD_START, NO_ARC = -1, -2
+#: A number above those of all merges.
+NEVER = 2**31 - 1
+#: Remembered answers to whether a token may follow another: 2 ** ANSWER_BITS.
+ANSWER_BITS = 20
+
+
+def _pair_keys(states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    return mix(states.astype(np.uint64) << np.uint64(32) | tokens.astype(np.uint64) + np.uint64(1))
 
 
 def byte_symbols() -> list[str]:
@@ -74,6 +94,45 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in own else next(spare)) for b in range(256)]
 
 
+class LabelTable:
+    """Which labels end where, in bytes read one after another.
+
+    A state stands for the longest suffix read that some label starts with. `next` leads
+    from a state and a byte to the next state. Label k of a state is followed through
+    `shorter` to the next shorter one that ends at the same place; 0 is none. Labels that
+    end a word are numbered after the others, from `states` on.
+    """
+
+    def __init__(self, inside: dict[bytes, int], ending: dict[bytes, int]):
+        nodes = {b"": 0}
+        for label in sorted({*inside, *ending}, key=len):
+            for n in range(1, len(label) + 1):
+                nodes.setdefault(label[:n], len(nodes))
+        children: list[list[tuple[int, int]]] = [[] for _ in nodes]
+        for read, node in nodes.items():
+            if read:
+                children[nodes[read[:-1]]].append((read[-1], node))
+        self.states = len(nodes)
+        self.next = np.zeros((self.states, 256), np.min_scalar_type(self.states))
+        self.token = np.full(2 * self.states, NO_ARC, np.int32)
+        longest, shorter = [0] * (2 * self.states), [0] * (2 * self.states)
+        suffix = [0] * self.states      # the longest shorter suffix that is a state, too
+        for read in sorted(nodes, key=len):
+            node = nodes[read]
+            row = self.next[node]
+            row[:] = self.next[suffix[node]]
+            for byte, child in children[node]:
+                suffix[child] = int(row[byte])
+                row[byte] = child
+            for labels, shift in ((inside, 0), (ending, self.states)):
+                at, rest = node + shift, longest[suffix[node] + shift]
+                shorter[at] = rest
+                longest[at] = at if read in labels else rest
+                if read in labels:
+                    self.token[at] = labels[read]
+        self.longest, self.shorter = np.array(longest, np.int32), np.array(shorter, np.int32)
+
+
 class MergeAutomaton:
     """Tokens as arcs; see the module's description. Words and labels are bytes."""
 
@@ -105,6 +164,13 @@ class MergeAutomaton:
             (self.inside if plain == label else self.ending)[spelled] = token
             self.length[token] = len(spelled)
             self.beginnings.update(spelled[:n] for n in range(1, len(spelled)))
+        self.table = LabelTable(self.inside, self.ending)
+        self.made, self.left, self.right, self.length = (
+            array("i", numbers) for numbers in (self.made, self.left, self.right, self.length))
+        pairs = np.array(list(self.cut), np.uint64).reshape(-1, 2)
+        self.cut_pairs = HashIndex(_pair_keys(*pairs.T))
+        self.cut_by = np.array([*self.cut.values(), NEVER], np.int32)   # -1, not found: never
+        self.answers = np.full(2**ANSWER_BITS, 2**64 - 1, np.uint64)   # no pair has this number
         self._forget()
 
     def _forget(self) -> None:
@@ -149,6 +215,83 @@ class MergeAutomaton:
             else:
                 before, state = made[state], self.right[state]
 
+    def follow(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """`follows` for many pairs. Recent answers are remembered, each with its pair."""
+        pairs = states.astype(np.uint64) << np.uint64(32) | tokens.astype(np.uint64) << np.uint64(1)
+        slots = mix(pairs) >> np.uint64(64 - ANSWER_BITS)
+        known = self.answers[slots]
+        new = np.flatnonzero(known >> np.uint64(1) != pairs >> np.uint64(1))
+        if len(new):
+            known[new] = pairs[new] | self._work_out(states[new], tokens[new])
+            self.answers[slots[new]] = known[new]
+        return (known & np.uint64(1)).astype(bool)
+
+    def _work_out(self, state: np.ndarray, token: np.ndarray) -> np.ndarray:
+        made, left, right = (np.frombuffer(numbers, np.int32) for numbers in (self.made, self.left, self.right))
+        result, rows = np.zeros(len(state), bool), np.arange(len(state))
+        before = np.full(len(state), NEVER, np.int32)
+        while len(rows):
+            open_ = self.cut_by[self.cut_pairs.find(_pair_keys(state, token))] >= before
+            rows, state, token = rows[open_], state[open_], token[open_]
+            newer = made[token] >= made[state]
+            symbols = newer & (made[token] < 0)
+            result[rows[symbols]] = True
+            before = np.where(newer, made[token] + 1, made[state])
+            state, token = np.where(newer, state, right[state]), np.where(newer, left[token], token)
+            rows, state, token, before = (x[~symbols] for x in (rows, state, token, before))
+        return result
+
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Ids of pre-split words, as int32 bytes. What no arc spells is left out."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(-sizes, kind="stable")
+        size, starts = sizes[order], (np.cumsum(sizes) - sizes)[order]
+        data = np.frombuffer(b"".join(words), np.uint8)
+        # Last arc of the path up to each place of each word, if there is one.
+        places = starts + order
+        last = np.full(len(data) + len(words), NO_ARC, np.int32)
+        last[places] = WORD_START
+        length = np.frombuffer(self.length, np.int32)
+        table, state = self.table, np.zeros(len(words), np.int32)
+        for read in range(1, int(size.max(initial=0)) + 1):
+            inner, reached = np.searchsorted(-size, [-read, -read + 1])
+            state = table.next[state[:reached], data[starts[:reached] + read - 1]]
+            label = state.astype(np.int32)
+            label[inner:] += table.states
+            label = table.longest[label]
+            rows = np.flatnonzero(table.token[label] >= 0)
+            label = label[rows]
+            while len(rows):
+                token = table.token[label]
+                before = last[places[rows] + read - length[token]]
+                fits = before == WORD_START
+                pairs = np.flatnonzero(before >= 0)
+                fits[pairs] = self.follow(before[pairs], token[pairs])
+                last[places[rows[fits]] + read] = token[fits]
+                label = table.shorter[label]
+                more = ~fits & (table.token[label] >= 0)
+                rows, label = rows[more], label[more]
+        return self._paths(last, (np.cumsum(sizes) - sizes) + np.arange(len(words)), sizes)
+
+    def _paths(self, last: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+        """The arcs of each word, found from its end to its start."""
+        length = np.frombuffer(self.length, np.int32)
+        rows, at, steps = np.arange(len(places)), places + sizes, []
+        counts = np.zeros(len(places), np.int64)
+        while len(rows):
+            token = last[at]
+            on = token >= 0
+            rows, at, token = rows[on], at[on], token[on]
+            steps.append((rows, token))
+            counts[rows] += 1
+            at = at - length[token]
+        ends = np.cumsum(counts)
+        ids = np.empty(counts.sum(), np.int32)
+        for back, (rows, token) in enumerate(steps, 1):
+            ids[ends[rows] - back] = token
+        joined, ends = ids.tobytes(), (4 * ends).tolist()
+        return [joined[a:b] for a, b in zip([0, *ends], ends)]
+
     def _arc(self, labels: dict[bytes, int], read: bytes, before: tuple) -> int:
         """The one arc that continues the path to the end of what was read."""
         for place, state in enumerate(before):
@@ -199,36 +342,31 @@ class Tokenizer:
         model, split = spec["model"], spec["pre_tokenizer"]["pretokenizers"][0]
         self.automaton = MergeAutomaton(model["vocab"], [tuple(m) for m in model["merges"]],
                                         model["end_of_word_suffix"])
-        known = split["pattern"]["Regex"]
+        known = common = split["pattern"]["Regex"]
+        for kind in (r"\p{L}", r"\p{N}", r"\s"):
+            members = regex.findall(kind, "".join(map(chr, range(COMMON))))
+            common = common.replace(kind, "".join(map(re.escape, members)))
         for kind in (r"\p{L}", r"\p{N}"):
             known = known.replace(kind, f"[{kind}--[{NEWER_CHARACTERS}]]")
         self.pieces = regex.compile(known, regex.V1)
+        self.common_pieces = re.compile(common)   # the same for common characters, and several times faster
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special = special
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, special)) + ")")
-        labels = [""] * (max([*model["vocab"].values(), *special.values()]) + 1)
-        for token, i in [*model["vocab"].items(), *special.items()]:
-            labels[i] = token
-        self.labels = pa.array(labels, pa.string())
         self.special_ids = {"\n" + t: np.int32(i).tobytes() for t, i in special.items()}
         self.known = dict(self.special_ids)
 
-    def _learn(self, runs: list[str]) -> None:
-        """Encode runs of text without white space and remember their ids as int32 bytes.
-
-        Their pieces are remembered too: a word is encoded once, whatever stands around it.
-        """
-        known, encode, pieces = self.known, self.automaton.encode, self.pieces.findall
-        for run in runs:
-            ids = []
-            for piece in [run] if run.isascii() and run.isalpha() else pieces(run):
-                if piece not in known:
-                    known[piece] = array("i", encode(piece.encode())).tobytes()
-                ids.append(known[piece])
-            known[run] = b"".join(ids)
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode pieces of text and remember their ids as int32 bytes."""
+        words = [piece.encode() for piece in pieces]
+        long = {n for n, word in enumerate(words) if len(word) > LONG_WORD}
+        short = [b"" if n in long else word for n, word in enumerate(words)]
+        self.known.update(zip(pieces, self.automaton.encode_words(short)))
+        for n in long:
+            self.known[pieces[n]] = array("i", self.automaton.encode(words[n])).tobytes()
 
     def _parts(self, text: str) -> list[str]:
-        """The text's runs without white space, normalised.
+        """The text's pieces, normalised; white space is in none of them.
 
         Special tokens stand between them, each marked by a line break in front.
         """
@@ -241,11 +379,10 @@ class Tokenizer:
                 # Letters are lowered one by one: a final sigma is not special.
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
             part = part.lower()
-            if NEWER_CAPITALS.search(part):
-                part = part.translate(NEWER_CASE)
-            # str.split also splits at four control characters that are not white space here.
-            odd = any(c in part for c in "\x1c\x1d\x1e\x1f")
-            parts += filter(None, regex.split(r"\s+", part)) if odd else part.split()
+            if part.isascii() or not UNCOMMON.search(part):
+                parts += self.common_pieces.findall(part)
+            else:
+                parts += self.pieces.findall(part.translate(NEWER_CASE) if NEWER_CAPITALS.search(part) else part)
         return parts
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -259,21 +396,44 @@ class Tokenizer:
         return [b"".join(map(self.known.__getitem__, p)) for p in parts]
 
 
+def token_labels(specification: str) -> pa.Array:
+    """The label of each id, by a tokenizer file."""
+    spec = json.loads(specification)
+    ids = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    labels = [""] * (max(ids.values()) + 1)
+    for token, i in ids.items():
+        labels[i] = token
+    return pa.array(labels, pa.string())
+
 
-def print_labels(ids: pa.Array, labels: pa.Array) -> pa.Array:
-    """The labels of each list of ids, joined by single spaces; a null list prints nothing."""
-    printed = pa.ListArray.from_arrays(ids.offsets, labels.take(ids.values))
-    return pc.if_else(ids.is_valid(), pc.binary_join(printed, " "), "")
+def print_labels(ids: pa.Array, labels: pa.Array) -> Iterator[pa.Array]:
+    """The labels of each list of ids, joined by single spaces; a null list prints nothing.
+
+    About PRINTED ids are printed at a time, as labels take much more room than ids.
+    """
+    offsets, at = ids.offsets.to_numpy(), 0
+    while at < len(ids):
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + PRINTED, "right")) - 1)
+        own = labels.take(ids.values.slice(offsets[at], offsets[to] - offsets[at]))
+        lists = pa.ListArray.from_arrays(pa.array(offsets[at:to + 1] - offsets[at]), own)
+        yield pc.if_else(ids.slice(at, to - at).is_valid(), pc.binary_join(lists, " "), "")
+        at = to
 
 
-@F.arrow_udf(T.StringType())
-def decimal_ids(ids: pa.Array) -> pa.Array:
+def decimal_ids(ids: Column | str) -> Column:
     """Ids in decimal, joined by single spaces."""
-    used = pc.max(ids.values).as_py() if len(ids.values) else 0
-    return print_labels(ids, pa.array(range((used or 0) + 1)).cast(pa.string()))
+    return F.coalesce(F.array_join(F.col(ids).cast("array<string>") if isinstance(ids, str)
+                                   else ids.cast("array<string>"), " "), F.lit(""))
 
 
-_loaded: dict[str, Tokenizer] = {}
+_loaded: dict[Callable, tuple] = {}
+
+
+def _load(make: Callable, specification: str):
+    """What `make` reads from the specification; each worker reads it once."""
+    if make not in _loaded or _loaded[make][0] != specification:
+        _loaded[make] = specification, make(specification)
+    return _loaded[make][1]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -288,29 +448,28 @@ def codec(spark: SparkSession, path: str) -> tuple[Callable[[Column], Column],
     Null reads as an empty text, and an empty text has no ids. White space
     separates words and is not encoded, so decoding gives the tokens joined by
     single spaces, each word's last one with the vocabulary's word-end suffix.
+
+    Spark evaluates a deterministic function anew for each column made from its result.
+    `encode` is marked as non-deterministic, though it isn't, so every text is encoded once.
     """
     with open(path, encoding="utf-8") as file:
         specification = spark.sparkContext.broadcast(file.read())
 
-    def tokenizer() -> Tokenizer:
-        if specification.value not in _loaded:
-            _loaded.clear()
-            _loaded[specification.value] = Tokenizer(specification.value)
-        return _loaded[specification.value]
-
+    # Results leave in small parts: a batch of ids or of printed texts would take several times its texts' room.
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        of = tokenizer().encode
-        rows = pa.RecordBatch.from_arrays([texts], ["text"])
-        encoded = [ids for block in blocks(rows, "text")
-                   for ids in of([t or "" for t in block.column(0).to_pylist()])]
-        offsets = np.zeros(len(encoded) + 1, dtype=np.int32)
-        np.cumsum([len(e) // 4 for e in encoded], out=offsets[1:])
-        return pa.ListArray.from_arrays(pa.array(offsets),
-                                        pa.array(np.frombuffer(b"".join(encoded), dtype=np.int32)))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        of = _load(Tokenizer, specification.value).encode
+        for texts in batches:
+            for block in blocks(pa.RecordBatch.from_arrays([texts], ["text"]), "text", TEXT_BYTES):
+                encoded = of([t or "" for t in block.column(0).to_pylist()])
+                offsets = np.zeros(len(encoded) + 1, dtype=np.int32)
+                np.cumsum([len(e) // 4 for e in encoded], out=offsets[1:])
+                yield pa.ListArray.from_arrays(pa.array(offsets),
+                                               pa.array(np.frombuffer(b"".join(encoded), dtype=np.int32)))
 
     @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
-        return print_labels(ids, tokenizer().labels)
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in batches:
+            yield from print_labels(ids, _load(token_labels, specification.value))
 
-    return encode, decode
+    return encode.asNondeterministic(), decode

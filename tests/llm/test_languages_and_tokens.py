@@ -60,3 +60,32 @@ def test_ids_equal_the_library_for_characters_of_every_script(library, monkeypat
     monkeypatch.setattr(merge_automaton, "KNOWN_STATES", 40)
     own.known = dict(own.special_ids)
     assert [np.frombuffer(ids, np.int32).tolist() for ids in own.encode(texts[:300])] == expected[:300]
+
+
+def test_new_words_are_encoded_together(library):
+    reference, own = library
+    rnd = random.Random(4)
+    words = ["".join(rnd.choices("etaoinshrdluéство字1-", k=rnd.randrange(1, 12))) for _ in range(20_000)]
+    texts = [" ".join(words[n:n + 200]) for n in range(0, len(words), 200)]
+    expected = [e.ids for e in reference.encode_batch(texts, add_special_tokens=False)]
+    own.known = dict(own.special_ids)
+    states = len(own.automaton.tails)
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in own.encode(texts)] == expected
+    assert len(own.automaton.tails) == states   # the table for long words isn't filled with short ones
+
+
+def test_texts_are_encoded_once_for_all_columns_made_from_their_ids(spark, library):
+    encode, decode = merge_automaton.codec(spark, merge_automaton.tokenizer_file("word_bpe_49k.json"))
+    ids = spark.createDataFrame([("made up",), (None,)], "text string").select(encode("text").alias("ids"))
+    columns = ids.select("ids", decode("ids").alias("decoded"), merge_automaton.decimal_ids("ids").alias("decimal"))
+    plan = columns._jdf.queryExecution().optimizedPlan().toString()
+    assert sum(line.count("encode(text") for line in plan.splitlines() if "EvalPython" in line) == 1
+    assert [(len(r.ids), r.decoded == "", r.decimal) for r in columns.collect()][1] == (0, True, "")
+
+
+def test_labels_are_printed_in_parts(monkeypatch):
+    ids, labels = pa.array([[0, 1], None, [], [2, 2, 2, 0], [1]], pa.list_(pa.int32())), pa.array(["a", "b", "c"])
+    for together in (1, 3, 100):
+        monkeypatch.setattr(merge_automaton, "PRINTED", together)
+        printed = [text for part in merge_automaton.print_labels(ids, labels) for text in part.to_pylist()]
+        assert printed == ["a b", "", "", "c c c a", "b"]
