@@ -10,8 +10,9 @@ integers and other numbers stay distinguishable.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +28,9 @@ STRICT_JSON = {
     "mode": "PERMISSIVE",
 }
 
+# Texts whose elements are cut together.
+CUT_TOGETHER = 64
+
 # JSON value type names reported by the library.
 JSON_TYPES = ("object", "array", "string", "boolean", "null", "integer", "number")
 
@@ -181,7 +185,13 @@ def _reject_constant(name):
     raise ValueError(f"not JSON: {name}")
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def exact_array_elements(texts: pd.Series) -> pd.Series:
-    """Elements of a strict JSON array as their exact source text; NULL if no array."""
-    return texts.map(_exact_split_one)
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def exact_array_elements(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Elements of a strict JSON array as their exact source text; NULL if no array.
+
+    Texts are cut a few at a time, so a batch of large ones isn't held as Python strings at once.
+    """
+    for texts in batches:
+        for at in range(0, len(texts), CUT_TOGETHER):
+            some = texts.slice(at, CUT_TOGETHER).to_pylist()
+            yield pa.array(map(_exact_split_one, some), pa.list_(pa.string()))

@@ -6,10 +6,11 @@ All records are generated for the test.
 import json
 import random
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pacekit.functions.json import _exact_split_one
+from pacekit.functions.json import CUT_TOGETHER, _exact_split_one, exact_array_elements
 from pacekit.operators import extract
 
 scalars = st.one_of(st.none(), st.booleans(), st.integers(-10**15, 10**15),
@@ -73,3 +74,10 @@ def test_random_records_match_python_reference(spark):
     assert got == expected
     flat = {r.position for r in extract.flatten_activities(df).collect()}
     assert flat == {i for i, rec in enumerate(json.loads(body)) if not _python_problems(rec)}
+
+
+def test_a_batch_of_pages_is_cut_a_few_at_a_time():
+    pages = ['[{"a": 1.0}, null]', None, "[1"] * CUT_TOGETHER
+    parts = list(exact_array_elements.func(iter([pa.array(pages)])))
+    assert max(map(len, parts)) <= CUT_TOGETHER
+    assert [e for part in parts for e in part.to_pylist()] == [['{"a": 1.0}', "null"], None, None] * CUT_TOGETHER
