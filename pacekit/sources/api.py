@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pacekit.schemas import API_RESPONSES
+from pacekit.session import new_work_dir
 
 log = logging.getLogger("pacekit.api")
 
@@ -175,13 +176,19 @@ def fetch_in_windows(requests: DataFrame, transport: Callable, landing: str, lim
     a request that was turned away isn't called again at once. Start a stopped job again
     with the same folder: landed answers are kept and only the window that was under way
     is called again.
+
+    ``requests`` is worked out once and kept in the shared work folder. A window only picks
+    its own rows there, so further windows don't shuffle all requests again.
     """
     spark = requests.sparkSession
+    planned = f"{new_work_dir(spark, 'requests')}/planned"
+    requests.write.parquet(planned)
+    requests = spark.read.schema(requests.schema).parquet(planned)
     while True:
         due = (due_requests(requests, read_landing(spark, landing), max_calls)
                .orderBy("attempt", "request_id").limit(limit.calls))
         window = Observation()
-        (requests.join(due, "request_id").repartition(partitions, "request_id")
+        (requests.join(F.broadcast(due), "request_id").repartition(partitions, "request_id")
          .mapInArrow(_call_once(transport), API_RESPONSES)
          .observe(window, F.count(F.lit(1)).alias("calls"))
          .write.mode("append").parquet(landing))

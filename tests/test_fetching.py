@@ -78,6 +78,21 @@ def test_windows_hold_no_more_calls_than_allowed(spark, tmp_path, monkeypatch):
     assert [b - a for a, b in zip([0, *seen], seen)] == [5, 5, 4, 2] and set(pauses) == {60.0}
 
 
+def test_requests_are_worked_out_once_for_all_windows(spark, tmp_path):
+    calls = tmp_path / "calls"
+    calls.mkdir()
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            worked_out.add(batch.num_rows)
+            yield batch
+
+    counted = requests(spark).mapInArrow(count, FETCH_REQUESTS)
+    landed = fetch_in_windows(counted, transport_into(str(calls)), str(tmp_path / "landing"), RateLimit(5, 0.0))
+    assert landed.count() == sum(EXPECTED_CALLS.values()) and worked_out.value == len(STATUSES)
+
+
 def test_a_stopped_job_goes_on_without_repeating_calls(spark, tmp_path, monkeypatch):
     calls, folder = tmp_path / "calls", str(tmp_path / "tables")
     calls.mkdir()
