@@ -41,10 +41,9 @@ def decontamination(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 def tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """(doc_id, n_tokens, ids, decoded): token ids, and the text that they decode to."""
-    encode, decode = merge_automaton.codec(spark, merge_automaton.tokenizer_file(jobs.TOKENIZER))
-    return (docs.select("doc_id", encode(F.col("text")).alias("ids"))
-            .select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids",
-                    decode(F.col("ids")).alias("decoded")))
+    round_trip = merge_automaton.round_trip(spark, merge_automaton.tokenizer_file(jobs.TOKENIZER))
+    return (docs.select("doc_id", round_trip(F.col("text")).alias("t"))
+            .select("doc_id", F.size("t.ids").cast("bigint").alias("n_tokens"), "t.ids", "t.decoded"))
 
 
 STAGES = [

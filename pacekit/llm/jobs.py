@@ -66,12 +66,12 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text decoded from them."""
-    encode, decode = merge_automaton.codec(spark, merge_automaton.tokenizer_file(TOKENIZER))
+    round_trip = merge_automaton.round_trip(spark, merge_automaton.tokenizer_file(TOKENIZER))
     documents = _read(spark, tables, "documents")
-    encoded = documents.select("doc_id", encode(F.col("text")).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-                          _sha256(merge_automaton.decimal_ids(F.col("ids"))).alias("ids_sha256"),
-                          _sha256(decode(F.col("ids"))).alias("decoded_sha256"))
+    encoded = documents.select("doc_id", round_trip(F.col("text")).alias("t"))
+    return encoded.select("doc_id", F.size("t.ids").cast("bigint").alias("n_tokens"),
+                          _sha256(merge_automaton.decimal_ids(F.col("t.ids"))).alias("ids_sha256"),
+                          _sha256(F.col("t.decoded")).alias("decoded_sha256"))
 
 
 def chat_perspectives(spark: SparkSession, tables: str) -> DataFrame:

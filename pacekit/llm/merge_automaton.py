@@ -41,6 +41,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,10 +98,14 @@ def byte_symbols() -> list[str]:
 class LabelTable:
     """Which labels end where, in bytes read one after another.
 
-    A state stands for the longest suffix read that some label starts with. `next` leads
-    from a state and a byte to the next state. Label k of a state is followed through
+    A state stands for the longest suffix read that some label starts with; `step` leads
+    from states and bytes to the next states. Label k of a state is followed through
     `shorter` to the next shorter one that ends at the same place; 0 is none. Labels that
     end a word are numbered after the others, from `states` on.
+
+    Many states have no longer label, and go on like the longest suffix that has one. They
+    share its row of `next`. A byte that only stands alone in labels leads to the same state
+    from everywhere, which is in `alone`; all such bytes share column 0.
     """
 
     def __init__(self, inside: dict[bytes, int], ending: dict[bytes, int]):
@@ -113,17 +118,30 @@ class LabelTable:
             if read:
                 children[nodes[read[:-1]]].append((read[-1], node))
         self.states = len(nodes)
-        self.next = np.zeros((self.states, 256), np.min_scalar_type(self.states))
+        joined = sorted({byte for label in nodes if len(label) > 1 for byte in label})
+        self.column = np.zeros(256, np.int32)
+        self.column[joined] = np.arange(1, len(joined) + 1)
+        self.alone = np.zeros(256, np.int32)
+        for byte, child in children[0]:
+            self.alone[byte] = 0 if self.column[byte] else child
+        self.row = np.zeros(self.states, np.int32)
+        self.next = np.zeros((1 + sum(map(bool, children[1:])), len(joined) + 1), np.int32)
+        rows = 1
         self.token = np.full(2 * self.states, NO_ARC, np.int32)
         longest, shorter = [0] * (2 * self.states), [0] * (2 * self.states)
         suffix = [0] * self.states      # the longest shorter suffix that is a state, too
         for read in sorted(nodes, key=len):
             node = nodes[read]
-            row = self.next[node]
-            row[:] = self.next[suffix[node]]
+            self.row[node] = self.row[suffix[node]]
+            if node and children[node]:
+                self.next[rows] = self.next[self.row[node]]
+                self.row[node] = rows
+                rows += 1
+            row = self.next[self.row[node]]
             for byte, child in children[node]:
-                suffix[child] = int(row[byte])
-                row[byte] = child
+                if self.column[byte]:
+                    suffix[child] = int(row[self.column[byte]])
+                    row[self.column[byte]] = child
             for labels, shift in ((inside, 0), (ending, self.states)):
                 at, rest = node + shift, longest[suffix[node] + shift]
                 shorter[at] = rest
@@ -132,6 +150,10 @@ class LabelTable:
                     self.token[at] = labels[read]
         self.longest, self.shorter = np.array(longest, np.int32), np.array(shorter, np.int32)
 
+    def step(self, states: np.ndarray, data: np.ndarray) -> np.ndarray:
+        """The states after one more byte each."""
+        return self.next[self.row[states], self.column[data]] + self.alone[data]
+
 
 class MergeAutomaton:
     """Tokens as arcs; see the module's description. Words and labels are bytes."""
@@ -255,8 +277,8 @@ class MergeAutomaton:
         table, state = self.table, np.zeros(len(words), np.int32)
         for read in range(1, int(size.max(initial=0)) + 1):
             inner, reached = np.searchsorted(-size, [-read, -read + 1])
-            state = table.next[state[:reached], data[starts[:reached] + read - 1]]
-            label = state.astype(np.int32)
+            state = table.step(state[:reached], data[starts[:reached] + read - 1])
+            label = state.copy()
             label[inner:] += table.states
             label = table.longest[label]
             rows = np.flatnonzero(table.token[label] >= 0)
@@ -396,6 +418,18 @@ class Tokenizer:
         return [b"".join(map(self.known.__getitem__, p)) for p in parts]
 
 
+def encode_texts(texts: pa.Array, tokenizer: Tokenizer) -> Iterator[pa.ListArray]:
+    """The ids of each text; a null text has none.
+
+    Results leave in small parts: a batch of ids would take several times its texts' room.
+    """
+    for block in blocks(pa.RecordBatch.from_arrays([texts], ["text"]), "text", TEXT_BYTES):
+        encoded = tokenizer.encode([t or "" for t in block.column(0).to_pylist()])
+        offsets = np.zeros(len(encoded) + 1, dtype=np.int32)
+        np.cumsum([len(e) // 4 for e in encoded], out=offsets[1:])
+        yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(encoded), dtype=np.int32)))
+
+
 def token_labels(specification: str) -> pa.Array:
     """The label of each id, by a tokenizer file."""
     spec = json.loads(specification)
@@ -441,6 +475,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _specification(spark: SparkSession, path: str) -> Broadcast:
+    with open(path, encoding="utf-8") as file:
+        return spark.sparkContext.broadcast(file.read())
+
+
 def codec(spark: SparkSession, path: str) -> tuple[Callable[[Column], Column],
                                                    Callable[[Column], Column]]:
     """(encode, decode) as column functions: text to array<int>, array<int> to text.
@@ -452,20 +491,12 @@ def codec(spark: SparkSession, path: str) -> tuple[Callable[[Column], Column],
     Spark evaluates a deterministic function anew for each column made from its result.
     `encode` is marked as non-deterministic, though it isn't, so every text is encoded once.
     """
-    with open(path, encoding="utf-8") as file:
-        specification = spark.sparkContext.broadcast(file.read())
+    specification = _specification(spark, path)
 
-    # Results leave in small parts: a batch of ids or of printed texts would take several times its texts' room.
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        of = _load(Tokenizer, specification.value).encode
         for texts in batches:
-            for block in blocks(pa.RecordBatch.from_arrays([texts], ["text"]), "text", TEXT_BYTES):
-                encoded = of([t or "" for t in block.column(0).to_pylist()])
-                offsets = np.zeros(len(encoded) + 1, dtype=np.int32)
-                np.cumsum([len(e) // 4 for e in encoded], out=offsets[1:])
-                yield pa.ListArray.from_arrays(pa.array(offsets),
-                                               pa.array(np.frombuffer(b"".join(encoded), dtype=np.int32)))
+            yield from encode_texts(texts, _load(Tokenizer, specification.value))
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -473,3 +504,24 @@ def codec(spark: SparkSession, path: str) -> tuple[Callable[[Column], Column],
             yield from print_labels(ids, _load(token_labels, specification.value))
 
     return encode.asNondeterministic(), decode
+
+
+def round_trip(spark: SparkSession, path: str) -> Callable[[Column], Column]:
+    """Text to struct<ids: array<int>, decoded: string>, as the two functions of `codec` give them.
+
+    Spark runs each function in a Python process of its own, and these take turns, so in the
+    end all of them hold the tokenizer. One function for both needs half as many processes.
+    """
+    specification = _specification(spark, path)
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokenizer, labels = _load(Tokenizer, specification.value), _load(token_labels, specification.value)
+        for texts in batches:
+            for ids in encode_texts(texts, tokenizer):
+                at = 0
+                for decoded in print_labels(ids, labels):
+                    yield pa.StructArray.from_arrays([ids.slice(at, len(decoded)), decoded], ["ids", "decoded"])
+                    at += len(decoded)
+
+    return both.asNondeterministic()

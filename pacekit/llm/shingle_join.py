@@ -137,7 +137,9 @@ def token_maps(texts: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray, in
         for _, tokens, _ in _new_sets(batches):
             tokens = np.sort(tokens)
             own = (tokens >> shift).astype(np.int64)
-            cuts = np.flatnonzero(np.append(True, own[1:] != own[:-1])) if len(own) else own
+            if not len(own):   # all texts of the block are copies of earlier ones
+                continue
+            cuts = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
             # Five bytes tell the tokens of one range apart.
             low = tokens.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
             parts = [low[a:b].tobytes() for a, b in zip(cuts, np.append(cuts[1:], len(own)), strict=True)]

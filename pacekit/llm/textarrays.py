@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 500_000    # arrays of eight bytes for each of these stay in a worker's memory
 BLOCK_ROWS = 4096
 
 _BASE = 0x9E3779B97F4A7C13          # odd, and 3 modulo 4, so powers stay invertible

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pacekit.llm import (
     benchmark_matches, context_mixing, language_codes, line_frequency, main_text, merge_automaton,
-    packing, perspectives, shingle_join, url_filter,
+    packing, perspectives, shingle_join, textarrays, url_filter,
 )
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, shard int, n_words string"
@@ -210,6 +210,14 @@ def test_perspectives(spark):
     assert [s.text for s in ann.segments if s.train] == ["Hi<|im_end|>\n"] and "user name=bob" in ann.text
 
 
+def test_near_copies_are_found_when_a_whole_block_holds_copies_only(spark):
+    text = " ".join(f"w{n}" for n in range(40))
+    rows = [(n, text) for n in range(2 * textarrays.BLOCK_ROWS + 5)] + [(10**6, text + " more")]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    found = shingle_join.near_duplicates(documents).groupBy("component_id").count().collect()
+    assert [tuple(r) for r in found] == [(0, len(rows))]
+
+
 def test_scores(documents, empty):
     rows = context_mixing.score_texts(documents, training=F.col("doc_id") % 2 == 0).collect()
     assert len(rows) == documents.count()

@@ -83,6 +83,32 @@ def test_texts_are_encoded_once_for_all_columns_made_from_their_ids(spark, libra
     assert [(len(r.ids), r.decoded == "", r.decimal) for r in columns.collect()][1] == (0, True, "")
 
 
+def test_a_round_trip_needs_one_python_process_and_equals_both_functions(spark, library, monkeypatch):
+    path = merge_automaton.tokenizer_file("word_bpe_49k.json")
+    texts = spark.createDataFrame([("made up text",), (None,), ("",), ("Ünïcode <|endoftext|> 12 34",)], "text string")
+    encode, decode = merge_automaton.codec(spark, path)
+    both = texts.select(merge_automaton.round_trip(spark, path)("text").alias("t")).select("t.ids", "t.decoded")
+    apart = texts.select(encode("text").alias("ids")).select("ids", decode("ids").alias("decoded"))
+    assert both.collect() == apart.collect()
+    assert both._jdf.queryExecution().executedPlan().toString().count("EvalPython") == 1
+
+
+def test_the_label_table_has_rows_only_for_states_with_longer_labels():
+    labels = {b"a": 1, b"ab": 2, b"abc": 3, b"bc": 4, b"x": 5}
+    table = merge_automaton.LabelTable(labels, {b"c": 6})
+    assert table.next.shape == (4, 4)   # after nothing, a, ab and b; for a, b, c and all others
+    for text in (b"xabcabxbcca?ab", b"aabbccxx"):
+        state = np.zeros(1, np.int32)
+        for end in range(1, len(text) + 1):
+            state = table.step(state, np.frombuffer(text[end - 1:end], np.uint8))
+            ending = [labels[text[start:end]] for start in range(end) if text[start:end] in labels]
+            found, label = [], table.longest[state[0]]
+            while table.token[label] >= 0:
+                found.append(table.token[label])
+                label = table.shorter[label]
+            assert found == ending
+
+
 def test_labels_are_printed_in_parts(monkeypatch):
     ids, labels = pa.array([[0, 1], None, [], [2, 2, 2, 0], [1]], pa.list_(pa.int32())), pa.array(["a", "b", "c"])
     for together in (1, 3, 100):
