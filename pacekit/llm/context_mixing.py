@@ -49,6 +49,7 @@ WORD_END, TEXT_END = 0x20, 0x0A
 PRIOR = 0.05
 RATE = 0.05
 SHORT_GRAMS = 1 << 16      # below this, a gram is a byte with at most one before it in the word
+COMMON_GRAMS = 2**18       # a gram is common if it makes up one of so many grams of the corpus, or more
 STEPS = 33                 # of the mixed log-odds, from -8 to 8, that the map corrects
 _LIMIT = 12.0
 
@@ -185,7 +186,7 @@ def _whole_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndar
 
 
 def score_grams(grams: DataFrame) -> DataFrame:
-    """(gram, log2): the mixed probability of every gram's last byte. Grams with n = 0 aren't learned from."""
+    """(gram, n, log2): the mixed probability of every gram's last byte. Grams with n = 0 aren't learned from."""
     context = F.shiftright("gram", 8).bitwiseAND(0xFFFF)
     dealt = grams.repartition(context).sortWithinPartitions(context).checkpoint()
     pairs = dealt.groupBy(F.col("gram").bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("n").alias("n")).toArrow()
@@ -219,10 +220,10 @@ def score_grams(grams: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own, times in _whole_contexts(batches):
             log2 = mixer.value.log2(own, shared.value.all_orders(own, times))
-            yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(log2.astype(np.float32))],
-                                             ["gram", "log2"])
+            yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(times),
+                                              pa.array(log2.astype(np.float32))], ["gram", "n", "log2"])
 
-    return dealt.mapInArrow(score, "gram bigint, log2 float")
+    return dealt.mapInArrow(score, "gram bigint, n bigint, log2 float")
 
 
 def _log10(model_log2: np.ndarray, frequency: np.ndarray) -> np.ndarray:
@@ -331,28 +332,48 @@ def _named_words(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes.view(np.int64), byte_grams(data, offsets), offsets
 
 
+class SharedScores:
+    """Scores of some grams, to look up without a join."""
+
+    def __init__(self, grams: np.ndarray, log2: np.ndarray):
+        self.index = HashIndex(mix(grams))
+        self.log2 = np.append(log2, 0.0)   # -1, not found: nothing
+
+    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(known, log2) of each gram; 0 if it isn't known."""
+        at = self.index.find(mix(grams))
+        return at >= 0, self.log2[at]
+
+
+def common_grams(grams: DataFrame) -> DataFrame:
+    """The grams of a word's first two bytes, and those that make up a fair part of the corpus.
+
+    There are at most SHORT_GRAMS of the first and COMMON_GRAMS of the others, however large the corpus is.
+    """
+    total = grams.agg(F.sum("n")).first()[0] or 0
+    return grams.filter((F.col("gram").between(0, SHORT_GRAMS - 1))
+                        | (F.col("n") > 0) & (F.col("n") >= total / COMMON_GRAMS))
+
+
 def spell_words(words: DataFrame, grams: DataFrame) -> DataFrame:
     """(word, n, log2): each word's hash, its count, and the log2 probability of its bytes and its end.
 
-    The grams of a word's first two bytes are at most 65,536, so their scores are shared.
-    The others meet theirs in a join.
+    The scores of common grams are shared. The others meet theirs in a join.
     """
-    first = grams.filter(F.col("gram") < SHORT_GRAMS).toArrow()
-    scores = np.zeros(SHORT_GRAMS)
-    scores[first["gram"].to_numpy()] = first["log2"].to_numpy()
-    shared = words.sparkSession.sparkContext.broadcast(scores)
+    common = common_grams(grams).toArrow()
+    shared = words.sparkSession.sparkContext.broadcast(
+        SharedScores(common["gram"].to_numpy().view(np.uint64), common["log2"].to_numpy().astype(float)))
 
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes, own, offsets = _named_words(batch.column("word"))
-            known = np.where(own < SHORT_GRAMS, shared.value[own % np.uint64(SHORT_GRAMS)], 0)
-            begun = np.add.reduceat(known, offsets[:-1]) if len(hashes) else np.empty(0)
+            begun = np.add.reduceat(shared.value.find(own)[1], offsets[:-1]) if len(hashes) else np.empty(0)
             yield pa.RecordBatch.from_arrays([pa.array(hashes), batch.column("n"), pa.array(begun)], ["word", "n", "begun"])
 
     def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes, own, offsets = _named_words(batch.column("word"))
-            rest = own >= SHORT_GRAMS
+            rest = ~shared.value.find(own)[0]
             yield pa.RecordBatch.from_arrays([pa.array(np.repeat(hashes, np.diff(offsets))[rest]),
                                               pa.array(own[rest].view(np.int64))], ["word", "gram"])
 

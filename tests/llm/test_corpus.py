@@ -270,6 +270,19 @@ def test_grams_sum_to_one_and_common_ones_score_higher(spark):
     assert abs(sum(scores.values()) - 1) < 1e-6 and scores[ord("a")] > 0.85 > 0.2 > scores[ord("b")] > 0.03
 
 
+def test_only_rare_grams_are_left_to_a_join_and_words_keep_their_scores(spark, monkeypatch):
+    words = spark.createDataFrame([(b"station", 900), (b"nation", 500), (b"quokka", 1), (b"a", 3)], "word binary, n bigint")
+    grams = context_mixing.score_grams(context_mixing.count_grams(words, 10)).checkpoint()
+    found = {}
+    for share in (1, 100, 2**18):
+        monkeypatch.setattr(context_mixing, "COMMON_GRAMS", share)
+        common = context_mixing.common_grams(grams)
+        long = common.filter(f"gram not between 0 and {context_mixing.SHORT_GRAMS - 1}").count()
+        found[long] = sorted((r.word, r.n, round(r.log2, 4)) for r in context_mixing.spell_words(words, grams).collect())
+    assert len(found) == 3 and min(found) == 0
+    assert found[0] == found[max(found)] == found[sorted(found)[1]] and len(found[0]) == 4
+
+
 def test_the_order_of_words_counts(spark):
     rnd = random.Random(9)
     phrases = [rnd.choices(["ka", "lon", "mira", "tus", "re", "vi", "sola", "pen", "dor", "uma", "fel"], k=6) for _ in range(4)]
